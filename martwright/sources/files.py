@@ -1,0 +1,58 @@
+"""The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop file system; it need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._root = self._hadoop_path(path)
+        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _child(self, name: str):
+        return self._hadoop_path(self._root, name)
+
+    def names(self) -> list[str]:
+        if not self._fs.exists(self._root):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
+
+    def size_in_bytes(self) -> int:
+        return self._fs.getContentSummary(self._root).getLength()
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a new file appear whole or not at all; raise if the name is taken."""
+        draft, target = self._child(f".{uuid4().hex}.draft"), self._child(name)
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+
+class ScratchFolder(Folder):
+    """A folder that this object creates under a name of its own, and therefore may remove."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/staging-{uuid4().hex}")
+        self._fs.mkdirs(self._root)
+
+    def remove(self) -> None:
+        self._fs.delete(self._root, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._root)

@@ -1,0 +1,61 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+Rows that are read more than once, and the state of iterative jobs, are written as Parquet. Unlike
+a cache, that survives the loss of executors. It also cuts the lineage, lets each reader prune
+columns, and gives the planner a true size.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from martwright.sources.files import ScratchFolder
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
+    """The caller's output folder, or else a new one in the shared folder."""
+    return chosen or f"{shared_root(spark)}/output-{uuid4().hex}"
+
+
+def _write_and_read(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows` computed once, for the length of a `with` block."""
+    folder = ScratchFolder(rows.sparkSession, shared_root(rows.sparkSession))
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        folder.remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """`rows` computed once and kept until the application ends, for results that stay lazy."""
+    folder = ScratchFolder(rows.sparkSession, shared_root(rows.sparkSession))
+    folder.remove_at_exit()
+    return _write_and_read(rows, folder)
+
+
+def materialize_with(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
+    """Like `materialize`, and also the aggregate `measure` (0 for null), taken in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    return stored, observation.get["measure"] or 0

@@ -23,6 +23,10 @@ def moment(value: date) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def epoch_millis(day: date) -> int:
+    return (day - _EPOCH) // timedelta(milliseconds=1)
+
+
 def from_millis(millis: ColumnOrName) -> Column:
     """The UTC time of epoch milliseconds, or null if they lie outside the range of timestamps."""
     return moment(_EPOCH) + F.try_multiply(F.lit(timedelta(milliseconds=1)), millis)

@@ -21,3 +21,10 @@ def total(amount: ColumnOrName, where: Column | None = None) -> Column:
     """Aggregate: the sum over the rows that meet `where`, 0 if there is nothing to add."""
     amount = as_column(amount) if where is None else F.when(where, as_column(amount))
     return F.coalesce(F.sum(amount), F.lit(0))
+
+
+def list_total(amounts: ColumnOrName) -> Column:
+    """The sum of a list of paise, 0 if there is nothing to add."""
+    zero = F.lit(0).cast("bigint")
+    added = F.aggregate(amounts, zero, lambda so_far, amount: so_far + F.coalesce(amount, zero))
+    return F.coalesce(added, zero)

@@ -25,3 +25,9 @@ def state_times(log: DataFrame, key: str, **milestones: Column) -> DataFrame:
     """
     entities = log.withColumnRenamed("entity_id", key).groupBy(key)
     return entities.agg(*(time.alias(name) for name, time in milestones.items()))
+
+
+def first_times(log: DataFrame, key: str, **states: str) -> DataFrame:
+    """When each entity first entered each of `states`, reading only the rows of those states."""
+    relevant = log.where(F.col("new_state").isin(*states.values()))
+    return state_times(relevant, key, **{name: first_time(state) for name, state in states.items()})

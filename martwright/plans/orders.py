@@ -20,6 +20,9 @@ from martwright.states import Order
 ROLES = ("buyer", "seller")
 PARTY_FIELDS = ("org_name", "city", "state", "pincode", "phone")
 
+# The second value of the seller tag sheet for a seller that supplies other traders.
+DISTRIBUTION = "Distribution"
+
 
 def is_booked() -> Column:
     """Whether an order has left the basket stage. One without a status hasn't."""
@@ -70,7 +73,7 @@ def with_tags(orders: DataFrame, extract: Extract) -> DataFrame:
             "seller_tag": F.col("seller_tag_entry.value1"),
             "dts_tag": F.col("dts_entry.value1"),
             "order_tag": flag(cohort.contains("cohort"), cohort, F.col("order_tag_entry.value1")),
-            "distribution": F.when(channel == "Distribution", channel),
+            "distribution": F.when(channel == DISTRIBUTION, channel),
             "token_taken": flag(F.array_size("token_expectations") > 0, "YES", "NO"),
         }
     ).drop("order_tag_entry", "dts_entry", "buyer_tag_entry", "cohort_entry", "seller_tag_entry")

@@ -37,3 +37,7 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     )
     apply_defaults(spark)
     return spark
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

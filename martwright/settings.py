@@ -5,8 +5,10 @@ from datetime import date, timedelta
 # Sources hold UTC; the business reports in this local time, which has no daylight saving.
 LOCAL_OFFSET = timedelta(hours=5, minutes=30)
 
-# Jobs never read the clock. Those that depend on the day take `as_of` and fall back to this.
+# Jobs never read the clock. They take the day of the extract, and where needed that of the run
+# before it, as arguments, and fall back to these.
 DEFAULT_AS_OF = date(2021, 2, 1)
+DEFAULT_PREVIOUS_RUN = date(2020, 10, 1)
 
 # A refresh recomputes the orders of this trailing period and leaves older ones as they are.
 REFRESH_WINDOW = timedelta(days=180)

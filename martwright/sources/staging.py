@@ -32,17 +32,18 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_root(spark)}/output-{uuid4().hex}"
 
 
-def _write_and_read(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+def _write_and_read(rows: DataFrame, folder: ScratchFolder, spark: SparkSession) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """`rows` computed once, for the length of a `with` block."""
-    folder = ScratchFolder(rows.sparkSession, shared_root(rows.sparkSession))
+def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """`rows` computed once for the length of a `with` block, in their own session or `spark`."""
+    spark = spark or rows.sparkSession
+    folder = ScratchFolder(spark, shared_root(spark))
     try:
-        yield _write_and_read(rows, folder)
+        yield _write_and_read(rows, folder, spark)
     finally:
         folder.remove()
 
@@ -51,7 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """`rows` computed once and kept until the application ends, for results that stay lazy."""
     folder = ScratchFolder(rows.sparkSession, shared_root(rows.sparkSession))
     folder.remove_at_exit()
-    return _write_and_read(rows, folder)
+    return _write_and_read(rows, folder, rows.sparkSession)
 
 
 def materialize_with(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:

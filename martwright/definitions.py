@@ -36,3 +36,8 @@ def self_contained(sql: str) -> str:
 def definition(name: str) -> str:
     """The runnable SQL definition of the job called `name`."""
     return self_contained(_library_files()[name].read_text(encoding="utf-8"))
+
+
+def has_definition(name: str) -> bool:
+    """Whether SQL can state the job's result. It can't for estimates and models."""
+    return name in _library_files()

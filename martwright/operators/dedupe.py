@@ -7,19 +7,21 @@ from martwright.functions import ColumnOrName
 from martwright.operators import Keys, key_list
 
 
-def top_rows(rows: DataFrame, keys: Keys, *order: ColumnOrName, count: int) -> DataFrame:
-    """Each key's first `count` rows in the given order, numbered from 1 in `place`.
+def top_rows(
+    rows: DataFrame, keys: Keys, *order: ColumnOrName, count: int, number: str = "place"
+) -> DataFrame:
+    """Each key's first `count` rows in the given order, counted from 1 in the column `number`.
 
     Spark applies the limit before the shuffle as well, so a hot key sends at most `count` rows
     from each task. `order` has to break every tie that would show in the result.
     """
     place = F.row_number().over(Window.partitionBy(*key_list(keys)).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+    return rows.withColumn(number, place).where(F.col(number) <= count)
 
 
 def top_row(rows: DataFrame, keys: Keys, *order: ColumnOrName) -> DataFrame:
     """Each key's first row in the given order."""
-    return top_rows(rows, keys, *order, count=1).drop("place")
+    return top_rows(rows, keys, *order, count=1, number="_place").drop("_place")
 
 
 def latest_versions(versions: DataFrame, key: str) -> DataFrame:

@@ -14,6 +14,13 @@ def json_field(document: ColumnOrName, path: str) -> Column:
     return F.get_json_object(document, f"$.{path}")
 
 
+def rare_json_field(document: ColumnOrName, path: str) -> Column:
+    """`json_field` that doesn't parse documents which can't hold the field's name, even escaped."""
+    document = as_column(document)
+    may_have_it = document.contains(path.rpartition(".")[2]) | document.contains("\\u")
+    return F.when(may_have_it, json_field(document, path))
+
+
 def json_fields(document: ColumnOrName, **fields: str) -> Column:
     """Several top-level fields from one parse, for use in `select`; keywords name the columns."""
     return F.json_tuple(document, *fields.values()).alias(*fields)

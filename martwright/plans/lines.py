@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import local_seconds, midnight, moment, month_label, week_label
-from martwright.functions.documents import decimal_number, json_field
+from martwright.functions.documents import decimal_number, rare_json_field
 from martwright.functions.money import rupees
 from martwright.functions.rules import first_match, flag
 from martwright.operators.dedupe import current_rows, top_row
@@ -70,7 +70,7 @@ def line_versions(raw_lines: DataFrame) -> DataFrame:
         "per_unit_sp_paise",
         "order_line_sp_paise",
         active_taxes["tax_amount_paise"].alias("taxes_paise"),
-        json_field("properties", "promotion_info.ad_group_id").alias("ad_group_id"),
+        rare_json_field("properties", "promotion_info.ad_group_id").alias("ad_group_id"),
         "updated_at",
         "current_active",
     )

@@ -15,6 +15,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Hash a lookup whose measured partitions all fit, instead of sorting the wide fact rows.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The marts exceed the default of 100, past which every operator copies the whole row.
+    "spark.sql.codegen.maxFields": "200",
 }
 
 

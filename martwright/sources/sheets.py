@@ -24,18 +24,28 @@ class Sheets:
     def __init__(self, rows: DataFrame, size_in_bytes: int | None = None):
         self._rows = rows
         self._small = size_in_bytes is not None and size_in_bytes <= BROADCAST_LIMIT_BYTES
+        self._by_key_count: dict[int, DataFrame] = {}
+
+    def _in_force(self, key_count: int) -> DataFrame:
+        """Per key, a map from sheet to values. All lookups share it, and with it one broadcast."""
+        if key_count not in self._by_key_count:
+            keys = ["key1", "key2"][:key_count]
+            entries = (
+                self._rows.where(F.col("sheet").isin(*TWO_KEY_SHEETS) == (key_count == 2))
+                .groupBy(*keys, "sheet")
+                .agg(F.max_by(F.struct("value1", "value2"), "row_id").alias("values"))
+                .groupBy(*keys)
+                .agg(F.map_from_entries(F.collect_list(F.struct("sheet", "values"))))
+            )
+            self._by_key_count[key_count] = F.broadcast(entries) if self._small else entries
+        return self._by_key_count[key_count]
 
     def attach(self, rows: DataFrame, on: Keys, sheets: Sequence[str]) -> DataFrame:
         """Add a struct `<sheet>_entry` of value1 and value2 per sheet, null for an unlisted key.
 
-        `on` names the columns of `rows` that hold key1 and, for a two-key sheet, key2. All the
-        sheets are attached by a single join.
+        `on` names the columns of `rows` that hold key1 and, for two-key sheets, key2.
         """
-        keys = [F.col(f"key{part}").alias(name) for part, name in enumerate(key_list(on), 1)]
-        values, sheet, row_id = F.struct("value1", "value2"), F.col("sheet"), F.col("row_id")
-        in_force = [
-            F.max_by(values, F.when(sheet == name, row_id)).alias(f"{name}_entry")
-            for name in sheets
-        ]
-        entries = self._rows.where(sheet.isin(*sheets)).groupBy(*keys).agg(*in_force)
-        return lookup(rows, F.broadcast(entries) if self._small else entries, on)
+        keys = key_list(on)
+        found = lookup(rows, self._in_force(len(keys)).toDF(*keys, "_entries"), keys)
+        entries = [f"_entries['{sheet}'] AS {sheet}_entry" for sheet in sheets]
+        return found.selectExpr("* EXCEPT (_entries)", *entries)

@@ -40,8 +40,11 @@ def decimal_number(text: ColumnOrName) -> Column:
 def is_json_object(text: ColumnOrName) -> Column:
     """Whether `text` is exactly one JSON object.
 
-    Spark's parsers stop at the end of the first value. Parsing the text as the only element of a
-    list makes them see whatever follows it.
+    Spark's parsers stop at the end of the first value; putting the text in a list makes them see
+    what follows. The fast one also lets single quotes and control characters through, so the few
+    texts with either go to the strict one as well.
     """
+    text = as_column(text)
     elements = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return as_column(text).rlike(r"\A\s*\{") & elements.eqNullSafe(2)
+    strictly_quoted = ~text.rlike(r"['\x00-\x1f]") | F.try_parse_json(text).isNotNull()
+    return text.rlike(r"(?s)\A\s*\{.*\}\s*\z") & elements.eqNullSafe(2) & strictly_quoted

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from martwright.sources.schemas import SOURCE_SCHEMAS, require_columns
+from martwright.sources.schemas import require_columns, source_schema
 from martwright.sources.tables import Table
 from martwright.sources.updates import merge_versions, unseen_rows
 
@@ -42,7 +41,7 @@ def append_transitions(table: Table, batch: DataFrame) -> None:
 
     Columns are matched by name. A batch with a missing, extra or retyped column is refused.
     """
-    declared = StructType.fromDDL(SOURCE_SCHEMAS["state_transitions"])
-    require_columns(batch.schema, table.schema if table.exists else declared, "state log batch")
+    expected = table.schema if table.exists else source_schema("state_transitions")
+    require_columns(batch.schema, expected, "state log batch")
     unseen = unseen_rows(table, batch, EVENT_KEY)
     table.append(unseen.groupBy(*EVENT_KEY).agg(F.min("loaded_at").alias("loaded_at")))

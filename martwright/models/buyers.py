@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from martwright.models.training import (
 from martwright.plans.orders import booked_orders
 from martwright.settings import DEFAULT_AS_OF
 from martwright.sources.extract import Extract
-from martwright.sources.staging import materialize, materialize_with, output_folder
+from martwright.sources.staging import materialize, materialize_with, output_folder, staged
 from martwright.sources.tables import Table
 
 # A buyer has churned if it orders nothing for this long.
@@ -50,7 +50,7 @@ def _churn_snapshots(orders: DataFrame, days: list[date]) -> tuple[DataFrame, li
         .agg(
             F.bool_or(before).alias("known"),
             F.bool_and(before).alias("churned"),
-            *(F.log1p(value).alias(name) for name, value in features.items()),
+            *(F.round(F.log1p(value), 1).alias(name) for name, value in features.items()),
         )
         .where("known")
     )
@@ -72,13 +72,26 @@ def buyer_churn_model(
     snapshots, features = _churn_snapshots(orders, [cutoff - CHURN_HORIZON, cutoff])
     scored = F.col("day") == moment(cutoff)
     examples = snapshots.where(~scored).withColumn("label", F.col("churned").cast("double"))
-    model = fit_probability(examples, features, slots=1024)
+    model = fit_probability(examples, features)
     model = saved_and_reloaded(model, output_folder(spark, output_dir), "buyer_churn")
     return model.transform(snapshots.where(scored)).select(
         "buyer_id", "churned", predicted_probability().alias("churn_risk")
     )
 
 
+def _with_features(points: DataFrame) -> DataFrame:
+    return points.withColumn("features", array_to_vector(F.col("point")))
+
+
+def _fit_centres(points: DataFrame) -> KMeansModel:
+    """K-means on a fine grid of weighted cells, which stays small however many points there are."""
+    cell = F.transform("point", lambda coordinate: F.round(coordinate, 1)).alias("point")
+    k_means = KMeans(weightCol="count", predictionCol="segment")
+    k_means.setParams(k=SEGMENT_COUNT, maxIter=100, tol=0.005, seed=SEGMENT_SEED)
+    with staged(points.groupBy(cell).count()) as cells:
+        return k_means.fit(_with_features(cells))
+
+
 def buyer_segments(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -105,11 +118,9 @@ def buyer_segments(
     }
     moments = buyers.agg(*(F.array(F.avg(x), F.stddev_pop(x)) for x in axes.values())).first()
     scales = [(mean, deviation or 1.0) for mean, deviation in moments]
-    point = F.array(*((x - mean) / scale for x, (mean, scale) in zip(axes.values(), scales)))
-    points = buyers.withColumn("features", array_to_vector(point))
-    model = KMeans(
-        k=SEGMENT_COUNT, predictionCol="segment", maxIter=100, tol=0.005, seed=SEGMENT_SEED
-    ).fit(points)
+    coordinates = [(x - mean) / scale for x, (mean, scale) in zip(axes.values(), scales)]
+    points = buyers.withColumn("point", F.array(*coordinates))
+    model = _fit_centres(points)
 
     centres = spark.range(1, numPartitions=1).select(
         F.posexplode(F.lit([centre.tolist() for centre in model.clusterCenters()]))
@@ -120,4 +131,4 @@ def buyer_segments(
     }
     table = Table(spark, f"{output_folder(spark, output_dir)}/segment_centres")
     table.replace(centres.toDF("segment", "point").withColumns(typical_buyer))
-    return model.transform(points).drop("features")
+    return model.transform(_with_features(points)).drop("point", "features")

@@ -95,6 +95,7 @@ def category_demand_forecast(
     week = F.col("week")
     orders = F.zeroifnull(F.try_element_at("demand", week))
     recent, past = week.between(-LEVEL_WEEKS, -1), week < 0
+    actual = F.struct(week, orders.alias("actual_orders"))
     considered = F.sequence(
         F.greatest("first_week", F.lit(-TREND_WEEKS)), F.lit(FORECAST_WEEKS - 1)
     )
@@ -107,7 +108,7 @@ def category_demand_forecast(
             F.avg(F.when(recent, orders)).alias("level"),
             F.avg(F.when(recent, week)).alias("level_week"),
             F.zeroifnull(F.regr_slope(orders, F.when(past, week))).alias("trend"),
-            F.collect_list(F.when(~past, F.struct(week, orders.alias("actual_orders")))).alias("ahead"),
+            F.collect_list(F.when(~past, actual)).alias("ahead"),
         )
     )
     expected = F.col("level") + TREND_DAMPING * F.col("trend") * (week - F.col("level_week"))

@@ -61,7 +61,7 @@ def return_risk_model(
         "payment_mode": F.upper(json_field("extra_data", "selected_payment_method")),
         "channel": json_field("extra_data", "channel"),
         "distance": _distance("seller", "buyer"),
-        "value": log_size(rupees("total_order_sp_paise")),
+        "value": F.round(log_size(rupees("total_order_sp_paise")), 1),
     }
     orders = materialize(
         with_parties(finished, extract)
@@ -70,7 +70,7 @@ def return_risk_model(
     )
     past = F.col("ordered_at") < moment(cutoff)
     examples = orders.where(past).withColumn("label", F.col("returned").cast("double"))
-    model = fit_probability(examples, list(features), slots=1024)
+    model = fit_probability(examples, list(features))
     model = saved_and_reloaded(model, output_folder(spark, output_dir), "return_risk")
     return model.transform(orders.where(~past)).select(
         "order_id", "returned", predicted_probability().alias("risk")

@@ -16,21 +16,31 @@ from martwright.operators.dedupe import top_rows
 from martwright.operators.joins import lookup
 from martwright.operators.running import with_place
 from martwright.plans.orders import booked_orders
+from martwright.session import shuffle_width
 from martwright.sources.extract import Extract
 from martwright.sources.staging import materialize, materialize_with, output_folder
 from martwright.sources.tables import Table
 
 # The whole market weighs as much as this many peers.
 MARKET_WEIGHT = 50
+PLACE_BLOCK = 1_000
 
 
-def _shortlists(buyers: DataFrame, by_peers: DataFrame, overall: DataFrame, count: int) -> DataFrame:
-    """For each buyer, sellers that are sure to include its `count` best untried ones.
+def _places_to_try(buyers: DataFrame, count: int) -> DataFrame:
+    """Each buyer with every `place` of a ranking at which one of its `count` best may stand.
 
-    It can rule out only itself and the sellers it tried, so it need look no further down than that
-    plus `count`: in its peers' ranking, and for sellers that no peer uses, in the overall one.
+    It can rule out only itself and the sellers it tried. Its places are dealt out in blocks, so
+    that a buyer that has tried nearly every seller doesn't fall to one task.
     """
-    places = buyers.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("tried") + count + 1)))
+    first, last = F.col("first"), F.col("tried") + 1 + count
+    blocks = buyers.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(PLACE_BLOCK))))
+    places = F.sequence(first, F.least(first + PLACE_BLOCK - 1, last))
+    spread = blocks.repartition(shuffle_width(buyers.sparkSession), "buyer_id", "first")
+    return spread.withColumn("place", F.explode(places))
+
+
+def _shortlists(places: DataFrame, by_peers: DataFrame, overall: DataFrame) -> DataFrame:
+    """The sellers at those places among the peers and, for those that no peer uses, overall."""
     wanted = ("buyer_id", "seller_id", "peers", "support")
     from_peers = lookup(places, by_peers, ["main_seller", "place"], "inner").select(*wanted)
     from_market = lookup(places, overall, "place", "inner").select(*wanted)
@@ -44,9 +54,9 @@ def recommend(orders: DataFrame, count: int) -> DataFrame:
             F.count("*").alias("orders"), F.max("ordered_at").alias("last_at")
         )
     )
-    main_seller = F.max(F.struct("orders", "last_at", "seller_id"))["seller_id"]
+    main = F.max(F.struct("orders", "last_at", "seller_id"))["seller_id"].alias("main_seller")
     buyers, buyer_count = materialize_with(
-        tried.groupBy("buyer_id").agg(main_seller.alias("main_seller"), F.count("*").alias("tried")),
+        tried.groupBy("buyer_id").agg(main, F.count("*").alias("tried")),
         F.count("*"),
     )
     best_first = [F.desc("support"), "seller_id"]
@@ -58,10 +68,9 @@ def recommend(orders: DataFrame, count: int) -> DataFrame:
     )
     groups = buyers.groupBy("main_seller").agg(F.count("*").alias("peers"))
     shortlists = _shortlists(
-        lookup(buyers, groups, "main_seller"),
+        _places_to_try(lookup(buyers, groups, "main_seller"), count),
         with_place(peer_support, "main_seller", best_first),
         with_place(market, [], best_first),
-        count,
     )
     scores = (
         lookup(shortlists, tried, ["buyer_id", "seller_id"], "left_anti")

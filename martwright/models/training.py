@@ -11,9 +11,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.sources.staging import staged
+
 # Models learn from what happened before this UTC day and are measured on what came after.
 DEFAULT_TRAINING_CUTOFF = date(2020, 8, 1)
 
+FEATURE_SLOTS = 1024
+
 
 def saved_and_reloaded(model: PipelineModel, output_dir: str, name: str) -> PipelineModel:
     """Save `model` as a new version under `models/<name>`, and return it as loaded from there.
@@ -33,16 +37,19 @@ def with_prior_rows(examples: DataFrame, labels: Sequence[float]) -> DataFrame:
     return examples.unionByName(prior, allowMissingColumns=True)
 
 
-def fit_probability(examples: DataFrame, features: Sequence[str], slots: int) -> PipelineModel:
-    """Logistic regression of `label` on `features`, which are hashed into `slots` positions.
+def fit_probability(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
+    """Logistic regression of `label` on hashed `features`.
 
-    Hashing needs no vocabulary, and takes null and unseen values in its stride.
+    Hashing needs no vocabulary, and takes null and unseen values in its stride. Equal examples are
+    counted first, so with coarse features the optimiser's many passes run over few rows.
     """
+    counted = with_prior_rows(examples, [0.0, 1.0]).groupBy(*features, "label").count()
     stages = [
-        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=slots),
-        LogisticRegression(family="binomial", regParam=0.002, maxIter=50, tol=1e-5),
+        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS),
+        LogisticRegression(family="binomial", weightCol="count", regParam=0.002, tol=1e-5),
     ]
-    return Pipeline(stages=stages).fit(with_prior_rows(examples, [0.0, 1.0]))
+    with staged(counted) as stored:
+        return Pipeline(stages=stages).fit(stored)
 
 
 def predicted_probability() -> Column:

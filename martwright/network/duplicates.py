@@ -80,7 +80,8 @@ def _match_keys(profiles: DataFrame) -> DataFrame:
 def _overlap(left: Column, right: Column) -> Column:
     """The share of the two texts' words that both have."""
     ours, theirs = words(left), words(right)
-    return F.try_divide(F.size(F.array_intersect(ours, theirs)), F.size(F.array_union(ours, theirs)))
+    shared, either = F.array_intersect(ours, theirs), F.array_union(ours, theirs)
+    return F.try_divide(F.size(shared), F.size(either))
 
 
 def _likeness(left: Column, right: Column) -> Column:
@@ -93,9 +94,11 @@ def duplicate_org_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts that look like an older one, with the evidence and a `score` from 0 to 1."""
     profiles = materialize(_profiles(Extract(spark, source_dir)))
     keys, key = _match_keys(profiles), ["spelling", "place"]
-    oldest = keys.groupBy(*key).agg(F.min("profile").alias("other_profile"), F.count("*").alias("n"))
+    oldest = keys.groupBy(*key).agg(
+        F.min("profile").alias("other_profile"), F.count("*").alias("holders")
+    )
     links = (
-        lookup(keys, oldest.where("n > 1"), key, "inner")
+        lookup(keys, oldest.where("holders > 1"), key, "inner")
         .where("profile.org_id <> other_profile.org_id")
         .select("profile", "other_profile")
         .distinct()
@@ -114,5 +117,6 @@ def duplicate_org_matching(spark: SparkSession, source_dir: str) -> DataFrame:
         _likeness(name, other_name).alias("name_similarity"),
         _overlap(F.col("address"), F.col("other_address")).alias("address_similarity"),
     )
-    scored = matches.withColumn("score", F.sqrt(F.col("name_similarity") * F.col("address_similarity")))
-    return top_row(scored, ["org_id", "matched_org_id"], F.desc("score"), *matches.columns[2:6])
+    scored = matches.selectExpr("*", "sqrt(name_similarity * address_similarity) AS score")
+    evidence = ("name", "matched_name", "address", "matched_address")
+    return top_row(scored, ["org_id", "matched_org_id"], F.desc("score"), *evidence)

@@ -1,7 +1,7 @@
 """Graph algorithms on DataFrames of edges from `source` to `target`.
 
 Each step is a join and an aggregation, so no node's neighbours are ever gathered in one place.
-Loops store their state in the shared folder after every pass. The edges are read more than once,
+Loops store their state in the shared folder as they go. The edges are read more than once,
 so pass stored ones.
 """
 
@@ -19,6 +19,7 @@ ENDS = ("source", "target")
 
 # Peeling dead ends off a graph stops once a pass leaves more than this share of its edges.
 PEELING_PAYS_BELOW = 0.75
+RANK_STEPS_PER_WRITE = 5
 
 
 def with_end_facts(edges: DataFrame, facts: DataFrame) -> DataFrame:
@@ -195,12 +196,26 @@ def directed_triangles(edges: DataFrame) -> DataFrame:
     )
 
 
+def _rank_flows(edges: DataFrame, nodes: DataFrame, size: int, damping: float) -> DataFrame:
+    """One PageRank step as (source, target, share) over a smaller graph.
+
+    Every score is a floor common to all nodes plus what the node received along edges. The floor
+    becomes a node of its own, null, which stands in for all nodes that no edge enters.
+    """
+    followed = lookup(edges, nodes.withColumnRenamed("node", "source"), "source").select(
+        *ENDS, "entered", (damping * F.col("weight") / F.col("sent")).alias("share")
+    )
+    scattered_share = F.when(F.col("sent").isNull(), 1 / size).otherwise((1 - damping) / size)
+    scattered = nodes.select("node", F.lit(None), "entered", scattered_share)
+    flows = followed.union(scattered)
+    from_floor = flows.groupBy("target").agg(F.sum("share").alias("share"))
+    return flows.where("entered").drop("entered").unionByName(from_floor, allowMissingColumns=True)
+
+
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """(node, score) after `iterations` steps along distinct edges that have a `weight`.
+    """(node, score) after `iterations` steps along distinct edges that have a positive `weight`.
 
-    A node without outgoing edges passes its score evenly to all. Every score is a `floor` common
-    to all nodes plus what the node `received` along edges. Nodes that no edge enters therefore act
-    as one, and the loop touches only the edges between the others.
+    Scores start equal, and a node without outgoing edges passes its score evenly to all.
     """
     roles = edges.selectExpr(
         "stack(2, source, weight, false, target, NULL, true) AS (node, weight, entered)"
@@ -211,25 +226,18 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     )
     if not size:
         return nodes.select("node", F.lit(0.0).alias("score"))
-    shares = lookup(edges, nodes.withColumnRenamed("node", "source"), "source").withColumn(
-        "share", damping * F.col("weight") / F.col("sent")
-    )
-    inner = materialize(shares.where("entered").select(*ENDS, "share"))
-    per_floor = materialize(shares.groupBy("target").agg(F.sum("share").alias("share")))
-
-    floor = 1 / size
-    received = per_floor.select(F.col("target").alias("source"), F.lit(0.0).alias("received"))
-    for _ in range(iterations):
-        passed_on = lookup(inner, received, "source", "inner").select(
-            "target", (F.col("share") * F.col("received")).alias("part")
-        )
-        received, in_total = materialize_with(
-            passed_on.union(per_floor.select("target", F.col("share") * floor))
+    flows = materialize(_rank_flows(edges, nodes, size, damping))
+    floor_loop = flows.where("source IS NULL AND target IS NULL")
+    values = floor_loop.select("source", F.lit(1 / size).alias("value"))
+    for to_go in reversed(range(iterations)):
+        values = (
+            lookup(flows, values, "source", "inner", match_nulls=True)
             .groupBy(F.col("target").alias("source"))
-            .agg(F.sum("part").alias("received")),
-            F.sum("received"),
+            .agg(F.sum(F.col("share") * F.col("value")).alias("value"))
         )
-        floor = (1 - in_total) / size
-    return nodes.join(received.withColumnRenamed("source", "node"), "node", "left").select(
-        "node", (floor + F.zeroifnull("received")).alias("score")
+        if to_go % RANK_STEPS_PER_WRITE == 0:
+            values = materialize(values)
+    floor = values.where("source IS NULL").first()["value"]
+    return nodes.join(values.withColumnRenamed("source", "node"), "node", "left").select(
+        "node", (floor + F.zeroifnull("value")).alias("score")
     )

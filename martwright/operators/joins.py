@@ -27,6 +27,15 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `rows` that equal some row of `keys` in its columns."""
+    return lookup(rows, keys.distinct(), keys.columns, "left_semi")
+
+
+def not_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return lookup(rows, keys.distinct(), keys.columns, "left_anti")
+
+
 def with_membership(rows: DataFrame, members: DataFrame, on: Keys, name: str) -> DataFrame:
     """Add the boolean `name`: whether the row's key occurs in `members`. Rows never multiply."""
     marked = members.select(*key_list(on)).distinct().withColumn(name, F.lit(True))

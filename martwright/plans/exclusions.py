@@ -120,6 +120,11 @@ def is_kept() -> Column:
     return F.col("include").isNull()
 
 
+def cancelled_value_guard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The orders, booked or not, whose cancelled value is too large to be real."""
+    return oversized_cancellations(Extract(spark, source_dir))
+
+
 def line_include_flag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each booked line is excluded from reports, and the rule that decided it."""
     extract = Extract(spark, source_dir)

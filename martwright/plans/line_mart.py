@@ -22,6 +22,7 @@ from martwright.plans.lines import (
     current_lines,
     first_order_categories,
     latest_weights,
+    lines_of,
     true_category_buyer,
     with_amounts,
     with_line_calendar,
@@ -150,6 +151,21 @@ def line_mart_table(spark: SparkSession, output_dir: str) -> Table:
     return Table(spark, f"{output_dir}/line_mart", month_of="order_date")
 
 
+def line_shipping(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each booked line's shipment, when it left and arrived, and whether shipping was free."""
+    extract = Extract(spark, source_dir)
+    orders = booked_orders(extract).withColumnRenamed("buyer_id", "buyer_org_id")
+    return lines_of(orders, with_shipment_facts(current_lines(extract), extract)).select(
+        "order_line_id",
+        "shipment_group_id",
+        "shipment_status",
+        "first_shipped",
+        confirmed_delivery().alias("delivered"),
+        "payer_org_id",
+        free_shipping().alias("free_shipping"),
+    )
+
+
 def line_mart_rebuild(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -3,32 +3,48 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from martwright.operators.dedupe import current_rows
 from martwright.session import apply_defaults
 from martwright.sources.files import Folder
-from martwright.sources.schemas import SOURCE_SCHEMAS, VERSIONED_IDS, require_columns
+from martwright.sources.schemas import SOURCE_SCHEMAS, VERSIONED_IDS, require_columns, source_schema
 from martwright.sources.sheets import Sheets
 
+CATALOG_PREFIX = "catalog:"
+
 
 class Extract:
-    """A folder that holds each raw table as `<name>.parquet`, a file or a folder of files."""
+    """The raw tables at `source`.
+
+    That is a folder with each table as `<name>.parquet`, a file or a folder of files, or else
+    'catalog:<database>' for tables or views of any format that the session's catalog knows.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, source: str):
         apply_defaults(spark)
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.source = str(source).rstrip("/")
+        self._in_catalog = self.source.startswith(CATALOG_PREFIX)
         self._tables: dict[str, DataFrame] = {}
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def _location(self, name: str) -> str:
+        if self._in_catalog:
+            return f"{self.source.removeprefix(CATALOG_PREFIX)}.{name}"
+        return f"{self.source}/{name}.parquet"
+
+    def _as_stored(self, name: str) -> DataFrame:
+        read = self.spark.table if self._in_catalog else self.spark.read.parquet
+        return read(self._location(name))
+
+    def _as_declared(self, name: str) -> DataFrame:
+        if self._in_catalog:
+            return self._as_stored(name).select(*source_schema(name).names)
+        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self._location(name))
 
     def table(self, name: str) -> DataFrame:
-        """All rows of a table, read with its declared schema. Its files are listed once."""
+        """All rows of a table, with its declared columns. Its files are listed once."""
         if name not in self._tables:
-            reader = self.spark.read.schema(SOURCE_SCHEMAS[name])
-            self._tables[name] = reader.parquet(self.path(name))
+            self._tables[name] = self._as_declared(name)
         return self._tables[name]
 
     def current(self, name: str) -> DataFrame:
@@ -41,11 +57,11 @@ class Extract:
         Parquet would silently read a missing column as nulls.
         """
         for name in names or SOURCE_SCHEMAS:
-            stored = self.spark.read.parquet(self.path(name)).schema
-            declared = StructType.fromDDL(SOURCE_SCHEMAS[name])
-            require_columns(stored, declared, self.path(name), allow_extra=True)
+            stored = self._as_stored(name).schema
+            require_columns(stored, source_schema(name), self._location(name), allow_extra=True)
 
     @cached_property
     def sheets(self) -> Sheets:
-        size = Folder(self.spark, self.path("mapping_sheets")).size_in_bytes()
+        location = self._location("mapping_sheets")
+        size = None if self._in_catalog else Folder(self.spark, location).size_in_bytes()
         return Sheets(self.table("mapping_sheets"), size)

@@ -85,6 +85,10 @@ VERSIONED_IDS = {
 }
 
 
+def source_schema(name: str) -> StructType:
+    return StructType.fromDDL(SOURCE_SCHEMAS[name])
+
+
 class SchemaError(ValueError):
     """Rows don't have the columns that they should."""
 

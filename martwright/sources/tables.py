@@ -11,7 +11,7 @@ Nothing is deleted here; `unused_folders` tells a retention job what it may remo
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,10 @@ from martwright.sources.files import Folder
 from martwright.sources.schemas import require_columns
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _month_of(folder: str) -> str:
     return folder.partition("month=")[2]
 
@@ -66,6 +70,14 @@ class Table:
     def months(self) -> set[str]:
         return {_month_of(folder) for folder in self._manifest["folders"]}
 
+    def months_from(self, first: str) -> set[str]:
+        return {month for month in self.months if month >= first}
+
+    @property
+    def writes(self) -> set[str]:
+        """The ids of the writes that the table's rows come from."""
+        return {_write_of(folder) for folder in self._manifest["folders"]}
+
     @property
     def schema(self) -> StructType:
         if not self.exists:
@@ -74,12 +86,10 @@ class Table:
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The table, or just `months` of it. Later writes don't change the rows returned."""
-        paths = [
-            f"{self.path}/{folder}"
-            for folder in self._manifest["folders"]
-            if months is None or _month_of(folder) in months
-        ]
-        return self.spark.read.schema(self.schema).format(self.file_format).load(paths)
+        return self._read(lambda folder: months is None or _month_of(folder) in months)
+
+    def read_last_write(self) -> DataFrame:
+        return self._read(lambda folder: _write_of(folder) == self._manifest["write"])
 
     def replace(self, rows: DataFrame, stamp: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -106,27 +116,32 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded and unfinished writes."""
-        used = {folder.split("/")[1] for folder in self._manifest["folders"]}
-        data = Folder(self.spark, f"{self.path}/data")
-        return [f"{data.path}/{name}" for name in data.names() if name not in used]
+        unused = set(Folder(self.spark, f"{self.path}/data").names()) - self.writes
+        return [f"{self.path}/data/{name}" for name in sorted(unused)]
+
+    def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).format(self.file_format)
+        folders = filter(wanted, self._manifest["folders"])
+        return reader.load([f"{self.path}/data/{folder}" for folder in folders])
 
     def _write(self, rows: DataFrame, kept: list[str], stamp: str | None) -> None:
+        write = uuid4().hex
         manifest = {
             "version": self._manifest["version"] + 1,
+            "write": write,
             "stamp": stamp,
-            "folders": kept + self._write_folders(rows),
+            "folders": kept + self._write_folders(rows, write),
             "schema": rows.schema.jsonValue(),
         }
         self._manifests.publish_text(f"{manifest['version']:08d}.json", json.dumps(manifest))
         self._manifest = manifest
 
-    def _write_folders(self, rows: DataFrame) -> list[str]:
-        folder = f"data/{uuid4().hex}"
-        target = f"{self.path}/{folder}"
+    def _write_folders(self, rows: DataFrame, write: str) -> list[str]:
+        target = Folder(self.spark, f"{self.path}/data/{write}")
         if self.month_of is None:
-            rows.write.format(self.file_format).save(target)
-            return [folder]
+            rows.write.format(self.file_format).save(target.path)
+            return [write]
         # Rebalancing gives a small month one file and splits a large one over many tasks.
         by_month = rows.withColumn("month", month_label(self.month_of)).hint("rebalance", "month")
-        by_month.write.format(self.file_format).partitionBy("month").save(target)
-        return [f"{folder}/{name}" for name in Folder(self.spark, target).names() if _month_of(name)]
+        by_month.write.format(self.file_format).partitionBy("month").save(target.path)
+        return [f"{write}/{name}" for name in target.names() if _month_of(name)]

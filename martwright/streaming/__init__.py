@@ -1,5 +1,6 @@
 """Tables kept up to date from files as they land.
 
 No job drops a row for being late, so none uses a watermark. What a job has to remember row by row
-lives in tables stored by month, of which a batch rewrites only the months it touches.
+is appended to journal tables. Large results are stored by month, and a batch rewrites only the
+months that it touches.
 """

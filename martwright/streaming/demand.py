@@ -7,58 +7,69 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.dates import local_date
+from martwright.operators.dedupe import top_row
 from martwright.operators.joins import lookup
-from martwright.sources.staging import staged
 from martwright.sources.tables import Table
-from martwright.sources.updates import apply_changes, version_changes
-from martwright.streaming.runner import add_once, start_batches
+from martwright.streaming.runner import add_once, append_once, start_batches
 
-_COUNTED = ("category", "units", "order_line_sp_paise")
+TOTAL_KEYS = ("line_date", "category")
+FIGURES = ("line_count", "units", "amount_paise")
 
 
 def _demand_table(spark: SparkSession, output_dir: str) -> Table:
     return Table(spark, f"{output_dir}/category_demand")
 
 
-def _signed(lines: DataFrame, sign: int) -> DataFrame:
-    return lines.select(
+def _entries(batch: DataFrame, listings: DataFrame, journal: Table) -> DataFrame:
+    """The lines whose earliest version so far is in `batch`.
+
+    `added` is what that version counts; `taken_back` is what a later one was counted as before.
+    """
+    added = F.struct(
+        "updated_at",
         local_date("created_at").alias("line_date"),
         "category",
-        F.lit(sign).alias("line_count"),
-        (sign * F.col("units")).alias("units"),
-        (sign * F.col("order_line_sp_paise")).alias("amount_paise"),
+        F.lit(1).alias("line_count"),
+        "units",
+        F.col("order_line_sp_paise").alias("amount_paise"),
+    )
+    categorised = lookup(batch, listings.select("listing_id", "category"), "listing_id")
+    offered = top_row(categorised, "order_line_id", "updated_at").select(
+        "order_line_id", added.alias("added")
+    )
+    earlier = journal.read() if journal.exists else offered.limit(0)
+    counted = (
+        earlier.join(offered, "order_line_id", "left_semi")
+        .groupBy("order_line_id")
+        .agg(F.min("added").alias("taken_back"))
+    )
+    return offered.join(counted, "order_line_id", "left").where(
+        "taken_back IS NULL OR added.updated_at < taken_back.updated_at"
     )
 
 
-def _count_batch(batch: DataFrame, stamp: str, listings: DataFrame, output_dir: str) -> None:
-    """Count new lines. If a line's earlier version comes late, take back the one counted so far."""
-    spark = batch.sparkSession
-    first_versions = Table(spark, f"{output_dir}/first_line_versions", month_of="created_at")
-    versions = lookup(batch, listings.select("listing_id", "category"), "listing_id")
-    pending = version_changes(
-        first_versions, versions.drop("listing_id"), "order_line_id", earliest=True, recall=_COUNTED
-    )
-    with staged(pending) as changes:
-        taken_back = changes.where(F.col("replaced").isNotNull()).select("replaced.*")
-        movements = _signed(changes, 1).union(_signed(taken_back, -1))
-        # The totals go first: once the versions are stored, a replay sees nothing to add.
-        add_once(_demand_table(spark, output_dir), movements, ["line_date", "category"], stamp)
-        apply_changes(first_versions, changes, "order_line_id")
+def _movements(entries: DataFrame) -> DataFrame:
+    added = entries.select("added.*")
+    taken_back = entries.where("taken_back IS NOT NULL").select("taken_back.*")
+    negated = taken_back.withColumns({name: -F.col(name) for name in FIGURES})
+    return added.union(negated).select(*TOTAL_KEYS, *FIGURES)
 
 
 def count_demand(
     lines: DataFrame, listings: DataFrame, output_dir: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep the demand totals up to date from a stream of raw lines and a table of listings."""
+    spark = lines.sparkSession
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        journal = Table(spark, f"{output_dir}/counted_lines")
+        entries = append_once(journal, _entries(batch, listings, journal), batch_id)
+        add_once(_demand_table(spark, output_dir), _movements(entries), TOTAL_KEYS, batch_id)
+
     versions = lines.select(
         "order_line_id", "updated_at", "created_at", "listing_id", "units", "order_line_sp_paise"
     )
-    return start_batches(
-        versions,
-        lambda batch, stamp: _count_batch(batch, stamp, listings, output_dir),
-        f"{output_dir}/progress/category_demand",
-        every,
-    )
+    return start_batches(versions, count, f"{output_dir}/progress/category_demand", every)
 
 
 def category_demand(spark: SparkSession, output_dir: str) -> DataFrame:

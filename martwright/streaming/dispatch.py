@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.dates import floor_to, moment
 from martwright.functions.rules import first_match, flag
-from martwright.operators.joins import lookup
+from martwright.operators.joins import matching
 from martwright.settings import DEFAULT_AS_OF
 from martwright.sources.tables import Table
-from martwright.sources.updates import months_of
+from martwright.sources.updates import months_of, replace_keys
 from martwright.states import Order
 from martwright.streaming.runner import append_once, start_batches
 
@@ -51,30 +51,26 @@ def _outcome_table(spark: SparkSession, output_dir: str) -> Table:
     return Table(spark, f"{output_dir}/dispatch_outcomes", month_of="ordered_at")
 
 
-def _match_batch(batch: DataFrame, stamp: str, output_dir: str, as_of: date) -> None:
+def _match_batch(batch: DataFrame, batch_id: int, output_dir: str, as_of: date) -> None:
     spark = batch.sparkSession
     events = Table(spark, f"{output_dir}/ready_events", month_of="time")
     outcomes = _outcome_table(spark, output_dir)
-    append_once(events, batch.where("is_ready").distinct(), stamp)
+    append_once(events, batch.where("is_ready"), batch_id)
 
     time, limit = F.col("time"), F.lit(DISPATCH_LIMIT)
     months = months_of(batch, time - limit, time, time + limit)
-    touched = batch.select("order_id").distinct()
+    touched = batch.select("order_id")
     moments = (
         batch.where("NOT is_ready")
-        .union(lookup(events.read(months), touched, "order_id", "left_semi"))
+        .union(matching(events.read(months), touched))
         .withColumn("ready_at", F.lit(None).cast("timestamp_ntz"))
     )
     if outcomes.exists:
-        stored = outcomes.read(months).drop("outcome")
-        reopened = lookup(stored, touched, "order_id", "left_semi").selectExpr(
-            "order_id", "ordered_at AS time", "false AS is_ready", "ready_at"
+        reopened = matching(outcomes.read(months), touched)
+        moments = moments.unionByName(
+            reopened.selectExpr("order_id", "ordered_at AS time", "false AS is_ready", "ready_at")
         )
-        untouched = lookup(stored, touched, "order_id", "left_anti")
-        rows = first_ready_in_time(moments.union(reopened)).union(untouched)
-    else:
-        rows = first_ready_in_time(moments)
-    outcomes.replace_months(_with_outcome(rows, as_of), months)
+    replace_keys(outcomes, months, touched, _with_outcome(first_ready_in_time(moments), as_of))
 
 
 def watch_dispatch(
@@ -91,7 +87,7 @@ def watch_dispatch(
     )
     return start_batches(
         moments,
-        lambda batch, stamp: _match_batch(batch, stamp, output_dir, as_of),
+        lambda batch, batch_id: _match_batch(batch, batch_id, output_dir, as_of),
         f"{output_dir}/progress/dispatch_outcomes",
         every,
     )

@@ -1,7 +1,8 @@
 """Priced order lines from the streams of order and line changes.
 
-Either side may come first or be corrected a year later, so the latest active version of each is
-stored, and a batch prices again just the lines that it touches.
+Either side may come first or be corrected a year later, which rules out a join with a time limit.
+Instead the few columns that matter of each active version go into a journal, and a batch prices
+again just the lines that it touches.
 """
 
 from datetime import timedelta
@@ -10,17 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.operators.dedupe import active_only
-from martwright.operators.joins import with_membership
+from martwright.operators.dedupe import active_only, latest_versions
+from martwright.operators.joins import matching
 from martwright.plans.lines import AMOUNT_COLUMNS, line_versions, lines_of, with_amounts
 from martwright.plans.orders import is_booked
 from martwright.sources.staging import staged
 from martwright.sources.tables import Table
-from martwright.sources.updates import merge_versions, replace_keys
-from martwright.streaming.runner import start_batches
+from martwright.sources.updates import months_of, replace_keys
+from martwright.streaming.runner import append_once, start
 
-ORDER_STATE = ("order_id", "order_status", "order_type", "created_at", "updated_at")
-LINE_STATE = """
+ORDER_FIELDS = ("order_id", "order_status", "order_type", "updated_at")
+LINE_FIELDS = """
     order_line_id order_id order_line_status unit_qty per_unit_sp_paise order_line_sp_paise
     taxes_paise line_created_at updated_at
 """.split()
@@ -30,25 +31,24 @@ def _priced_table(spark: SparkSession, output_dir: str) -> Table:
     return Table(spark, f"{output_dir}/priced_lines", month_of="line_created_at")
 
 
-def _merge_changes(changes: DataFrame, output_dir: str) -> None:
-    spark = changes.sparkSession
-    orders = Table(spark, f"{output_dir}/active_orders", month_of="created_at")
-    lines = Table(spark, f"{output_dir}/active_lines", month_of="line_created_at")
+def _orders_and_lines(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
     is_line = F.col("order_line_id").isNotNull()
-    changed_orders = changes.where(~is_line).select(*ORDER_STATE)
-    changed_lines = changes.where(is_line).select(*LINE_STATE)
-    merge_versions(orders, changed_orders, "order_id")
-    merge_versions(lines, changed_lines, "order_line_id")
-
-    # Chosen by the batch rather than by what the merges changed, so that a replay finds the same.
-    marked = with_membership(lines.read(), changed_lines, "order_line_id", "line_changed")
-    marked = with_membership(marked, changed_orders, "order_id", "order_changed")
-    with staged(marked.where("line_changed OR order_changed").drop("updated_at")) as touched:
-        priced = with_amounts(lines_of(orders.read().where(is_booked()), touched))
+    orders, lines = versions.where(~is_line), versions.where(is_line)
+    return orders.select(*ORDER_FIELDS), lines.select(*LINE_FIELDS)
+
+
+def _reprice(batch: DataFrame, journal: DataFrame, table: Table) -> None:
+    new_orders, new_lines = _orders_and_lines(batch)
+    all_orders, all_lines = _orders_and_lines(journal)
+    touched = new_lines.union(matching(all_lines, new_orders.select("order_id")))
+    with staged(matching(all_lines, touched.select("order_line_id"))) as versions:
+        orders = latest_versions(matching(all_orders, versions.select("order_id")), "order_id")
+        lines = lines_of(orders.where(is_booked()), latest_versions(versions, "order_line_id"))
         replace_keys(
-            _priced_table(spark, output_dir),
-            touched.select("order_line_id"),
-            priced.select(*AMOUNT_COLUMNS, "line_created_at"),
+            table,
+            months_of(versions, "line_created_at"),
+            versions.select("order_line_id"),
+            with_amounts(lines).select(*AMOUNT_COLUMNS, "line_created_at"),
         )
 
 
@@ -56,14 +56,18 @@ def price_lines(
     orders: DataFrame, lines: DataFrame, output_dir: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep the priced lines up to date from streams of raw order and line versions."""
-    order_changes = active_only(orders).select(*ORDER_STATE)
-    line_changes = active_only(line_versions(lines)).select(*LINE_STATE)
-    return start_batches(
-        order_changes.unionByName(line_changes, allowMissingColumns=True),
-        lambda batch, _: _merge_changes(batch, output_dir),
-        f"{output_dir}/progress/priced_lines",
-        every,
-    )
+    spark = orders.sparkSession
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        journal = Table(spark, f"{output_dir}/active_versions")
+        news = append_once(journal, batch, batch_id)
+        _reprice(news, journal.read(), _priced_table(spark, output_dir))
+
+    order_changes = active_only(orders).select(*ORDER_FIELDS)
+    line_changes = active_only(line_versions(lines)).select(*LINE_FIELDS)
+    changes = order_changes.unionByName(line_changes, allowMissingColumns=True)
+    progress_dir = f"{output_dir}/progress/priced_lines"
+    return start(changes.writeStream.foreachBatch(merge), progress_dir, every)
 
 
 def priced_lines(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -12,9 +12,11 @@ from martwright.sources.schemas import SOURCE_SCHEMAS
 from martwright.sources.staging import staged
 from martwright.sources.tables import Table
 
-# Takes a micro-batch and a stamp that names it. A batch that was cut short is run again with the
-# same rows and stamp.
-BatchHandler = Callable[[DataFrame, str], None]
+# Takes a micro-batch and its id. A batch that was cut short comes again with the same rows and id.
+BatchHandler = Callable[[DataFrame, int], None]
+
+# A table that has grown by this many batches is rewritten into fewer, larger files.
+COMPACT_AFTER_WRITES = 200
 
 
 def landing_stream(
@@ -46,20 +48,25 @@ def start_batches(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with staged(batch, stream.sparkSession) as rows:
-            handle(rows, f"batch {batch_id}")
+            handle(rows, batch_id)
 
     return start(stream.writeStream.outputMode("update").foreachBatch(run), progress_dir, every)
 
 
-def append_once(table: Table, rows: DataFrame, stamp: str) -> None:
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Append `rows` unless this batch already has, and return what the batch appended."""
+    stamp = f"batch {batch_id}"
     if table.stamp != stamp:
+        if len(table.writes) >= COMPACT_AFTER_WRITES:
+            table.replace(table.read())
         table.append(rows, stamp)
+    return table.read_last_write()
 
 
-def add_once(totals: Table, changes: DataFrame, keys: Sequence[str], stamp: str) -> None:
+def add_once(totals: Table, changes: DataFrame, keys: Sequence[str], batch_id: int) -> None:
     """Add `changes` to a small table of sums by `keys`, unless this batch already has."""
-    if totals.stamp == stamp:
-        return
-    rows = changes.unionByName(totals.read()) if totals.exists else changes
-    sums = [total(name).alias(name) for name in changes.columns if name not in keys]
-    totals.replace(rows.groupBy(*keys).agg(*sums), stamp)
+    stamp = f"batch {batch_id}"
+    if totals.stamp != stamp:
+        rows = changes.unionByName(totals.read()) if totals.exists else changes
+        sums = [total(name).alias(name) for name in changes.columns if name not in keys]
+        totals.replace(rows.groupBy(*keys).agg(*sums), stamp)

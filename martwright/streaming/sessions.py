@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.dates import floor_to
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, matching
 from martwright.sources.staging import staged
 from martwright.sources.tables import Table
-from martwright.sources.updates import replace_keys
+from martwright.sources.updates import months_of, replace_keys
 from martwright.streaming.runner import start_batches
 
 SESSION_GAP = timedelta(minutes=30)
@@ -45,14 +45,16 @@ def with_session_start(orders: DataFrame) -> DataFrame:
     return lookup(slotted, slots, ["buyer_id", "slot"]).drop("slot")
 
 
-def _neighbouring_visits(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """All `stored` orders of the visits that reach into or next to a slot of the `batch`."""
+def _neighbouring_visits(members: Table, batch: DataFrame) -> DataFrame:
+    """All stored orders of the visits that reach into or next to a slot of the `batch`."""
     slot, gap = F.col("slot"), F.lit(SESSION_GAP)
     nearby = _with_slot(batch).select(
         "buyer_id", F.explode(F.array(slot - gap, slot, slot + gap)).alias("slot")
     )
-    reached = lookup(_with_slot(stored), nearby.distinct(), ["buyer_id", "slot"], "left_semi")
-    return lookup(stored, reached.select(*_SESSION_KEY).distinct(), _SESSION_KEY, "left_semi")
+    reached = matching(_with_slot(members.read(months_of(nearby, "slot"))), nearby)
+    opening_months = months_of(reached, "session_start")
+    since = members.months_from(min(opening_months)) if opening_months else ()
+    return matching(members.read(since), reached.select(*_SESSION_KEY))
 
 
 def _session_table(spark: SparkSession, output_dir: str) -> Table:
@@ -63,7 +65,7 @@ def _regroup(batch: DataFrame, output_dir: str) -> None:
     members = Table(batch.sparkSession, f"{output_dir}/session_orders", month_of="created_at")
     orders = batch.withColumn("old_start", F.lit(None).cast("timestamp_ntz"))
     if members.exists:
-        reopened = _neighbouring_visits(members.read(), batch)
+        reopened = _neighbouring_visits(members, batch)
         orders = orders.unionByName(reopened.withColumnRenamed("session_start", "old_start"))
     distinct = orders.groupBy(*_ORDER_FIELDS).agg(F.max("old_start").alias("old_start"))
     with staged(distinct) as orders, staged(with_session_start(orders)) as regrouped:
@@ -74,9 +76,10 @@ def _regroup(batch: DataFrame, output_dir: str) -> None:
         )
         starts = F.explode(F.array("old_start", "session_start")).alias("session_start")
         outdated = regrouped.select("buyer_id", starts)
+        months = months_of(regrouped, "created_at")
         # The orders go last, because a replay needs them to tell which visits were there before.
-        replace_keys(_session_table(batch.sparkSession, output_dir), outdated, sessions)
-        replace_keys(members, outdated, regrouped.drop("old_start"))
+        replace_keys(_session_table(batch.sparkSession, output_dir), months, outdated, sessions)
+        replace_keys(members, months, outdated, regrouped.drop("old_start"))
 
 
 def group_visits(

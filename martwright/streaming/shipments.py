@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.operators.state_log import first_time, last_time
 from martwright.session import apply_defaults
 from martwright.sources.tables import Table
-from martwright.sources.updates import replace_keys
+from martwright.sources.updates import months_of, replace_keys
 from martwright.states import Shipment
 from martwright.streaming.runner import start_batches
 
@@ -43,6 +43,7 @@ def _running_milestones(log: DataFrame) -> DataFrame:
             first_time(Shipment.IN_TRANSIT).alias("first_shipped_at"),
             last_time(Shipment.DELIVERED).alias("delivered_at"),
             F.count_if(attempt).alias("failed_attempts"),
+            F.trunc(F.min("created_at"), "month").alias("first_month"),
         )
     )
 
@@ -53,9 +54,15 @@ def track_shipments(
     """Keep one stored row per shipment up to date from a stream of state transitions."""
     apply_defaults(log.sparkSession, STATE_STORE_DEFAULTS)
 
-    def store(updated: DataFrame, _: str) -> None:
-        table = _milestone_table(log.sparkSession, output_dir)
-        replace_keys(table, updated.select("shipment_group_id"), updated)
+    def store(updated: DataFrame, _: int) -> None:
+        # The stored row lies in the month of one of the shipment's events.
+        lifetime = "explode(sequence(first_month, date(latest_at), INTERVAL 1 MONTH)) AS month"
+        replace_keys(
+            _milestone_table(log.sparkSession, output_dir),
+            months_of(updated.selectExpr(lifetime), "month"),
+            updated.select("shipment_group_id"),
+            updated.drop("first_month"),
+        )
 
     progress_dir = f"{output_dir}/progress/shipment_milestones"
     return start_batches(_running_milestones(log), store, progress_dir, every)

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.dates import floor_to, to_local
 from martwright.incremental.changes import EVENT_KEY
-from martwright.sources.staging import staged
 from martwright.sources.tables import Table
 from martwright.sources.updates import unseen_rows
 from martwright.streaming.runner import add_once, append_once, start_batches
@@ -34,19 +33,17 @@ def _counted_as(rows: DataFrame, timely_events: int = 0, late_rows: int = 0) ->
     )
 
 
-def _count_batch(batch: DataFrame, stamp: str, output_dir: str) -> None:
+def _count_batch(batch: DataFrame, batch_id: int, output_dir: str) -> None:
     spark = batch.sparkSession
     is_late = F.col("loaded_at") > F.col("created_at") + F.lit(LATE_AFTER)
-    late = batch.where(is_late)
-    append_once(late_row_table(spark, output_dir), late, stamp)
+    late = append_once(late_row_table(spark, output_dir), batch.where(is_late), batch_id)
 
     seen = Table(spark, f"{output_dir}/timely_events", month_of="created_at")
-    timely = batch.where(~is_late).select(*EVENT_KEY)
-    with staged(unseen_rows(seen, timely, EVENT_KEY).distinct()) as new_events:
-        changes = _counted_as(new_events, timely_events=1).union(_counted_as(late, late_rows=1))
-        # Events become seen only after they are counted, or a replay would lose them.
-        add_once(_count_table(spark, output_dir), changes, ["hour_start", "new_state"], stamp)
-        seen.append(new_events)
+    unseen = unseen_rows(seen, batch.where(~is_late).select(*EVENT_KEY), EVENT_KEY)
+    new_events = append_once(seen, unseen.distinct(), batch_id)
+
+    changes = _counted_as(new_events, timely_events=1).union(_counted_as(late, late_rows=1))
+    add_once(_count_table(spark, output_dir), changes, ["hour_start", "new_state"], batch_id)
 
 
 def count_state_changes(
@@ -55,7 +52,7 @@ def count_state_changes(
     """Keep the hourly counts and the side table of late rows up to date from the log stream."""
     return start_batches(
         log.where(F.col("new_state").isNotNull()),
-        lambda batch, stamp: _count_batch(batch, stamp, output_dir),
+        lambda batch, batch_id: _count_batch(batch, batch_id, output_dir),
         f"{output_dir}/progress/hourly_state_counts",
         every,
     )

@@ -10,7 +10,7 @@ import random
 from datetime import datetime, timedelta
 
 from martwright.states import Order, Shipment
-from tests.builders import transition
+from tests.builders import order, transition
 
 BROKEN_JSON = ('{"cut', "", "[]", "null")
 
@@ -305,8 +305,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         transition("unplanned", Shipment.DELIVERED, datetime(2020, 8, 1, microsecond=1)),
     ]
     resent = [row | {"loaded_at": row["loaded_at"] + make.one(*NUDGES)} for row in log[:150]]
+    huge = order(ORDERS[5], "BUYER_CANCEL", total_order_sp_paise=60_000_001, current_active=0)
     return {
-        "seller_orders": make.versions("order_id", ORDERS, make.order),
+        "seller_orders": make.versions("order_id", ORDERS, make.order) + [huge, huge],
         "order_lines": make.versions("order_line_id", LINES, make.line),
         "state_transitions": log + resent,
         "fulfillments": make.versions("fulfillment_id", _ids("f", 130), make.plan),

@@ -8,9 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from martwright.sources.schemas import SOURCE_SCHEMAS
+from martwright.sources.schemas import SOURCE_SCHEMAS, source_schema
 
 at = datetime.fromisoformat
 SOME_TIME = at("2020-06-10 08:00")
@@ -18,7 +17,7 @@ SOME_TIME = at("2020-06-10 08:00")
 
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
     """Write `rows` with the schema of the source table `name`; missing fields are null."""
-    schema = to_arrow_schema(StructType.fromDDL(SOURCE_SCHEMAS[name]))
+    schema = to_arrow_schema(source_schema(name))
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
@@ -62,7 +61,8 @@ def line(line_id, order_id, paise=1000, taxes=(), **fields):
 
 
 def transition(entity_id, state, time=SOME_TIME, **fields):
-    return {"entity_id": entity_id, "new_state": state, "created_at": time, "loaded_at": time} | fields
+    event = {"entity_id": entity_id, "new_state": state, "created_at": time}
+    return event | {"loaded_at": time} | fields
 
 
 def plan(order_id, shipments: dict[str, str | None], **fields):
@@ -115,7 +115,8 @@ def sheets(*entries: tuple) -> list[dict]:
     rows = []
     for row_id, (sheet, key, *values) in enumerate(entries):
         keys = dict(zip(("key1", "key2"), key if isinstance(key, tuple) else (key,)))
-        rows.append({"row_id": row_id, "sheet": sheet} | keys | dict(zip(("value1", "value2"), values)))
+        cells = keys | dict(zip(("value1", "value2"), values))
+        rows.append({"row_id": row_id, "sheet": sheet} | cells)
     return rows
 
 

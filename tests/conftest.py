@@ -9,6 +9,9 @@ from tests.builders import write_extract
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# The tests run thousands of tiny stages, which the optimising compiler only delays.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -21,8 +24,7 @@ def spark():
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # The tests run thousands of tiny stages, which the optimising compiler only delays.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

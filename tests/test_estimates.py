@@ -23,7 +23,8 @@ def purchases():
     rows = [("", "rare", at("2019-12-31 18:30"), None)]
     for number, name in enumerate(chance.choices(list(weights), list(weights.values()), k=90_000)):
         time, paise = chance.choice(list(LOCAL_MONTHS)), int(chance.lognormvariate(7, 2)) - 50
-        rows.append((str(chance.randrange(40_000)), str(number) if name == "*" else name, time, paise))
+        buyer = str(chance.randrange(40_000))
+        rows.append((buyer, str(number) if name == "*" else name, time, paise))
     return rows
 
 

@@ -25,7 +25,8 @@ def test_local_time_ignores_daylight_saving_in_the_session_zone(check):
         (None, None),
     ]
     check(dates.local_text, "timestamp_ntz", cases)
-    check(dates.local_seconds, "timestamp_ntz", [(utc, shown and at(shown)) for utc, shown in cases])
+    as_times = [(utc, shown and at(shown)) for utc, shown in cases]
+    check(dates.local_seconds, "timestamp_ntz", as_times)
 
 
 def test_times_are_cut_downwards_also_before_1970(check):
@@ -53,8 +54,8 @@ def test_only_decimal_text_is_a_number(check):
 
 def test_json_objects_are_told_from_other_text(check):
     # The broken documents are made up for the test.
-    sound = ["{}", ' {"a":[1]} ']
-    broken = ['{"a"', "[]", "7", "", "{} x", "{}{}", "{},{}", "{}]"]
+    sound = ["{}", ' {"a":[1]}\n', """{"it's":1}"""]
+    broken = ['{"a"', "[]", "7", "", "{} x", "{}{}", "{},{}", "{},0]", "{'a':1}", '{"a":"\t"}']
     check(documents.is_json_object, "string", [(x, x in sound) for x in sound + broken])
 
 

@@ -74,14 +74,14 @@ def test_page_rank_equals_the_power_iteration(spark):
     nodes = {node for edge in edges for node in edge}
     sent = {node: sum(w for (source, _), w in weights.items() if source == node) for node in nodes}
     scores = dict.fromkeys(nodes, 1 / len(nodes))
-    for _ in range(4):
+    for _ in range(7):
         idle = sum(scores[node] for node in nodes if not sent[node])
         following = dict.fromkeys(nodes, (0.15 + 0.85 * idle) / len(nodes))
         for (source, target), weight in weights.items():
             following[target] += 0.85 * scores[source] * weight / sent[source]
         scores = following
     weighted = stored(spark, edges).selectExpr("*", "1 + target % 3 AS weight")
-    assert by_key(graph.page_rank(weighted, 4, 0.85), "node", "score") == pytest.approx(scores)
+    assert by_key(graph.page_rank(weighted, 7, 0.85), "node", "score") == pytest.approx(scores)
 
 
 def test_an_empty_graph_has_no_components_and_no_ranks(spark):

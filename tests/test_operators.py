@@ -130,7 +130,8 @@ def test_exact_quantiles_equal_those_of_the_sorted_values(spark, settings):
 
 
 def test_missing_periods_are_filled_with_zeros(spark):
-    totals = spark.createDataFrame([(date(2020, 1, 1), 4), (date(2020, 3, 1), 5)], "day date, n int")
+    rows = [(date(2020, 1, 1), 4), (date(2020, 3, 1), 5)]
+    totals = spark.createDataFrame(rows, "day date, n int")
     assert [n for _, n in tuples(fill_gaps(totals, "day", "month"))] == [4, 0, 5]
     assert [n for _, n in tuples(fill_gaps(totals, "day", "day", date(2020, 1, 3)))] == [4, 0, 0]
 

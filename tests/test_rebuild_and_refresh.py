@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.cli import main
 from martwright.definitions import definition
-from martwright.plans.rebuild import mart_tables, rebuild_marts
+from martwright.plans.rebuild import mart_tables, rebuild_marts, register_marts
 from martwright.sources.files import Folder
 from martwright.sources.schemas import SchemaError
 from martwright.sources.tables import Table
@@ -40,6 +40,13 @@ def test_a_resumed_run_stores_the_right_tables(spark, small_tables, rebuilt):
         assert_matches_sql(table.read(), definition(job), small_tables)
 
 
+def test_the_stored_tables_can_be_queried_in_sql(spark, rebuilt):
+    register_marts(spark, rebuilt)
+    by_line = spark.sql("SELECT sum(total_line_amount) FROM enriched_mart WHERE include IS NULL")
+    by_seller = spark.sql("SELECT sum(seller_gmv_till_date) FROM org_profile")
+    assert by_seller.first()[0] == pytest.approx(by_line.first()[0])
+
+
 def test_a_further_run_writes_nothing(spark, small_tables, rebuilt, capsys):
     files = set(Path(rebuilt).rglob("*"))
     main(["rebuild", "--source", small_tables, "--output", rebuilt, "--as-of", str(AS_OF)])
@@ -47,7 +54,7 @@ def test_a_further_run_writes_nothing(spark, small_tables, rebuilt, capsys):
     assert set(Path(rebuilt).rglob("*")) == files
 
 
-def test_a_refresh_restores_the_window_and_leaves_older_files(spark, small_tables, rebuilt, tmp_path):
+def test_a_refresh_restores_the_window_and_nothing_else(spark, small_tables, rebuilt, tmp_path):
     marts = ("line_mart_rebuild", "enriched_mart_rebuild")
     in_window = F.col("order_date").cast("date") >= date(2020, 8, 5)
     spoiled = F.when(in_window, "stale").otherwise(F.col("buyer_org_id"))

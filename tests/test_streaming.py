@@ -6,17 +6,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from martwright.sources.files import Folder
+from martwright.sources.tables import Table
 from martwright.states import Order, Shipment
 from martwright.streaming import (
     demand,
     dispatch,
     ledger,
     line_amounts,
+    runner,
     sessions,
     shipments,
     state_counts,
 )
-from martwright.streaming.runner import landing_stream
 from tests.builders import at, by_key, line, order, transition, tuples, write_table
 
 HOUR = timedelta(hours=1)
@@ -27,27 +28,33 @@ MONTH_END = at("2020-01-31 23:50")
 def deliver(spark, tmp_path, monkeypatch):
     """Lands a file per table and runs a job over them; returns the job's output folder.
 
-    With `crashes_after`, the job is first cut off just after it has changed each table named.
+    With `crashing`, the job is cut off and restarted after each table that it changes.
     """
     landing, output = tmp_path / "landing", str(tmp_path / "output")
-    publish = Folder.publish_text
-
-    def run(start, crashes_after=(), **tables):
+    publish, crashed_at = Folder.publish_text, set()
+
+    def publish_and_crash(folder, name, text):
+        publish(folder, name, text)
+        if folder.path not in crashed_at:
+            crashed_at.add(folder.path)
+            raise InterruptedError("power cut")
+
+    def finishes(query) -> bool:
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as error:
+            assert "InterruptedError: power cut" in str(error)
+            return False
+        return True
+
+    def run(start, crashing=False, **tables):
         for name, rows in tables.items():
             write_table(landing / name / f"{len(list(landing.rglob('*')))}.parquet", name, rows)
-        streams = [landing_stream(spark, str(landing), name) for name in tables]
-        for table in crashes_after:
-
-            def publish_and_crash(folder, name, text, table=table):
-                publish(folder, name, text)
-                if f"/{table}/" in folder.path:
-                    raise InterruptedError("power cut")
-
-            with monkeypatch.context() as patch:
-                patch.setattr(Folder, "publish_text", publish_and_crash)
-                with pytest.raises(StreamingQueryException, match="power cut"):
-                    start(*streams, output).awaitTermination()
-        start(*streams, output).awaitTermination()
+        streams = [runner.landing_stream(spark, str(landing), name) for name in tables]
+        monkeypatch.setattr(Folder, "publish_text", publish_and_crash if crashing else publish)
+        while not finishes(start(*streams, output)):
+            pass
+        assert crashed_at or not crashing
         return output
 
     return run
@@ -67,7 +74,7 @@ def test_lines_wait_for_their_orders_and_follow_their_changes(spark, deliver):
     )
     output = deliver(
         line_amounts.price_lines,
-        crashes_after=["active_lines"],
+        crashing=True,
         seller_orders=[
             order("late"),
             order("withdrawn", "DRAFT", updated_at=later),
@@ -88,7 +95,7 @@ def test_milestones_ignore_repeats_and_arrival_order(spark, deliver):
     deliver(shipments.track_shipments, state_transitions=first)
     output = deliver(
         shipments.track_shipments,
-        crashes_after=["shipment_milestones"],
+        crashing=True,
         state_transitions=[
             attempt,
             transition("s", Shipment.ATTEMPTED, MONTH_END + HOUR),
@@ -107,7 +114,7 @@ def test_events_count_once_and_late_rows_each_time(spark, deliver):
     deliver(state_counts.count_state_changes, state_transitions=[timely, timely, late])
     output = deliver(
         state_counts.count_state_changes,
-        crashes_after=["hourly_state_counts", "timely_events"],
+        crashing=True,
         state_transitions=[timely, late, timely | {"entity_id": "b"}, late | {"new_state": None}],
     )
     counts = state_counts.hourly_state_counts(spark, output)
@@ -125,7 +132,7 @@ def test_an_earlier_version_that_comes_last_replaces_the_one_counted(spark, deli
     as_entered = line("a", "o", -70, created_at=MONTH_END, updated_at=MONTH_END, current_active=0)
     output = deliver(
         start,
-        crashes_after=["category_demand", "first_line_versions"],
+        crashing=True,
         order_lines=[as_entered, as_entered, line("b", "o", 9, updated_at=at("2021-01-01"))],
     )
     assert tuples(demand.category_demand(spark, output)) == [
@@ -145,7 +152,7 @@ def test_orders_and_ready_events_meet_whichever_comes_first(spark, deliver):
     )
     output = deliver(
         dispatch.watch_dispatch,
-        crashes_after=["ready_events", "dispatch_outcomes"],
+        crashing=True,
         seller_orders=[order("event first", time=MONTH_END), order("new", time=at("2021-01-30"))],
         state_transitions=[ready("order first", 0), ready("slow", -1), ready("slow", 48.01)],
     )
@@ -167,7 +174,7 @@ def test_a_late_order_joins_two_visits(spark, deliver):
     deliver(sessions.group_visits, seller_orders=first)
     output = deliver(
         sessions.group_visits,
-        crashes_after=["buyer_sessions"],
+        crashing=True,
         seller_orders=[placed("b", 30), placed("a", 0)],
     )
     minute = timedelta(minutes=1)
@@ -195,3 +202,12 @@ def test_the_ledger_posts_each_line_once_also_when_run_on_a_timer(spark, deliver
         (None, "1970-01", 2, 10, 0, 10),
         (None, "1970-02", 2, 5, -2, 13),
     ]
+
+
+def test_a_journal_is_compacted_without_losing_or_repeating_a_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "COMPACT_AFTER_WRITES", 2)
+    journal = Table(spark, str(tmp_path))
+    for batch_id in (0, 1, 2, 2):
+        appended = runner.append_once(journal, spark.range(batch_id, batch_id + 1), batch_id)
+        assert tuples(appended) == [(batch_id,)]
+    assert (tuples(journal.read()), len(journal.writes)) == ([(0,), (1,), (2,)], 2)

@@ -44,7 +44,8 @@ def is_json_object(text: ColumnOrName) -> Column:
     what follows. The fast one also lets single quotes and control characters through, so the few
     texts with either go to the strict one as well.
     """
-    text = as_column(text)
+    text = F.btrim(text, F.lit(" \t\r\n"))
+    braced = text.startswith("{") & text.endswith("}")
     elements = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
     strictly_quoted = ~text.rlike(r"['\x00-\x1f]") | F.try_parse_json(text).isNotNull()
-    return text.rlike(r"(?s)\A\s*\{.*\}\s*\z") & elements.eqNullSafe(2) & strictly_quoted
+    return braced & elements.eqNullSafe(2) & strictly_quoted

@@ -51,10 +51,11 @@ def order_lines_quarantine(
         staged(_unknown_keys(lines, "listing_id", listing_ids, "unknown_listing")) as listings,
     ):
         marked = lookup(lookup(lines, orders, "seller_order_id"), listings, "listing_id")
-        judged = marked.select(*lines.columns, _failed_checks().alias("reasons"))
+        checked = marked.select(*lines.columns, _failed_checks().alias("reasons"))
         passed = F.col("reasons") == ""
-        Table(spark, f"{output_dir}/order_lines").replace(judged.where(passed).drop("reasons"))
-        failed = Table(spark, f"{output_dir}/order_lines_quarantine").replace(judged.where(~passed))
+        Table(spark, f"{output_dir}/order_lines").replace(checked.where(passed).drop("reasons"))
+        quarantine = Table(spark, f"{output_dir}/order_lines_quarantine")
+        failed = quarantine.replace(checked.where(~passed))
     return failed.groupBy("order_line_id", "updated_at", "reasons").agg(
         F.count("*").alias("copies")
     )

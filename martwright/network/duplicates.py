@@ -13,6 +13,7 @@ from martwright.network.identity import IDENTIFIERS, with_identifiers
 from martwright.operators.dedupe import top_row
 from martwright.operators.joins import in_role, lookup
 from martwright.plans.accounts import ADDRESS_PARTS, accounts, premises
+from martwright.session import shuffle_width
 from martwright.sources.extract import Extract
 from martwright.sources.staging import materialize
 
@@ -70,8 +71,10 @@ def _match_keys(profiles: DataFrame) -> DataFrame:
         place("pincode"),
         F.when(F.col("dropped") == 0, place("state", "city")),
     )
+    # A profile gives dozens of keys, so the work is spread before it grows.
     return (
-        profiles.withColumn("dropped", F.explode(F.sequence(F.lit(0), last_dropped)))
+        profiles.repartition(shuffle_width(profiles.sparkSession), "profile")
+        .withColumn("dropped", F.explode(F.sequence(F.lit(0), last_dropped)))
         .select("profile", spelling.alias("spelling"), F.explode(places).alias("place"))
         .where(F.col("place").isNotNull())
     )

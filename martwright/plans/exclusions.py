@@ -1,6 +1,6 @@
 """The ordered rules that keep internal, test and fake orders out of reports.
 
-The first rule that matches decides. All but one look at the order alone, so they are judged once
+The first rule that matches decides. All but one look at the order alone, so they are applied once
 per order, and a line takes the lower of its order's rule and its own.
 """
 

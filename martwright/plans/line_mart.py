@@ -25,6 +25,7 @@ from martwright.plans.lines import (
     lines_of,
     true_category_buyer,
     with_amounts,
+    with_category_fallback,
     with_line_calendar,
     with_order_calendar,
     with_promotion,
@@ -88,8 +89,8 @@ def classified_lines(
     """
     orders = screened_orders(extract) if orders is None else orders
     lines = current_lines(extract) if lines is None else lines
-    screened = screened_lines(with_order_calendar(orders, as_of), lines, extract)
-    return with_seller_category(screened, extract).withColumnsRenamed(
+    orders = with_seller_category(with_order_calendar(orders, as_of), extract)
+    return with_category_fallback(screened_lines(orders, lines, extract)).withColumnsRenamed(
         {f"{role}_id": f"{role}_org_id" for role in ROLES}
     )
 
@@ -136,19 +137,19 @@ def line_mart(extract: Extract, as_of: date, since: date | None = None) -> DataF
         orders = orders.where(recent)
         lines = lookup(lines, booked_orders(extract).where(recent), "order_id", "left_semi")
     lines = lookup(with_shipment_facts(lines, extract), latest_weights(extract), "sku_id")
-    lines = classified_lines(extract, _with_order_facts(orders, extract), lines, as_of)
-    lines = with_promotion(with_line_calendar(with_zone(lines, extract))).withColumns(
-        {
-            "true_category_buyer": true_category_buyer("listing_category"),
-            "free_shipping": free_shipping(),
-            "delivered": confirmed_delivery(),
-        }
-    )
-    return with_amounts(lines).select(*LINE_MART_COLUMNS)
+    lines = with_amounts(with_promotion(with_line_calendar(lines)))
+    mart = classified_lines(extract, _with_order_facts(orders, extract), lines, as_of)
+    derived = {
+        "true_category_buyer": true_category_buyer("listing_category"),
+        "free_shipping": free_shipping(),
+        "delivered": confirmed_delivery(),
+    }
+    mart = with_zone(mart, extract, "listing_category").withColumns(derived)
+    return mart.select(*LINE_MART_COLUMNS)
 
 
 def line_mart_table(spark: SparkSession, output_dir: str) -> Table:
-    return Table(spark, f"{output_dir}/line_mart", month_of="order_date")
+    return Table(spark, f"{output_dir}/line_mart", month_of="order_date_time")
 
 
 def line_shipping(spark: SparkSession, source_dir: str) -> DataFrame:

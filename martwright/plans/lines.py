@@ -139,26 +139,33 @@ def with_listing(lines: DataFrame, extract: Extract) -> DataFrame:
     return lookup(lines, details, "listing_id")
 
 
-def with_seller_category(lines: DataFrame, extract: Extract) -> DataFrame:
+def with_seller_category(orders: DataFrame, extract: Extract) -> DataFrame:
+    """Add the category and business unit that the sheets give the order's seller."""
+    return extract.sheets.attach(orders, "seller_id", ["seller_category"]).withColumns(
+        {
+            "seller_category": F.col("seller_category_entry.value1"),
+            "seller_business_unit": F.col("seller_category_entry.value2"),
+        }
+    )
+
+
+def with_category_fallback(lines: DataFrame) -> DataFrame:
     """Where the listing has no category, take category and business unit from the seller.
 
     The two switch together, so that they always describe one hierarchy. The listing's own
     category is kept as `listing_category`.
     """
-    uncategorised = F.col("category").isNull()
-    entry = F.col("seller_category_entry")
-    return extract.sheets.attach(lines, "seller_id", ["seller_category"]).withColumns(
-        {
-            "listing_category": F.col("category"),
-            "category": flag(uncategorised, entry["value1"], F.col("category")),
-            "business_unit": flag(uncategorised, entry["value2"], F.col("business_unit")),
-        }
-    )
+    own = F.col("category")
+    chosen = {
+        name: flag(own.isNull(), F.col(f"seller_{name}"), F.col(name))
+        for name in ("category", "business_unit")
+    }
+    return lines.withColumns(chosen | {"listing_category": own})
 
 
-def with_zone(lines: DataFrame, extract: Extract) -> DataFrame:
+def with_zone(lines: DataFrame, extract: Extract, listing_category: str) -> DataFrame:
     """Add the sales zone of the listing's own category in the buyer's home state."""
-    zoned = extract.sheets.attach(lines, ["listing_category", "buyer_state"], ["zone"])
+    zoned = extract.sheets.attach(lines, [listing_category, "buyer_state"], ["zone"])
     return zoned.withColumn("zone", F.col("zone_entry.value1"))
 
 
@@ -230,7 +237,8 @@ def line_calendar(spark: SparkSession, source_dir: str, as_of: date = DEFAULT_AS
 def line_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product on each booked line, with the seller's category where the listing has none."""
     extract = Extract(spark, source_dir)
-    lines = with_seller_category(with_listing(booked_lines(extract), extract), extract)
+    orders = with_seller_category(booked_orders(extract), extract)
+    lines = with_category_fallback(with_listing(lines_of(orders, current_lines(extract)), extract))
     return lines.select("order_line_id", "listing_id", "sku_id", *LISTING_COLUMNS.values())
 
 
@@ -240,8 +248,8 @@ def line_sales_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     homes = located_accounts(extract).selectExpr("org_id AS buyer_id", "state AS buyer_state")
     orders = lookup(booked_orders(extract), homes, "buyer_id")
     lines = with_listing(lines_of(orders, current_lines(extract)), extract)
-    return with_zone(lines.withColumnRenamed("category", "listing_category"), extract).select(
-        "order_line_id", "listing_category", F.col("buyer_state").alias("home_state"), "zone"
+    return with_zone(lines, extract, "category").selectExpr(
+        "order_line_id", "category AS listing_category", "buyer_state AS home_state", "zone"
     )
 
 

@@ -1,5 +1,5 @@
 -- uses: booked_lines, order_parties, order_tags, sheet_entries
-WITH judged AS (
+WITH decided AS (
     SELECT order_line_id, list_position([
         order_type = 'EXCHANGE',
         contains(buyer_org_name, 'HOUSE PARENT'),
@@ -31,4 +31,4 @@ WITH judged AS (
     LEFT JOIN listings USING (listing_id)
 )
 SELECT order_line_id, if(rule_no <> 8, 'NO', NULL) AS include, rule_no
-FROM judged
+FROM decided

@@ -33,9 +33,9 @@ def _month_of(folder: str) -> str:
 class Table:
     """A stored table with one writer at a time.
 
-    With `month_of`, a date or time column that is never null, rows lie in folders by its month,
-    and single months can be read and replaced. A write's `stamp` is recorded with it in the same
-    step, so that a restarted job can tell whether that write happened.
+    With `month_of`, a date or time column that is never null, rows lie in folders by its month
+    and in its order within each file, and single months can be read and replaced. A write's `stamp`
+    is recorded in the same step, so that a restarted job can tell whether that write happened.
     """
 
     def __init__(
@@ -143,5 +143,6 @@ class Table:
             return [write]
         # Rebalancing gives a small month one file and splits a large one over many tasks.
         by_month = rows.withColumn("month", month_label(self.month_of)).hint("rebalance", "month")
-        by_month.write.format(self.file_format).partitionBy("month").save(target.path)
+        in_order = by_month.sortWithinPartitions("month", self.month_of)
+        in_order.write.format(self.file_format).partitionBy("month").save(target.path)
         return [f"{write}/{name}" for name in target.names() if _month_of(name)]

@@ -20,6 +20,7 @@ STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+DEDUPLICATION_PARTS = 64
 
 
 def _milestone_table(spark: SparkSession, output_dir: str) -> Table:
@@ -32,10 +33,18 @@ def _running_milestones(log: DataFrame) -> DataFrame:
         F.col("entity_id").alias("shipment_group_id"), "new_state", "created_at"
     )
     attempt = F.col("new_state") == Shipment.ATTEMPTED
+    # A stream isn't de-duplicated before its shuffle, so a flood of copies is thinned out in parts.
+    attempts = (
+        events.where(attempt)
+        .withColumn("part", F.spark_partition_id() % DEDUPLICATION_PARTS)
+        .dropDuplicates()
+        .drop("part")
+        .dropDuplicates()
+    )
     latest = F.max(F.struct("created_at", "new_state"))
     return (
         events.where(~attempt)
-        .union(events.where(attempt).dropDuplicates())
+        .union(attempts)
         .groupBy("shipment_group_id")
         .agg(
             latest["new_state"].alias("latest_state"),

@@ -1,6 +1,6 @@
 """Small random tables that are as awkward as the sources are allowed to be.
 
-Keys and times come from tiny pools, so ties, repeats and unknown references are everywhere. Any
+Keys and times come from tiny pools, so ties, repeats and unknown keys are everywhere. Any
 optional value, list or list element may be null, and an id's versions agree on nothing but the id.
 All values, the broken JSON included, are made up for the tests.
 """

@@ -79,10 +79,10 @@ def test_list_totals_skip_nulls(check):
 
 
 def test_a_null_verdict_ends_the_search(check):
-    def judge(x):
+    def classify(x):
         return rules.first_match([(x == 1, None), (x > 0, "NO")], default="other")
 
-    check(judge, "int", [(1, None), (2, "NO"), (0, "other"), (None, "other")])
+    check(classify, "int", [(1, None), (2, "NO"), (0, "other"), (None, "other")])
 
 
 def test_text_clean_up(check):

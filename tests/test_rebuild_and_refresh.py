@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martwright.cli import main
 from martwright.definitions import definition
 from martwright.plans.rebuild import mart_tables, rebuild_marts, register_marts
+from martwright.reports.sales import weekly_review
 from martwright.sources.files import Folder
 from martwright.sources.schemas import SchemaError
 from martwright.sources.tables import Table
@@ -47,6 +48,11 @@ def test_the_stored_tables_can_be_queried_in_sql(spark, rebuilt):
     assert by_seller.first()[0] == pytest.approx(by_line.first()[0])
 
 
+def test_the_weekly_review_can_be_made_from_the_stored_mart(spark, small_tables, rebuilt):
+    review = weekly_review(mart_tables(spark, rebuilt)["line_mart_rebuild"].read())
+    assert_matches_sql(review, definition("weekly_business_review"), small_tables)
+
+
 def test_a_further_run_writes_nothing(spark, small_tables, rebuilt, capsys):
     files = set(Path(rebuilt).rglob("*"))
     main(["rebuild", "--source", small_tables, "--output", rebuilt, "--as-of", str(AS_OF)])

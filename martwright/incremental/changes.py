@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martwright.sources.schemas import require_columns, source_schema
 from martwright.sources.tables import Table
-from martwright.sources.updates import merge_versions, unseen_rows
+from martwright.sources.updates import merge_versions, unseen_keys
 
 EVENT_KEY = ("entity_id", "new_state", "created_at")
 
@@ -43,5 +43,4 @@ def append_transitions(table: Table, batch: DataFrame) -> None:
     """
     expected = table.schema if table.exists else source_schema("state_transitions")
     require_columns(batch.schema, expected, "state log batch")
-    unseen = unseen_rows(table, batch, EVENT_KEY)
-    table.append(unseen.groupBy(*EVENT_KEY).agg(F.min("loaded_at").alias("loaded_at")))
+    table.append(unseen_keys(table, batch, EVENT_KEY, F.min("loaded_at").alias("loaded_at")))

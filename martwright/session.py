@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Split a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Hash a lookup whose measured partitions all fit, instead of sorting the wide fact rows.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",

@@ -22,6 +22,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches the glob `pattern`, without fetching all the others."""
+        sorted_by_name = self._fs.globStatus(self._child(pattern))
+        return sorted_by_name[-1].getPath().getName() if sorted_by_name else None
+
     def size_in_bytes(self) -> int:
         return self._fs.getContentSummary(self._root).getLength()
 

@@ -21,6 +21,8 @@ from martwright.functions.dates import month_label
 from martwright.sources.files import Folder
 from martwright.sources.schemas import require_columns
 
+_NO_TABLE = {"version": 0, "stamp": None, "folders": []}
+
 
 def _write_of(folder: str) -> str:
     return folder.partition("/")[0]
@@ -50,16 +52,21 @@ class Table:
         self.file_format = file_format
         self.month_of = month_of
         self._manifests = Folder(spark, f"{path}/manifests")
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        self._manifest = (
-            json.loads(self._manifests.read_text(names[-1]))
-            if names
-            else {"version": 0, "stamp": None, "folders": []}
-        )
+        newest = self._manifests.last_name("*.json")
+        self._manifest = json.loads(self._manifests.read_text(newest)) if newest else _NO_TABLE
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def version(self) -> int:
+        """The number of complete writes so far."""
+        return self._manifest["version"]
 
     @property
     def exists(self) -> bool:
-        return self._manifest["version"] > 0
+        return self.version > 0
 
     @property
     def stamp(self) -> str | None:
@@ -127,7 +134,7 @@ class Table:
     def _write(self, rows: DataFrame, kept: list[str], stamp: str | None) -> None:
         write = uuid4().hex
         manifest = {
-            "version": self._manifest["version"] + 1,
+            "version": self.version + 1,
             "write": write,
             "stamp": stamp,
             "folders": kept + self._write_folders(rows, write),

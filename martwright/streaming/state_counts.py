@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.dates import floor_to, to_local
 from martwright.incremental.changes import EVENT_KEY
 from martwright.sources.tables import Table
-from martwright.sources.updates import unseen_rows
+from martwright.sources.updates import unseen_keys
 from martwright.streaming.runner import add_once, append_once, start_batches
 
 # Lateness is a property of the row, not of when the stream happens to see it.
@@ -39,8 +39,7 @@ def _count_batch(batch: DataFrame, batch_id: int, output_dir: str) -> None:
     late = append_once(late_row_table(spark, output_dir), batch.where(is_late), batch_id)
 
     seen = Table(spark, f"{output_dir}/timely_events", month_of="created_at")
-    unseen = unseen_rows(seen, batch.where(~is_late).select(*EVENT_KEY), EVENT_KEY)
-    new_events = append_once(seen, unseen.distinct(), batch_id)
+    new_events = append_once(seen, unseen_keys(seen, batch.where(~is_late), EVENT_KEY), batch_id)
 
     changes = _counted_as(new_events, timely_events=1).union(_counted_as(late, late_rows=1))
     add_once(_count_table(spark, output_dir), changes, ["hour_start", "new_state"], batch_id)

@@ -26,16 +26,11 @@ def run_sql(sql: str, source_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def _sorted_rows(table: pa.Table, columns: list[str]) -> list[tuple]:
-    """The rows in an order that doesn't depend on the last digits of floats, if it can help it."""
-    inexact = [pa.types.is_floating(table.schema.field(name).type) for name in columns]
-
-    def order(row: tuple) -> tuple:
-        exact = [repr(value) for value, is_float in zip(row, inexact) if not is_float]
-        floats = [(value is None, value or 0) for value, is_float in zip(row, inexact) if is_float]
-        return exact, floats
-
-    return sorted(zip(*(table.column(name).to_pylist() for name in columns)), key=order)
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sorted by all plain columns; floats come last, as their final digits may differ."""
+    plain = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    plain.sort(key=lambda field: (pa.types.is_floating(field.type), field.name))
+    return table.sort_by([(field.name, "ascending") for field in plain])
 
 
 def _same(left: object, right: object) -> bool:
@@ -51,11 +46,10 @@ def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> int:
         field.name: from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString()
         for field in expected.schema
     }
-    columns = result.columns
-    got, wanted = _sorted_rows(result.toArrow(), columns), _sorted_rows(expected, columns)
+    got, wanted = _in_order(result.toArrow()), _in_order(expected)
     assert len(got) == len(wanted)
-    for got_row, wanted_row in zip(got, wanted):
-        if got_row != wanted_row:
-            cells = zip(columns, got_row, wanted_row)
-            assert not [cell for cell in cells if not _same(cell[1], cell[2])], got_row[:3]
+    for name in result.columns:
+        if not got[name].equals(wanted[name]):
+            pairs = zip(got[name].to_pylist(), wanted[name].to_pylist())
+            assert not [pair for pair in pairs if not _same(*pair)], name
     return len(got)

@@ -1,5 +1,6 @@
 """Stopping, resuming and refreshing the marts, on generated tables."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -60,6 +61,14 @@ def test_a_further_run_writes_nothing(spark, small_tables, rebuilt, capsys):
     assert set(Path(rebuilt).rglob("*")) == files
 
 
+def test_tables_are_rebuilt_when_one_of_their_inputs_is(spark, small_tables, rebuilt, tmp_path):
+    output = str(shutil.copytree(rebuilt, tmp_path / "marts"))
+    base = mart_tables(spark, output)["org_base_rebuild"]
+    base.replace(base.read().limit(1))
+    again = rebuild_marts(spark, small_tables, output, AS_OF)
+    assert again == ["org_base_rebuild", "org_profile_rebuild"]
+
+
 def test_a_refresh_restores_the_window_and_nothing_else(spark, small_tables, rebuilt, tmp_path):
     marts = ("line_mart_rebuild", "enriched_mart_rebuild")
     in_window = F.col("order_date").cast("date") >= date(2020, 8, 5)

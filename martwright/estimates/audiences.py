@@ -7,8 +7,8 @@ from martwright.functions.dates import local_month
 from martwright.plans.lines import current_lines, lines_of, with_listing
 from martwright.plans.orders import booked_orders
 from martwright.sources.extract import Extract
-from martwright.sources.staging import materialize, output_folder
 from martwright.sources.tables import Table
+from martwright.staging import materialize, output_folder
 
 # 2^14 HyperLogLog registers take about 8 KB and have a standard error of 0.8%.
 HLL_LOG_SIZE = 14

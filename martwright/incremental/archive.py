@@ -11,8 +11,8 @@ from martwright.functions.money import total
 from martwright.incremental.versions import orders_booked_on
 from martwright.settings import DEFAULT_AS_OF, DEFAULT_PREVIOUS_RUN
 from martwright.sources.extract import Extract
-from martwright.sources.staging import output_folder
 from martwright.sources.tables import Table
+from martwright.staging import output_folder
 
 
 def archive_table(spark: SparkSession, output_dir: str) -> Table:

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.state_log import EVENT_KEY
 from martwright.sources.schemas import require_columns, source_schema
 from martwright.sources.tables import Table
 from martwright.sources.updates import merge_versions, unseen_keys
 
-EVENT_KEY = ("entity_id", "new_state", "created_at")
-
 
 def latest_order_table(spark: SparkSession, output_dir: str) -> Table:
     return Table(spark, f"{output_dir}/latest_orders", month_of="created_at")

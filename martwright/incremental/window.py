@@ -11,9 +11,9 @@ from martwright.incremental.versions import orders_booked_on
 from martwright.plans.orders import booked_orders
 from martwright.settings import DEFAULT_AS_OF, DEFAULT_PREVIOUS_RUN, REFRESH_WINDOW
 from martwright.sources.extract import Extract
-from martwright.sources.staging import output_folder
 from martwright.sources.tables import Table
 from martwright.sources.updates import replace_window
+from martwright.staging import output_folder
 
 
 def _table_rows(orders: DataFrame, refreshed_on: date) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import list_total
 from martwright.sources.schemas import SOURCE_SCHEMAS
-from martwright.sources.staging import staged
 from martwright.sources.tables import Table
+from martwright.staging import staged
 
 
 def parse_commissions(text: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from martwright.functions.documents import is_json_object
 from martwright.operators.joins import lookup
 from martwright.sources.extract import Extract
-from martwright.sources.staging import output_folder, staged
 from martwright.sources.tables import Table
+from martwright.staging import output_folder, staged
 
 
 def _failed_checks() -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from martwright.sources.schemas import SOURCE_SCHEMAS
 from martwright.sources.sheets import TWO_KEY_SHEETS
-from martwright.sources.staging import staged
 from martwright.sources.tables import Table
+from martwright.staging import staged
 
 # RFC 4180 quoting with nothing trimmed. An empty field is null, and "" is empty text.
 CSV_DIALECT = {

@@ -11,15 +11,14 @@ from martwright.functions.dates import local_date
 from martwright.functions.money import rupees, total
 from martwright.functions.rules import flag
 from martwright.models.training import log_size
-from martwright.network.identity import IDENTIFIERS, with_identifiers
 from martwright.operators.joins import in_role, lookup
 from martwright.operators.running import with_place
-from martwright.plans.accounts import accounts
+from martwright.plans.accounts import IDENTIFIERS, accounts, with_identifiers
 from martwright.plans.exclusions import is_kept, screened_lines, screened_orders
 from martwright.plans.lines import current_lines
 from martwright.plans.orders import ROLES
 from martwright.sources.extract import Extract
-from martwright.sources.staging import materialize
+from martwright.staging import materialize
 
 # An account's habits start out as this many orders of the whole market.
 PRIOR_ORDERS = 5

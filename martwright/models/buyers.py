@@ -18,8 +18,8 @@ from martwright.models.training import (
 from martwright.plans.orders import booked_orders
 from martwright.settings import DEFAULT_AS_OF
 from martwright.sources.extract import Extract
-from martwright.sources.staging import materialize, materialize_with, output_folder, staged
 from martwright.sources.tables import Table
+from martwright.staging import materialize, materialize_with, output_folder, staged
 
 # A buyer has churned if it orders nothing for this long.
 CHURN_HORIZON = timedelta(days=90)

@@ -13,8 +13,8 @@ from martwright.models.training import DEFAULT_TRAINING_CUTOFF, saved_and_reload
 from martwright.plans.lines import current_lines, lines_of, with_listing
 from martwright.plans.orders import booked_orders
 from martwright.sources.extract import Extract
-from martwright.sources.staging import output_folder
 from martwright.sources.tables import Table
+from martwright.staging import output_folder
 
 # Words of two or more letters. Model numbers and pack sizes say nothing about the category.
 TITLE_WORD = r"[\p{L}\p{M}]{2,}"

@@ -23,9 +23,9 @@ from martwright.models.training import (
 )
 from martwright.operators.dedupe import top_row
 from martwright.plans.orders import current_orders, with_parties
-from martwright.reports.fulfilment import shipment_journeys
+from martwright.plans.shipments import shipment_journeys
 from martwright.sources.extract import Extract
-from martwright.sources.staging import materialize, output_folder
+from martwright.staging import materialize, output_folder
 from martwright.states import Order
 
 # The transit time assumed before any shipment has been seen.

@@ -18,8 +18,8 @@ from martwright.operators.running import with_place
 from martwright.plans.orders import booked_orders
 from martwright.session import shuffle_width
 from martwright.sources.extract import Extract
-from martwright.sources.staging import materialize, materialize_with, output_folder
 from martwright.sources.tables import Table
+from martwright.staging import materialize, materialize_with, output_folder
 
 # The whole market weighs as much as this many peers.
 MARKET_WEIGHT = 50

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.sources.staging import staged
+from martwright.staging import staged
 
 # Models learn from what happened before this UTC day and are measured on what came after.
 DEFAULT_TRAINING_CUTOFF = date(2020, 8, 1)

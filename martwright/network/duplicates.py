@@ -9,13 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.text import words
-from martwright.network.identity import IDENTIFIERS, with_identifiers
 from martwright.operators.dedupe import top_row
 from martwright.operators.joins import in_role, lookup
-from martwright.plans.accounts import ADDRESS_PARTS, accounts, premises
+from martwright.plans.accounts import (
+    ADDRESS_PARTS,
+    IDENTIFIERS,
+    accounts,
+    premises,
+    with_identifiers,
+)
 from martwright.session import shuffle_width
 from martwright.sources.extract import Extract
-from martwright.sources.staging import materialize
+from martwright.staging import materialize
 
 # Legal forms and trade words, which don't tell one business from another.
 GENERIC_WORDS = """

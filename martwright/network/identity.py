@@ -5,22 +5,9 @@ from pyspark.sql import functions as F
 
 from martwright.operators.graph import connected_components
 from martwright.operators.joins import lookup
-from martwright.plans.accounts import accounts
+from martwright.plans.accounts import IDENTIFIERS, accounts, with_identifiers
 from martwright.sources.extract import Extract
-from martwright.sources.staging import materialize
-
-IDENTIFIERS = ["phone", "tax_number"]
-
-
-def with_identifiers(account_rows: DataFrame) -> DataFrame:
-    """Add `phone` and `tax_number`, each null unless it can identify someone."""
-    empty = F.lit("")
-    return account_rows.withColumns(
-        {
-            "phone": F.nullif("owner_phone", empty),
-            "tax_number": F.when(F.col("gstin") == "GSTIN", F.nullif("gstin_value", empty)),
-        }
-    )
+from martwright.staging import materialize
 
 
 def linked_org_clusters(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from martwright.operators.graph import (
 )
 from martwright.plans.orders import DISTRIBUTION, booked_orders
 from martwright.sources.extract import Extract
-from martwright.sources.staging import materialize
+from martwright.staging import materialize
 from martwright.states import Order
 
 
@@ -74,7 +74,7 @@ def distribution_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
     legs = trade_legs(booked_orders(extract).where(F.col("order_status") == Order.DELIVERED))
     sellers = legs.select(F.col("source").alias("node")).distinct()
     origin = F.struct(F.lit(0).alias("tier"), F.col("node").alias("distributor_id"))
-    distributors = materialize(
+    distributors = (
         extract.sheets.attach(sellers, "node", ["seller_tag"])
         .where(F.col("seller_tag_entry.value2") == DISTRIBUTION)
         .select("node", origin.alias("label"))

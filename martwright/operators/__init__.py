@@ -1,4 +1,4 @@
-"""DataFrame operators that know nothing of the marketplace and stay parallel under hot keys."""
+"""Reusable DataFrame operators, free of business rules, that stay parallel under hot keys."""
 
 from collections.abc import Sequence
 

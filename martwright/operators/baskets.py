@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martwright.operators.dedupe import top_rows
 from martwright.operators.joins import lookup
 from martwright.session import shuffle_width
-from martwright.sources.staging import materialize, materialize_with
+from martwright.staging import materialize, materialize_with
 
 # Larger baskets are oversized, and what remains of them is paired in tiles of about this size.
 TILE_ITEMS = 500

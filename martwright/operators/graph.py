@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import in_role, lookup
 from martwright.session import shuffle_width
-from martwright.sources.staging import materialize, materialize_with
+from martwright.staging import materialize, materialize_with
 
 ENDS = ("source", "target")
 
 # Peeling dead ends off a graph stops once a pass leaves more than this share of its edges.
 PEELING_PAYS_BELOW = 0.75
+# Once so few labels still change, they are sent to the edges, which then need no shuffle.
+BROADCAST_SENDERS_UP_TO = 100_000
 RANK_STEPS_PER_WRITE = 5
 
 
@@ -100,9 +102,11 @@ def spread_least_label(
     A label goes through `step` on every edge. Only nodes that changed send again, and the number
     of passes is that of the edges on the longest shortest path.
     """
-    labels, changes = seeds.withColumn("changed", F.lit(True)), True
+    labels, changes = materialize_with(seeds.withColumn("changed", F.lit(True)), F.count("*"))
     while changes:
         senders = labels.where("changed").select(F.col("node").alias("source"), "label")
+        if changes <= BROADCAST_SENDERS_UP_TO:
+            senders = F.broadcast(senders)
         offers = lookup(edges, senders, "source", "inner").select(
             F.col("target").alias("node"), step(F.col("label")).alias("label")
         )
@@ -143,9 +147,7 @@ def _best_known_nodes(edges: DataFrame) -> DataFrame:
     seeds = _degrees(edges).select(
         F.explode(F.array(copy("node", True), copy("node", False))), standing
     )
-    labels = spread_least_label(
-        original.union(mirrored).toDF(*ENDS), materialize(seeds.toDF("node", "label"))
-    )
+    labels = spread_least_label(original.union(mirrored).toDF(*ENDS), seeds.toDF("node", "label"))
     forward, found = F.col("node.forward"), F.col("label.node")
     return labels.groupBy(F.col("node.id").alias("node")).agg(
         F.max(F.when(forward, found)).alias("upstream"),

@@ -14,7 +14,7 @@ from martwright.functions import ColumnOrName
 from martwright.operators import Keys, key_list
 from martwright.operators.dedupe import top_row
 from martwright.session import shuffle_width
-from martwright.sources.staging import materialize_with
+from martwright.staging import materialize_with
 
 # An aggregate that can be applied to its own results (F.sum, F.min, F.max), and its input.
 Measure = tuple[Callable[[str], Column], Column]

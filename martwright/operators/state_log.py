@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Rows that agree in these are one event, however often it was loaded.
+EVENT_KEY = ("entity_id", "new_state", "created_at")
+
 
 def _time_of(states: tuple[str, ...]) -> Column:
     return F.when(F.col("new_state").isin(*states), F.col("created_at"))

@@ -10,10 +10,11 @@ from martwright.functions.text import without
 from martwright.operators.dedupe import top_row
 from martwright.operators.joins import lookup
 from martwright.sources.extract import Extract
-from martwright.sources.staging import output_folder
 from martwright.sources.tables import Table
+from martwright.staging import output_folder
 
 ADDRESS_PARTS = ("address_line1", "address_line2", "address_line3", "city", "state", "pincode")
+IDENTIFIERS = ["phone", "tax_number"]
 
 # Reporting buckets in order of precedence, with the selling categories, spelled as in the
 # account settings, that put an account into each.
@@ -66,6 +67,17 @@ def accounts(extract: Extract) -> DataFrame:
     )
 
 
+def with_identifiers(account_rows: DataFrame) -> DataFrame:
+    """Add the `IDENTIFIERS`, each null unless it can identify someone."""
+    empty = F.lit("")
+    return account_rows.withColumns(
+        {
+            "phone": F.nullif("owner_phone", empty),
+            "tax_number": F.when(F.col("gstin") == "GSTIN", F.nullif("gstin_value", empty)),
+        }
+    )
+
+
 def located_accounts(extract: Extract) -> DataFrame:
     """`accounts` with the city, state and pincode of the head office."""
     offices = premises(extract).select("org_unit_id", "city", "state", "pincode")

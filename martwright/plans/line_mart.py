@@ -33,10 +33,10 @@ from martwright.plans.lines import (
     with_zone,
 )
 from martwright.plans.orders import (
-    ROLES,
     booked_orders,
     delivery_addresses,
     order_milestones,
+    with_mart_ids,
     with_notes,
     with_parties,
     with_tags,
@@ -49,8 +49,8 @@ from martwright.plans.shipments import (
 )
 from martwright.settings import DEFAULT_AS_OF
 from martwright.sources.extract import Extract
-from martwright.sources.staging import output_folder
 from martwright.sources.tables import Table
+from martwright.staging import output_folder
 from martwright.states import Order
 
 # The columns of the line mart, in the order that its readers expect.
@@ -90,9 +90,7 @@ def classified_lines(
     orders = screened_orders(extract) if orders is None else orders
     lines = current_lines(extract) if lines is None else lines
     orders = with_seller_category(with_order_calendar(orders, as_of), extract)
-    return with_category_fallback(screened_lines(orders, lines, extract)).withColumnsRenamed(
-        {f"{role}_id": f"{role}_org_id" for role in ROLES}
-    )
+    return with_category_fallback(screened_lines(with_mart_ids(orders), lines, extract))
 
 
 def mart_core(
@@ -155,7 +153,7 @@ def line_mart_table(spark: SparkSession, output_dir: str) -> Table:
 def line_shipping(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each booked line's shipment, when it left and arrived, and whether shipping was free."""
     extract = Extract(spark, source_dir)
-    orders = booked_orders(extract).withColumnRenamed("buyer_id", "buyer_org_id")
+    orders = with_mart_ids(booked_orders(extract))
     return lines_of(orders, with_shipment_facts(current_lines(extract), extract)).select(
         "order_line_id",
         "shipment_group_id",

@@ -37,6 +37,20 @@ def booked_orders(extract: Extract) -> DataFrame:
     return current_orders(extract).where(is_booked())
 
 
+def with_mart_ids(orders: DataFrame) -> DataFrame:
+    """Call the parties `buyer_org_id` and `seller_org_id`, as the marts do."""
+    return orders.withColumnsRenamed({f"{role}_id": f"{role}_org_id" for role in ROLES})
+
+
+def once_per_role(orders: DataFrame) -> DataFrame:
+    """Each row twice, for its buyer and for its seller, named in `role` and `org_id`."""
+    parties = [
+        F.struct(F.lit(role).alias("role"), F.col(f"{role}_org_id").alias("org_id"))
+        for role in ROLES
+    ]
+    return orders.select("*", F.inline(F.array(*parties)))
+
+
 def with_parties(orders: DataFrame, extract: Extract) -> DataFrame:
     """Add the name, phone and head office location of the buyer and of the seller."""
     parties = (
@@ -157,14 +171,8 @@ def delivery_addresses(extract: Extract) -> DataFrame:
 def order_parties(spark: SparkSession, source_dir: str) -> DataFrame:
     """Who bought and who sold each booked order, and where their head offices are."""
     extract = Extract(spark, source_dir)
-    return (
-        with_parties(booked_orders(extract), extract)
-        .withColumnsRenamed({f"{role}_id": f"{role}_org_id" for role in ROLES})
-        .select(
-            "order_id",
-            *(f"{role}_{field}" for role in ROLES for field in ("org_id", *PARTY_FIELDS)),
-        )
-    )
+    fields = (f"{role}_{field}" for role in ROLES for field in ("org_id", *PARTY_FIELDS))
+    return with_mart_ids(with_parties(booked_orders(extract), extract)).select("order_id", *fields)
 
 
 def order_tags(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import local_text
+from martwright.functions.dates import hours_between, local_text
 from martwright.functions.money import rupees
 from martwright.operators.dedupe import active_only, top_row
 from martwright.operators.joins import lookup
 from martwright.operators.nested import explode_fields
-from martwright.operators.state_log import first_time, last_time, state_times
-from martwright.plans.orders import newest_plan
+from martwright.operators.state_log import first_time, first_times, last_time, state_times
+from martwright.plans.orders import newest_plan, with_lane
 from martwright.sources.extract import Extract
-from martwright.sources.staging import output_folder
 from martwright.sources.tables import Table
+from martwright.staging import output_folder
 from martwright.states import Shipment
 
 GOODS_INVOICE = "GOODS"
@@ -65,6 +65,22 @@ def shipment_milestones(extract: Extract) -> DataFrame:
     )
 
 
+def shipment_journeys(extract: Extract) -> DataFrame:
+    """Each shipment that set off, with its lane and when it first met each outcome."""
+    journeys = first_times(
+        extract.table("state_transitions"),
+        "shipment_group_id",
+        started_at=Shipment.IN_TRANSIT,
+        delivered_at=Shipment.DELIVERED,
+        attempted_at=Shipment.ATTEMPTED,
+        returned_at=Shipment.RETURNING,
+    ).dropna(subset="started_at")
+    planned = journeys.join(shipment_plans(extract), "shipment_group_id", "left")
+    return with_lane(planned, extract).withColumn(
+        "transit_hours", hours_between("started_at", "delivered_at")
+    )
+
+
 def _invoice_links(extract: Extract) -> DataFrame:
     return explode_fields(
         extract.current("shipment_groups"),

@@ -12,7 +12,7 @@ from martwright.operators.periods import fill_gaps
 from martwright.operators.running import has_hot_key, with_preceding
 from martwright.plans.orders import booked_orders
 from martwright.sources.extract import Extract
-from martwright.sources.staging import materialize
+from martwright.staging import materialize
 
 RECENT_HISTORY = timedelta(days=30)
 

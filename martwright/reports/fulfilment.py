@@ -18,11 +18,11 @@ from martwright.operators.periods import fill_gaps, total_to_date
 from martwright.operators.quantiles import at_least, exact_quantiles, more_than
 from martwright.operators.running import has_hot_key, with_preceding
 from martwright.operators.state_log import first_time, first_times
-from martwright.plans.orders import booked_orders, current_orders, with_lane
-from martwright.plans.shipments import shipment_plans
+from martwright.plans.orders import booked_orders, current_orders
+from martwright.plans.shipments import shipment_journeys
 from martwright.settings import DEFAULT_AS_OF
 from martwright.sources.extract import Extract
-from martwright.sources.staging import materialize
+from martwright.staging import materialize
 from martwright.states import Order, Shipment
 
 FUNNEL_STAGES = {
@@ -86,22 +86,6 @@ def order_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def shipment_journeys(extract: Extract) -> DataFrame:
-    """Each shipment that set off, with its lane and when it first met each outcome."""
-    journeys = first_times(
-        extract.table("state_transitions"),
-        "shipment_group_id",
-        started_at=Shipment.IN_TRANSIT,
-        delivered_at=Shipment.DELIVERED,
-        attempted_at=Shipment.ATTEMPTED,
-        returned_at=Shipment.RETURNING,
-    ).dropna(subset="started_at")
-    planned = journeys.join(shipment_plans(extract), "shipment_group_id", "left")
-    return with_lane(planned, extract).withColumn(
-        "transit_hours", hours_between("started_at", "delivered_at")
-    )
-
-
 def lane_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Outcomes and exact transit time quantiles per pair of origin and destination state."""
     lane, outcomes = ["from_state", "to_state"], ("delivered", "attempted", "returned")

@@ -13,7 +13,7 @@ from martwright.operators.running import with_preceding
 from martwright.plans.lines import booked_lines, current_lines, lines_of, with_listing
 from martwright.plans.orders import booked_orders
 from martwright.sources.extract import Extract
-from martwright.sources.staging import materialize, materialize_with
+from martwright.staging import materialize, materialize_with
 
 # A listing is in a class if those ahead of it hold less than this percentage of all value.
 CLASS_LIMITS = {"A": 80, "B": 95}

@@ -4,9 +4,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.files import Folder
 from martwright.operators.dedupe import current_rows
 from martwright.session import apply_defaults
-from martwright.sources.files import Folder
 from martwright.sources.schemas import SOURCE_SCHEMAS, VERSIONED_IDS, require_columns, source_schema
 from martwright.sources.sheets import Sheets
 

@@ -17,8 +17,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martwright.files import Folder
 from martwright.functions.dates import month_label
-from martwright.sources.files import Folder
 from martwright.sources.schemas import require_columns
 
 _NO_TABLE = {"version": 0, "stamp": None, "folders": []}

@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from martwright.sources.files import ScratchFolder
+from martwright.files import ScratchFolder
 
 
 def shared_root(spark: SparkSession) -> str:

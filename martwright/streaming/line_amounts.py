@@ -15,9 +15,9 @@ from martwright.operators.dedupe import active_only, latest_versions
 from martwright.operators.joins import matching
 from martwright.plans.lines import AMOUNT_COLUMNS, line_versions, lines_of, with_amounts
 from martwright.plans.orders import is_booked
-from martwright.sources.staging import staged
 from martwright.sources.tables import Table
 from martwright.sources.updates import months_of, replace_keys
+from martwright.staging import staged
 from martwright.streaming.runner import append_once, start
 
 ORDER_FIELDS = ("order_id", "order_status", "order_type", "updated_at")

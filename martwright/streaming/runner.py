@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from martwright.functions.money import total
 from martwright.session import apply_defaults
 from martwright.sources.schemas import SOURCE_SCHEMAS
-from martwright.sources.staging import staged
 from martwright.sources.tables import Table
+from martwright.staging import staged
 
 # Takes a micro-batch and its id. A batch that was cut short comes again with the same rows and id.
 BatchHandler = Callable[[DataFrame, int], None]

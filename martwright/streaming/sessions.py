@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.dates import floor_to
 from martwright.operators.joins import lookup, matching
-from martwright.sources.staging import staged
 from martwright.sources.tables import Table
 from martwright.sources.updates import months_of, replace_keys
+from martwright.staging import staged
 from martwright.streaming.runner import start_batches
 
 SESSION_GAP = timedelta(minutes=30)

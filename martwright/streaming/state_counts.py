@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.dates import floor_to, to_local
-from martwright.incremental.changes import EVENT_KEY
+from martwright.operators.state_log import EVENT_KEY
 from martwright.sources.tables import Table
 from martwright.sources.updates import unseen_keys
 from martwright.streaming.runner import add_once, append_once, start_batches

@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 
 from martwright.operators import graph
-from martwright.sources.staging import materialize
+from martwright.staging import materialize
 from tests.builders import by_key
 
 

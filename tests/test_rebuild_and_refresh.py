@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from martwright.cli import main
 from martwright.definitions import definition
+from martwright.files import Folder
 from martwright.plans.rebuild import mart_tables, rebuild_marts, register_marts
 from martwright.reports.sales import weekly_review
-from martwright.sources.files import Folder
 from martwright.sources.schemas import SchemaError
 from martwright.sources.tables import Table
 from tests.comparison import assert_matches_sql

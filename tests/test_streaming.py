@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from martwright.sources.files import Folder
+from martwright.files import Folder
 from martwright.sources.tables import Table
 from martwright.states import Order, Shipment
 from martwright.streaming import (

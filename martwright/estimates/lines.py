@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import local_date
 from martwright.plans.lines import booked_lines, with_listing
-from martwright.session import shuffle_width
 from martwright.sources.extract import Extract
 
 PERCENTS = (10, 25, 50, 75, 90, 99)
@@ -18,6 +17,7 @@ RANK_ACCURACY = 2_000
 # 0.15% therefore finds every listing above 0.2% and none below 0.1%.
 TRACKED_LISTINGS = 10_000
 HEAVY_SHARE = 0.0015
+MERGE_BRANCHES = 256
 
 
 def approx_line_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def approx_heavy_listings(spark: SparkSession, source_dir: str) -> DataFrame:
         Extract(spark, source_dir)
         .table("order_lines")
         .where(F.col("listing_id").isNotNull())
-        .withColumn("branch", F.spark_partition_id() % shuffle_width(spark))
+        .withColumn("branch", F.spark_partition_id() % MERGE_BRANCHES)
         .groupBy(F.year(local_date("created_at")).alias("line_year"), "branch")
         .agg(
             F.count("*").alias("rows"),

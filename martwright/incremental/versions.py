@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import moment
 from martwright.operators.dedupe import latest_versions
-from martwright.operators.running import has_hot_key, with_preceding
+from martwright.operators.running import has_hot_key, with_preceding, without_copies
 from martwright.plans.orders import is_booked
 from martwright.sources.extract import Extract
 
@@ -28,7 +28,7 @@ def validity_periods(versions: DataFrame, key: str, tracked: list[str]) -> DataF
     time, values, following = F.col("updated_at"), F.struct(*tracked), F.col("following")
     closes = ~values.eqNullSafe(following["values"])
     backwards = {"following": (F.min, F.struct(time, values.alias("values")))}
-    rows = versions.select(key, time, *tracked).distinct()
+    rows = without_copies(versions.select(key, time, *tracked), key, split)
     rows = with_preceding(rows, key, [time.desc()], backwards, split)
     rows = with_preceding(rows, key, [time], {"closed": (F.sum, closes.cast("int"))}, split)
     number = (F.zeroifnull("closed") + 1).cast("int").alias("period_no")

@@ -2,20 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions import ColumnOrName
+
+def only_fields(array: str, fields: Sequence[str]) -> Column:
+    """The list `array` with just `fields` in its elements; a null element gets null fields.
+
+    Parquet then skips all other fields, which it doesn't for a plain explode or filter.
+    """
+    return F.arrays_zip(*(F.col(f"{array}.{name}").alias(name) for name in fields))
 
 
 def explode_fields(
-    rows: DataFrame, array: str, fields: Sequence[str], keep: Sequence[ColumnOrName] = ()
+    rows: DataFrame, array: str, fields: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per element of `array`, with its `fields` after the `keep` columns of the parent.
 
-    Null and empty lists give no row; a null element gives null fields. Zipping the fields before
-    exploding lets Parquet skip all other fields, which it doesn't under a plain explode.
+    Null and empty lists give no row.
     """
-    elements = F.arrays_zip(*(F.col(f"{array}.{name}").alias(name) for name in fields))
-    parents = rows.select(*keep, elements.alias("_elements"))
-    return parents.select(*parents.columns[:-1], F.inline("_elements"))
+    parents = rows.select(*keep, only_fields(array, fields).alias("_elements"))
+    return parents.select(*keep, F.inline("_elements"))

@@ -1,25 +1,31 @@
 """Exact quantiles of groups of any size.
 
-Spark's `percentile` gathers a group's distinct values in one buffer. Here they are counted and
-ranked across tasks instead.
+Spark's `percentile` gathers a group's distinct values in one buffer. Here a histogram first tells
+which narrow bin holds each quantile, and only the values of those bins are ranked, across tasks.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators import Keys, key_list
 from martwright.operators.joins import lookup
 from martwright.operators.running import with_preceding
+from martwright.staging import materialize
 
 # Given how many values are at most the one at hand, and how many there are: is it far enough?
 Position = Callable[[Column, Column], Column]
 
+# Each bin is about 1% wider than the one before, so a few thousand cover any bigint.
+BIN_WIDTH = 0.01
+
 
 def at_least(percent: int) -> Position:
     """The smallest value that at least `percent` of the values don't exceed."""
-    return lambda covered, size: covered * 100 >= size * percent
+    return lambda covered, size: (covered > 0) & (covered * 100 >= size * percent)
 
 
 def more_than(percent: int) -> Position:
@@ -27,17 +33,34 @@ def more_than(percent: int) -> Position:
     return lambda covered, size: covered * 100 > size * percent
 
 
+def _decisive_bins(binned: DataFrame, keys: list[str], positions: Iterable[Position]) -> DataFrame:
+    """The bins in which a position falls, with the group's `size` and its values `below` them."""
+    group = Window.partitionBy(*keys)
+    covered = F.sum("count").over(group.orderBy("bin"))
+    bins = binned.groupBy(*keys, "bin").count()
+    bins = bins.withColumns({"below": covered - F.col("count"), "size": F.sum("count").over(group)})
+    below, size = F.col("below"), F.col("size")
+    hits = (reached(below + F.col("count"), size) & ~reached(below, size) for reached in positions)
+    return bins.where(reduce(or_, hits)).drop("count")
+
+
 def exact_quantiles(rows: DataFrame, keys: Keys, value: str, **positions: Position) -> DataFrame:
     """One row per group with a non-null `value`, and a column per position. Reads `rows` twice."""
-    keys = key_list(keys)
-    present = rows.where(F.col(value).isNotNull())
+    keys, number = key_list(keys), F.col(value)
+    binned = rows.where(number.isNotNull()).withColumn(
+        "bin", F.floor(F.signum(number) * F.log1p(F.abs(number)) / BIN_WIDTH)
+    )
+    decisive = materialize(_decisive_bins(binned, keys, positions.values()))
+    candidates = lookup(binned, decisive, [*keys, "bin"], "inner", match_nulls=True)
     ranked = with_preceding(
-        present.groupBy(*keys, value).count(), keys, [value], {"smaller": (F.sum, F.col("count"))}
+        candidates.groupBy(*decisive.columns, value).count(),
+        [*keys, "bin"],
+        [value],
+        {"smaller": (F.sum, F.col("count"))},
     )
-    sizes = present.groupBy(*keys).agg(F.count("*").alias("size"))
-    covered = F.zeroifnull("smaller") + F.col("count")
+    covered = F.col("below") + F.zeroifnull("smaller") + F.col("count")
     quantiles = [
-        F.min(F.when(reached(covered, F.col("size")), F.col(value))).alias(name)
+        F.min(F.when(reached(covered, F.col("size")), number)).alias(name)
         for name, reached in positions.items()
     ]
-    return lookup(ranked, sizes, keys, match_nulls=True).groupBy(*keys).agg(*quantiles)
+    return ranked.groupBy(*keys).agg(*quantiles)

@@ -32,6 +32,11 @@ def has_hot_key(rows: DataFrame, keys: Keys) -> bool:
     return largest > max(HOT_KEY_MIN_ROWS, total / shuffle_width(rows.sparkSession))
 
 
+def without_copies(rows: DataFrame, keys: Keys, split: bool) -> DataFrame:
+    """Distinct `rows` for `with_preceding`; unless `split`, they share its shuffle."""
+    return (rows if split else rows.repartition(*key_list(keys))).distinct()
+
+
 def _over(rows: DataFrame, measures: Mapping[str, Measure], window: WindowSpec) -> DataFrame:
     return rows.withColumns({name: fold(name).over(window) for name, (fold, _) in measures.items()})
 

@@ -11,7 +11,7 @@ from martwright.functions.money import rupees
 from martwright.functions.rules import first_match, flag
 from martwright.operators.dedupe import current_rows, top_row
 from martwright.operators.joins import lookup
-from martwright.operators.nested import explode_fields
+from martwright.operators.nested import explode_fields, only_fields
 from martwright.plans.accounts import located_accounts
 from martwright.plans.orders import booked_orders
 from martwright.settings import DEFAULT_AS_OF
@@ -58,7 +58,8 @@ AMOUNT_COLUMNS = """
 
 def line_versions(raw_lines: DataFrame) -> DataFrame:
     """Raw order lines cut down to what jobs use, so that documents never enter a shuffle."""
-    active_taxes = F.filter("tax_lines", lambda tax: tax["current_active"] == 1)
+    taxes = only_fields("tax_lines", ["tax_amount_paise", "current_active"])
+    active_taxes = F.filter(taxes, lambda tax: tax["current_active"] == 1)
     return raw_lines.select(
         "order_line_id",
         F.col("seller_order_id").alias("order_id"),

@@ -16,8 +16,8 @@ from martwright.functions.documents import json_field
 from martwright.operators.joins import lookup
 from martwright.operators.periods import fill_gaps, total_to_date
 from martwright.operators.quantiles import at_least, exact_quantiles, more_than
-from martwright.operators.running import has_hot_key, with_preceding
-from martwright.operators.state_log import first_time, first_times
+from martwright.operators.running import has_hot_key, with_preceding, without_copies
+from martwright.operators.state_log import EVENT_KEY, first_time, first_times
 from martwright.plans.orders import booked_orders, current_orders
 from martwright.plans.shipments import shipment_journeys
 from martwright.settings import DEFAULT_AS_OF
@@ -107,14 +107,10 @@ def lane_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame
 def state_dwell_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which order and shipment states follow which, how often, and after how many hours."""
     log = Extract(spark, source_dir).table("state_transitions").where("new_state IS NOT NULL")
-    order = ["created_at", "new_state"]
-    events = with_preceding(
-        log.select("entity_id", *order).distinct(),
-        "entity_id",
-        order,
-        {"previous": (F.max, F.struct(*order))},
-        has_hot_key(log, "entity_id"),
-    )
+    order, split = ["created_at", "new_state"], has_hot_key(log, "entity_id")
+    events = without_copies(log.select(*EVENT_KEY), "entity_id", split)
+    previous = {"previous": (F.max, F.struct(*order))}
+    events = with_preceding(events, "entity_id", order, previous, split)
     moves = materialize(
         events.where(F.col("previous").isNotNull()).select(
             "entity_id",

@@ -27,7 +27,7 @@ class Sheets:
         self._by_key_count: dict[int, DataFrame] = {}
 
     def _in_force(self, key_count: int) -> DataFrame:
-        """Per key, a map from sheet to values. All lookups share it, and with it one broadcast."""
+        """Per key, a map from sheet to values. All lookups in a plan share its computation."""
         if key_count not in self._by_key_count:
             keys = ["key1", "key2"][:key_count]
             entries = (

@@ -122,12 +122,12 @@ class Table:
         return rows.select(*self.schema.names)
 
     def unused_folders(self) -> list[str]:
-        """The folders of superseded and unfinished writes."""
+        """The folders of superseded and unfinished writes. Ask while no job is using the table."""
         unused = set(Folder(self.spark, f"{self.path}/data").names()) - self.writes
         return [f"{self.path}/data/{name}" for name in sorted(unused)]
 
     def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).format(self.file_format)
+        reader = self.spark.read.schema(self.schema).format(self._manifest["format"])
         folders = filter(wanted, self._manifest["folders"])
         return reader.load([f"{self.path}/data/{folder}" for folder in folders])
 
@@ -135,6 +135,7 @@ class Table:
         write = uuid4().hex
         manifest = {
             "version": self.version + 1,
+            "format": self.file_format,
             "write": write,
             "stamp": stamp,
             "folders": kept + self._write_folders(rows, write),

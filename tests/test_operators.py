@@ -117,7 +117,8 @@ def test_exact_quantiles_equal_those_of_the_sorted_values(spark, settings):
     settings(MANY_RANGES)
     chance = random.Random(4)
     sizes = {None: 10, "one": 1, "two": 2, "hot": 700}
-    groups = {key: sorted(chance.randrange(300) for _ in range(n)) for key, n in sizes.items()}
+    pool = [*range(-150, 150), *range(10**6, 10**6 + 200)]
+    groups = {key: sorted(chance.choices(pool, k=n)) for key, n in sizes.items()}
     rows = spark.createDataFrame(
         [(key, value) for key in groups for value in [*groups[key], None]] + [("nulls", None)],
         "key string, value int",

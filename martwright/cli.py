@@ -46,8 +46,8 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
-        for name, job in batch_jobs().items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+        jobs = batch_jobs().items()
+        print("\n".join(f"{name:30}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs))
         return
     spark = build_session(f"martwright {arguments.command}")
     where = (arguments.source, arguments.output, arguments.as_of)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import moment
 from martwright.operators.dedupe import latest_versions
-from martwright.operators.running import has_hot_key, with_preceding, without_copies
+from martwright.operators.running import with_preceding, without_copies
+from martwright.operators.skew import has_hot_key
 from martwright.plans.orders import is_booked
 from martwright.sources.extract import Extract
 

@@ -13,24 +13,11 @@ from pyspark.sql import functions as F
 from martwright.functions import ColumnOrName
 from martwright.operators import Keys, key_list
 from martwright.operators.dedupe import top_row
-from martwright.session import shuffle_width
 from martwright.staging import materialize_with
 
 # An aggregate that can be applied to its own results (F.sum, F.min, F.max), and its input.
 Measure = tuple[Callable[[str], Column], Column]
 
-# Splitting a key with fewer rows costs more than it saves, whatever its share.
-HOT_KEY_MIN_ROWS = 5_000
-
-
-def has_hot_key(rows: DataFrame, keys: Keys) -> bool:
-    """Whether one key has more rows than a task's fair share."""
-    sizes = rows.groupBy(*key_list(keys)).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    if not total:
-        return False
-    return largest > max(HOT_KEY_MIN_ROWS, total / shuffle_width(rows.sparkSession))
-
 
 def without_copies(rows: DataFrame, keys: Keys, split: bool) -> DataFrame:
     """Distinct `rows` for `with_preceding`; unless `split`, they share its shuffle."""
@@ -55,7 +42,7 @@ def with_preceding(
     """Add each measure over the key's earlier rows; it is null on the key's first row.
 
     `order` must be unique within a key, so aggregate ties first. Without keys all rows form one
-    sequence. Pass `split=False` for a plain window where `has_hot_key` has found none.
+    sequence. Pass `split=False` for a plain window where `skew.has_hot_key` has found none.
     """
     keys = key_list(keys)
     rows = rows.withColumns({name: value for name, (_, value) in measures.items()})

@@ -9,7 +9,8 @@ from martwright.functions.dates import local_date, month_label
 from martwright.functions.money import total
 from martwright.operators.joins import lookup
 from martwright.operators.periods import fill_gaps
-from martwright.operators.running import has_hot_key, with_preceding
+from martwright.operators.running import with_preceding
+from martwright.operators.skew import has_hot_key
 from martwright.plans.orders import booked_orders
 from martwright.sources.extract import Extract
 from martwright.staging import materialize

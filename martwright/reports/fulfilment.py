@@ -16,7 +16,8 @@ from martwright.functions.documents import json_field
 from martwright.operators.joins import lookup
 from martwright.operators.periods import fill_gaps, total_to_date
 from martwright.operators.quantiles import at_least, exact_quantiles, more_than
-from martwright.operators.running import has_hot_key, with_preceding, without_copies
+from martwright.operators.running import with_preceding, without_copies
+from martwright.operators.skew import has_hot_key
 from martwright.operators.state_log import EVENT_KEY, first_time, first_times
 from martwright.plans.orders import booked_orders, current_orders
 from martwright.plans.shipments import shipment_journeys

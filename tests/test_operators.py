@@ -14,10 +14,11 @@ from martwright.operators.joins import lookup, with_membership
 from martwright.operators.nested import explode_fields
 from martwright.operators.periods import fill_gaps
 from martwright.operators.quantiles import at_least, exact_quantiles, more_than
-from martwright.operators.running import has_hot_key, with_place, with_preceding
+from martwright.operators.running import with_place, with_preceding
+from martwright.operators.skew import fan_out, has_hot_key
 from tests.builders import by_key, tuples
 
-MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def final_plan(rows, capsys) -> str:
@@ -81,7 +82,7 @@ def test_exploding_keeps_null_elements_and_reads_only_the_named_fields(spark, tm
 
 @pytest.mark.parametrize("split", [True, False])
 def test_running_aggregates_carry_across_ranges(spark, settings, split):
-    settings(MANY_RANGES)
+    settings(MANY_TASKS)
     chance = random.Random(3)
     sizes = {None: 150, "": 1, "a": 3, "hot": 600, "y": 90, "z": 2}
     values = {key: [chance.choice([None, -5, 1, 7]) for _ in range(n)] for key, n in sizes.items()}
@@ -100,7 +101,7 @@ def test_running_aggregates_carry_across_ranges(spark, settings, split):
 
 
 def test_all_rows_can_be_ranked_as_one_sequence(spark, settings):
-    settings(MANY_RANGES)
+    settings(MANY_TASKS)
     ranked = with_place(spark.range(500), [], [F.desc("id")])
     assert by_key(ranked, "id", "place") == {number: 500 - number for number in range(500)}
     assert with_place(spark.range(0), [], ["id"]).count() == 0
@@ -113,8 +114,20 @@ def test_a_key_is_hot_by_its_share_of_the_rows(spark):
     assert not has_hot_key(rows.limit(0), "id")
 
 
+@pytest.mark.parametrize("charge", ["id", "7"], ids=["different rows", "copies"])
+def test_a_fan_out_spreads_a_hot_key_and_equals_the_left_join(spark, settings, charge):
+    settings(MANY_TASKS | {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.createDataFrame([(1, 0), (2, 0), (3, 1), (4, -1), (5, None)], "n int, key bigint")
+    table = spark.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, nullif(id, 2)) AS key", f"{charge} AS charge"
+    )
+    joined = fan_out(rows, table, "key")
+    assert tuples(joined) == tuples(lookup(rows, table, "key"))
+    assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_exact_quantiles_equal_those_of_the_sorted_values(spark, settings):
-    settings(MANY_RANGES)
+    settings(MANY_TASKS)
     chance = random.Random(4)
     sizes = {None: 10, "one": 1, "two": 2, "hot": 700}
     pool = [*range(-150, 150), *range(10**6, 10**6 + 200)]

@@ -33,7 +33,7 @@ def plan_of(settings):
 def test_the_line_mart_prunes_its_scans_and_broadcasts_only_the_sheets(spark, awkward, plan_of):
     plan = plan_of(line_mart(Extract(spark, awkward), DEFAULT_AS_OF))
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
-    sources = re.findall(r"\+- BroadcastExchange.*\n.*\n(.*)", plan)
+    sources = re.findall(r"\+- BroadcastExchange.*\n(?:.* Project .*\n)*(.*)", plan)
     assert sources and all("Aggregate(keys=[key1" in source for source in sources)
     assert plan.count("mapping_sheets") == 2
 

@@ -1,59 +1,98 @@
-"""The command line: rebuild or refresh the marts, or list and run single jobs."""
+"""Rebuild or refresh the marts, or run a single job, load or stream."""
 
 import argparse
 import inspect
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
-from martwright.jobs import batch_jobs
+from martwright.jobs import LOADS, STREAMS, batch_jobs
 from martwright.plans.rebuild import rebuild_marts
 from martwright.plans.refresh import refresh_marts
 from martwright.session import build_session
+from martwright.sources.extract import Extract
 from martwright.sources.tables import Table
+from martwright.streaming.runner import landing_stream
+
+
+def _accepted(function: Callable, **offered: object) -> dict[str, object]:
+    """Those of the `offered` arguments that are set and that `function` has a parameter for."""
+    known = inspect.signature(function).parameters
+    return {name: value for name, value in offered.items() if name in known and value is not None}
+
+
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    built = rebuild_marts(spark, args.source, args.output, args.as_of)
+    print("built:", ", ".join(built) or "nothing, all is up to date")
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    refresh_marts(spark, args.source, args.output, args.as_of)
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = batch_jobs()[args.name]
+    options = _accepted(job, output_dir=args.output, as_of=args.as_of, previous_run=args.previous)
+    result = job(spark, args.source, **options)
+    if args.save:
+        Table(spark, f"{args.output}/results/{args.name}").replace(result)
+    else:
+        result.show()
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    print("loaded rows:", LOADS[args.name](spark, args.files, args.output).count())
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    start, tables = STREAMS[args.name]
+    every = timedelta(seconds=args.every) if args.every else None
+    options = _accepted(start, output_dir=args.output, as_of=args.as_of, every=every)
+    if "listings" in inspect.signature(start).parameters:
+        options["listings"] = Extract(spark, args.source).table("listings")
+    streams = [landing_stream(spark, args.landing, table) for table in tables]
+    start(*streams, **options).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--source", required=True, help="folder of the raw tables")
-    common.add_argument("--output", required=True, help="folder of the tables to write")
-    common.add_argument(
-        "--as-of", required=True, type=date.fromisoformat, help="day of the extract, yyyy-mm-dd"
-    )
     parser = argparse.ArgumentParser(prog="martwright", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name all jobs and say what they return")
-    commands.add_parser("rebuild", parents=[common], help="build all six tables, or resume that")
-    commands.add_parser("refresh", parents=[common], help="replace the marts' trailing window")
-    run = commands.add_parser("run", parents=[common], help="run one job and show its result")
-    run.add_argument("job", choices=batch_jobs(), metavar="JOB")
+    commands.add_parser("list", help="name all batch jobs and say what they return")
+    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+
+    def command(action: Callable, purpose: str, on_extract: bool = True) -> argparse.ArgumentParser:
+        added = commands.add_parser(action.__name__.lstrip("_"), help=purpose)
+        added.set_defaults(action=action)
+        added.add_argument("--output", required=True, help="folder of the tables to write")
+        if on_extract:
+            added.add_argument("--source", required=True, help="folder of the raw tables")
+            added.add_argument("--as-of", required=True, help="day of the extract", **day)
+        return added
+
+    command(_rebuild, "build all six tables, or resume that")
+    command(_refresh, "replace the marts' trailing window")
+
+    run = command(_run, "run one batch job and show its result")
+    run.add_argument("name", choices=batch_jobs(), metavar="JOB")
+    run.add_argument("--previous", help="day of the run before, for incremental tables", **day)
     run.add_argument("--save", action="store_true", help="store the result in OUTPUT/results/JOB")
-    return parser
 
+    load = command(_load, "load raw files into a table", on_extract=False)
+    load.add_argument("name", choices=LOADS)
+    load.add_argument("--files", required=True, help="folder of the CSV or JSON lines files")
 
-def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = batch_jobs()[arguments.job]
-    offered = {"output_dir": arguments.output, "as_of": arguments.as_of}
-    accepted = offered.keys() & inspect.signature(job).parameters.keys()
-    result = job(spark, arguments.source, **{name: offered[name] for name in accepted})
-    if arguments.save:
-        Table(spark, f"{arguments.output}/results/{arguments.job}").replace(result)
-    else:
-        result.show()
+    stream = command(_stream, "start or resume a stream")
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--landing", required=True, help="folder with a sub-folder per raw table")
+    stream.add_argument("--every", type=float, help="seconds between batches; else stop when done")
+    return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
-    if arguments.command == "list":
+    args = _parser().parse_args(argv)
+    if args.command == "list":
         jobs = batch_jobs().items()
         print("\n".join(f"{name:30}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs))
-        return
-    spark = build_session(f"martwright {arguments.command}")
-    where = (arguments.source, arguments.output, arguments.as_of)
-    if arguments.command == "rebuild":
-        print("built:", ", ".join(rebuild_marts(spark, *where)) or "nothing, all is up to date")
-    elif arguments.command == "refresh":
-        refresh_marts(spark, *where)
     else:
-        _run_job(spark, arguments)
+        args.action(build_session(f"martwright {args.command}"), args)

@@ -23,6 +23,12 @@ def moment(value: date) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def months_before(day: date, count: int) -> date:
+    """The first day of the month that lies `count` months before that of `day`."""
+    year, month = divmod(day.year * 12 + day.month - 1 - count, 12)
+    return date(year, month + 1, 1)
+
+
 def epoch_millis(day: date) -> int:
     return (day - _EPOCH) // timedelta(milliseconds=1)
 

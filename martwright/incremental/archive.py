@@ -1,6 +1,5 @@
 """The archive of closed months. What it holds never changes, whatever is corrected later."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +35,16 @@ def closed_month_archive(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    closing_days: Sequence[date] = (DEFAULT_PREVIOUS_RUN, DEFAULT_AS_OF),
+    as_of: date = DEFAULT_AS_OF,
+    previous_run: date = DEFAULT_PREVIOUS_RUN,
 ) -> DataFrame:
-    """Close the books on each of `closing_days` in turn, and return the archive as stored."""
+    """Close the books on `as_of`, and return the archive as stored.
+
+    If there is no archive yet, the closing of an earlier `previous_run` is made up for first.
+    """
     extract = Extract(spark, source_dir)
     archive = archive_table(spark, output_folder(spark, output_dir))
-    for closing_day in sorted(closing_days):
-        close_months(extract, archive, closing_day)
+    if not archive.exists and previous_run < as_of:
+        close_months(extract, archive, previous_run)
+    close_months(extract, archive, as_of)
     return archive.read()

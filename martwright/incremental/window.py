@@ -36,16 +36,16 @@ def order_window_replace(
     source_dir: str,
     output_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
-    built_on: date = DEFAULT_PREVIOUS_RUN,
+    previous_run: date = DEFAULT_PREVIOUS_RUN,
 ) -> DataFrame:
     """Replace the trailing window of the order table, and return the table as stored.
 
-    If there is no table yet, it is first backfilled with the orders as they stood on `built_on`.
+    If there is no table yet, it is first backfilled as it would have been on `previous_run`.
     """
     extract = Extract(spark, source_dir)
     table = order_table(spark, output_folder(spark, output_dir))
     if not table.exists:
-        table.replace(_table_rows(orders_booked_on(extract, built_on), built_on))
+        table.replace(_table_rows(orders_booked_on(extract, previous_run), previous_run))
     replace_window(table, _table_rows(booked_orders(extract), as_of), as_of - REFRESH_WINDOW)
     return table.read()
 
@@ -73,14 +73,14 @@ def refresh_drift_audit(
     spark: SparkSession,
     source_dir: str,
     as_of: date = DEFAULT_AS_OF,
-    built_on: date = DEFAULT_PREVIOUS_RUN,
+    previous_run: date = DEFAULT_PREVIOUS_RUN,
 ) -> DataFrame:
-    """How wrong a table built on `built_on` and refreshed on `as_of` is, to time full rebuilds.
+    """How wrong a table built on `previous_run` and refreshed on `as_of` is, month by month.
 
     The order versions tell what such a table holds, so none has to be written.
     """
     extract = Extract(spark, source_dir)
     in_window = F.col("order_date") >= as_of - REFRESH_WINDOW
-    stale = _table_rows(orders_booked_on(extract, built_on), built_on).where(~in_window)
+    stale = _table_rows(orders_booked_on(extract, previous_run), previous_run).where(~in_window)
     truth = _table_rows(booked_orders(extract), as_of)
     return drift_by_month(stale.union(truth.where(in_window)), truth)

@@ -23,7 +23,6 @@ from martwright.staging import materialize, materialize_with, output_folder, sta
 
 # A buyer has churned if it orders nothing for this long.
 CHURN_HORIZON = timedelta(days=90)
-DEFAULT_CHURN_CUTOFF = date(2020, 11, 1)
 ACTIVITY_WINDOWS_DAYS = (30, 90, 365)
 
 SEGMENT_COUNT = 5
@@ -58,16 +57,14 @@ def _churn_snapshots(orders: DataFrame, days: list[date]) -> tuple[DataFrame, li
 
 
 def buyer_churn_model(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    cutoff: date = DEFAULT_CHURN_CUTOFF,
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Each buyer's risk on `cutoff` of not ordering for 90 days, beside whether that happened.
+    """Each buyer's risk of not ordering for 90 days, beside whether that happened.
 
-    The model learns from the buyers as they stood 90 days earlier, whose outcome is known by the
-    cutoff, so no later order affects a risk.
+    Risks are as of the last first of a month whose outcome is known by `as_of`. The model learns
+    from the buyers as they stood 90 days before that cutoff, so no later order affects a risk.
     """
+    cutoff = (as_of - CHURN_HORIZON).replace(day=1)
     orders = booked_orders(Extract(spark, source_dir))
     snapshots, features = _churn_snapshots(orders, [cutoff - CHURN_HORIZON, cutoff])
     scored = F.col("day") == moment(cutoff)

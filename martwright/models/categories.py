@@ -1,6 +1,6 @@
 """A listing's category from its title, and each category's demand in the weeks ahead."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import epoch_millis, local_date
-from martwright.models.training import DEFAULT_TRAINING_CUTOFF, saved_and_reloaded
+from martwright.models.training import saved_and_reloaded, training_cutoff
 from martwright.plans.lines import current_lines, lines_of, with_listing
 from martwright.plans.orders import booked_orders
+from martwright.settings import DEFAULT_AS_OF
 from martwright.sources.extract import Extract
 from martwright.sources.tables import Table
 from martwright.staging import output_folder
@@ -20,7 +21,6 @@ from martwright.staging import output_folder
 TITLE_WORD = r"[\p{L}\p{M}]{2,}"
 TITLE_SLOTS = 2**15
 
-DEFAULT_FORECAST_START = date(2020, 12, 7)
 FORECAST_WEEKS = 8
 LEVEL_WEEKS = 8
 TREND_WEEKS = 52
@@ -29,15 +29,13 @@ TREND_DAMPING = 0.5
 
 
 def listing_category_model(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    cutoff: date = DEFAULT_TRAINING_CUTOFF,
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """A category for each uncategorised listing and each one since `cutoff`, from its title.
+    """A category for each recent or uncategorised listing, from its title.
 
     Naive Bayes over hashed words needs one pass over the older listings and no vocabulary.
     """
+    cutoff = training_cutoff(as_of)
     listings = Extract(spark, source_dir).table("listings").where(F.col("title").isNotNull())
     known = F.col("category").isNotNull() & (F.col("created_at") < epoch_millis(cutoff))
     examples = listings.where(known).select("title", "category")
@@ -82,16 +80,14 @@ def _weekly_demand(extract: Extract, start: date) -> DataFrame:
 
 
 def category_demand_forecast(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    start: date = DEFAULT_FORECAST_START,
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Store and return each category's expected and actual orders for eight weeks from `start`.
+    """Store and return each category's expected and actual orders in the last eight weeks.
 
-    The forecast is the recent level carried forward by a damped trend of the past year. Weeks
-    without orders count as 0, from the category's first order on.
+    The forecast sees only the weeks before those. It is their last level, carried forward by a
+    damped trend of the year. From a category's first order on, weeks without any count as 0.
     """
+    start = as_of - timedelta(weeks=FORECAST_WEEKS, days=as_of.weekday())
     week = F.col("week")
     orders = F.zeroifnull(F.try_element_at("demand", week))
     recent, past = week.between(-LEVEL_WEEKS, -1), week < 0

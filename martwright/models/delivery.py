@@ -14,16 +14,17 @@ from martwright.functions.documents import json_field
 from martwright.functions.money import rupees
 from martwright.functions.rules import first_match
 from martwright.models.training import (
-    DEFAULT_TRAINING_CUTOFF,
     fit_probability,
     log_size,
     predicted_probability,
     saved_and_reloaded,
+    training_cutoff,
     with_prior_rows,
 )
 from martwright.operators.dedupe import top_row
 from martwright.plans.orders import current_orders, with_parties
 from martwright.plans.shipments import shipment_journeys
+from martwright.settings import DEFAULT_AS_OF
 from martwright.sources.extract import Extract
 from martwright.staging import materialize, output_folder
 from martwright.states import Order
@@ -45,12 +46,9 @@ def _distance(origin: str, destination: str) -> Column:
 
 
 def return_risk_model(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    cutoff: date = DEFAULT_TRAINING_CUTOFF,
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The risk that each finished order since `cutoff` would come back, beside whether it did.
+    """The risk that each recently finished order would come back, beside whether it did.
 
     The model learns from earlier orders and sees only what is known when an order is placed.
     """
@@ -68,7 +66,7 @@ def return_risk_model(
         .withColumns(features | {"returned": status == Order.RETURNED})
         .select("order_id", "ordered_at", "returned", *features)
     )
-    past = F.col("ordered_at") < moment(cutoff)
+    past = F.col("ordered_at") < moment(training_cutoff(as_of))
     examples = orders.where(past).withColumn("label", F.col("returned").cast("double"))
     model = fit_probability(examples, list(features))
     model = saved_and_reloaded(model, output_folder(spark, output_dir), "return_risk")
@@ -78,12 +76,9 @@ def return_risk_model(
 
 
 def transit_time_model(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    cutoff: date = DEFAULT_TRAINING_CUTOFF,
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The hours expected at pickup for each delivered shipment since `cutoff`, and those it took.
+    """The hours expected at pickup for each recently delivered shipment, and those it took.
 
     Delays multiply rather than add, so the model is fitted to the logarithm of the time. That
     makes it predict the median, and a few very slow shipments can't drag it along.
@@ -105,7 +100,7 @@ def transit_time_model(
         .withColumns(features)
         .select("shipment_group_id", "started_at", "transit_hours", *features)
     )
-    past = F.col("started_at") < moment(cutoff)
+    past = F.col("started_at") < moment(training_cutoff(as_of))
     examples = shipments.where(past).withColumn("label", F.log("transit_hours"))
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=512),

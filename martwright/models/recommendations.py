@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import moment
-from martwright.models.training import DEFAULT_TRAINING_CUTOFF
+from martwright.models.training import training_cutoff
 from martwright.operators.dedupe import top_rows
 from martwright.operators.joins import lookup
 from martwright.operators.running import with_place
 from martwright.plans.orders import booked_orders
 from martwright.session import shuffle_width
+from martwright.settings import DEFAULT_AS_OF
 from martwright.sources.extract import Extract
 from martwright.sources.tables import Table
 from martwright.staging import materialize, materialize_with, output_folder
@@ -86,10 +87,11 @@ def seller_recommendations(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    cutoff: date = DEFAULT_TRAINING_CUTOFF,
+    as_of: date = DEFAULT_AS_OF,
     count: int = 10,
 ) -> DataFrame:
-    """Store and return ten new sellers for each buyer, learned from the orders before `cutoff`."""
+    """Store and return ten new sellers for each buyer, learned from all but the latest orders."""
+    cutoff = training_cutoff(as_of)
     orders = booked_orders(Extract(spark, source_dir)).where(
         (F.col("buyer_id") != F.col("seller_id")) & (F.col("ordered_at") < moment(cutoff))
     )

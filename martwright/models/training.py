@@ -11,14 +11,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.dates import months_before
 from martwright.staging import staged
 
-# Models learn from what happened before this UTC day and are measured on what came after.
-DEFAULT_TRAINING_CUTOFF = date(2020, 8, 1)
-
+HELD_OUT_MONTHS = 6
 FEATURE_SLOTS = 1024
 
 
+def training_cutoff(as_of: date) -> date:
+    """Models learn from what happened before this UTC day, and are measured on what came after."""
+    return months_before(as_of, HELD_OUT_MONTHS)
+
+
 def saved_and_reloaded(model: PipelineModel, output_dir: str, name: str) -> PipelineModel:
     """Save `model` as a new version under `models/<name>`, and return it as loaded from there.
 

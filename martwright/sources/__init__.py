@@ -1 +1 @@
-"""Reading the raw extract, and writing results and intermediate tables."""
+"""Reading the raw extract, and storing results."""

@@ -46,6 +46,11 @@ def test_week_labels_at_the_turn_of_the_year(check):
     check(lambda x: dates.week_label(x, iso_year=True), "date", by_iso_year)
 
 
+def test_months_are_counted_back_across_years():
+    assert dates.months_before(date(2021, 2, 28), 2) == date(2020, 12, 1)
+    assert dates.months_before(date(2021, 2, 1), 13) == date(2020, 1, 1)
+
+
 def test_only_decimal_text_is_a_number(check):
     numbers = [("7", 7.0), ("-0.5", -0.5), ("1.25E7", 1.25e7)]
     others = ["", "x1", "6 pcs", "NaN", "Infinity", "7d", " 7", "7\n", None]

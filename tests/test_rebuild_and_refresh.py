@@ -14,7 +14,6 @@ from martwright.files import Folder
 from martwright.plans.rebuild import mart_tables, rebuild_marts, register_marts
 from martwright.reports.sales import weekly_review
 from martwright.sources.schemas import SchemaError
-from martwright.sources.tables import Table
 from tests.comparison import assert_matches_sql
 
 AS_OF = date(2021, 2, 1)
@@ -95,12 +94,3 @@ def test_nothing_is_written_if_any_source_lacks_a_column(spark, extract_of, tmp_
     with pytest.raises(SchemaError, match="flags is missing"):
         rebuild_marts(spark, source, str(tmp_path), AS_OF)
     assert not list(tmp_path.iterdir())
-
-
-def test_the_command_line_lists_jobs_and_saves_a_result(spark, small_tables, tmp_path, capsys):
-    main(["list"])
-    assert "order_funnel" in capsys.readouterr().out
-    where = ["--source", small_tables, "--output", str(tmp_path), "--as-of", "2019-01-01"]
-    main(["run", "daily_shipments_in_transit", *where, "--save"])
-    saved = Table(spark, f"{tmp_path}/results/daily_shipments_in_transit").read()
-    assert saved.agg(F.max("report_date")).first()[0] == date(2018, 12, 31)

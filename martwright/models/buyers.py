@@ -83,7 +83,8 @@ def _with_features(points: DataFrame) -> DataFrame:
 def _fit_centres(points: DataFrame) -> KMeansModel:
     """K-means on a fine grid of weighted cells, which stays small however many points there are."""
     cell = F.transform("point", lambda coordinate: F.round(coordinate, 1)).alias("point")
-    k_means = KMeans(weightCol="count", predictionCol="segment")
+    # The default solver fails if there are fewer cells than segments.
+    k_means = KMeans(weightCol="count", predictionCol="segment", solver="row")
     k_means.setParams(k=SEGMENT_COUNT, maxIter=100, tol=0.005, seed=SEGMENT_SEED)
     with staged(points.groupBy(cell).count()) as cells:
         return k_means.fit(_with_features(cells))

@@ -41,9 +41,10 @@ def _profiles(extract: Extract) -> DataFrame:
     distinctive = F.array_except(words("name"), F.lit(GENERIC_WORDS))
     return (
         lookup(premises(extract), owners, "org_id", "inner")
-        .withColumn("name", F.explode(names))
+        .select("*", F.posexplode(names).alias("name_no", "name"))
         .select(
-            F.struct("created_at", "org_id", "org_unit_id", "name").alias("profile"),
+            F.struct("created_at", "org_id", "org_unit_id", "name_no").alias("profile"),
+            "name",
             *IDENTIFIERS,
             F.array_join(F.sort_array(distinctive), "").alias("core_name"),
             F.concat_ws(", ", *ADDRESS_PARTS).alias("address"),
@@ -82,6 +83,7 @@ def _match_keys(profiles: DataFrame) -> DataFrame:
         .withColumn("dropped", F.explode(F.sequence(F.lit(0), last_dropped)))
         .select("profile", spelling.alias("spelling"), F.explode(places).alias("place"))
         .where(F.col("place").isNotNull())
+        .select("profile", F.unhex(F.md5(F.concat_ws("@", "spelling", "place"))).alias("key"))
     )
 
 
@@ -101,24 +103,24 @@ def _likeness(left: Column, right: Column) -> Column:
 def duplicate_org_matching(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts that look like an older one, with the evidence and a `score` from 0 to 1."""
     profiles = materialize(_profiles(Extract(spark, source_dir)))
-    keys, key = _match_keys(profiles), ["spelling", "place"]
-    oldest = keys.groupBy(*key).agg(
+    keys = _match_keys(profiles)
+    oldest = keys.groupBy("key").agg(
         F.min("profile").alias("other_profile"), F.count("*").alias("holders")
     )
     links = (
-        lookup(keys, oldest.where("holders > 1"), key, "inner")
+        lookup(keys, oldest.where("holders > 1"), "key", "inner")
         .where("profile.org_id <> other_profile.org_id")
         .select("profile", "other_profile")
         .distinct()
     )
-    details = profiles.select("profile", "address", *IDENTIFIERS)
+    details = profiles.select("profile", "name", "address", *IDENTIFIERS)
     pairs = lookup(lookup(links, details, "profile"), in_role(details, "other"), "other_profile")
     already_linked = F.greatest(*(F.col(name) == F.col(f"other_{name}") for name in IDENTIFIERS))
-    name, other_name = F.col("profile.name"), F.col("other_profile.name")
+    name, other_name = F.col("name"), F.col("other_name")
     matches = pairs.where(~already_linked.eqNullSafe(True)).select(
         F.col("profile.org_id").alias("org_id"),
         F.col("other_profile.org_id").alias("matched_org_id"),
-        name.alias("name"),
+        name,
         other_name.alias("matched_name"),
         "address",
         F.col("other_address").alias("matched_address"),

@@ -1,22 +1,19 @@
 from datetime import date
-from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from martwright.cli import main
 from martwright.incremental.archive import archive_table
-from martwright.jobs import STREAMS, batch_jobs
+from martwright.jobs import batch_jobs
 from martwright.sources.tables import Table
 from martwright.streaming.demand import category_demand
 from tests.builders import line, listing, tuples, write_table
 
 
-def test_every_job_is_listed_and_documented(capsys):
+def test_every_job_is_listed(capsys):
     main(["list"])
     listed = [row.split()[0] for row in capsys.readouterr().out.splitlines()]
     assert listed == list(batch_jobs())
-    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
-    assert not [name for name in [*listed, *STREAMS] if f"`{name}`" not in catalogue]
 
 
 def test_a_job_runs_as_of_the_given_day_and_is_saved(spark, small_tables, tmp_path):

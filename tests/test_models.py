@@ -98,6 +98,11 @@ def test_segments_are_tight_and_their_centres_saved(spark, large_tables, tmp_pat
     assert np.allclose([centres[segment] for segment in range(5)], means, atol=0.05)
 
 
+def test_fewer_buyers_than_segments_each_get_one(spark, extract_of):
+    source = extract_of(seller_orders=[order("a", buyer="a"), order("b", buyer="b")])
+    assert by_key(buyer_segments(spark, source), "buyer_id", "segment") == {"a": 0, "b": 0}
+
+
 def test_recommendations_are_the_exact_best_and_find_later_sellers(spark, large_tables):
     orders = exact("booked_orders", large_tables).query("buyer_id != seller_id")
     past = orders[orders.ordered_at < CUTOFF]

@@ -4,7 +4,8 @@ Results never depend on session settings, the time zone included. The settings h
 how fast the jobs run.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,13 +21,29 @@ RUNTIME_DEFAULTS = {
 }
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS) -> None:
+def apply_defaults(spark: SparkSession) -> None:
     """Fill in the settings that the session's owner has left unset."""
-    for key, value in defaults.items():
+    for key, value in RUNTIME_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a `with` block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and shuffle width come from `settings` or spark-submit."""
     spark = (

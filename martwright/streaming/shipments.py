@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.state_log import first_time, last_time
-from martwright.session import apply_defaults
+from martwright.session import overridden
 from martwright.sources.tables import Table
 from martwright.sources.updates import months_of, replace_keys
 from martwright.states import Shipment
 from martwright.streaming.runner import start_batches
 
 # The state has an entry per shipment, so it belongs on disk rather than on the heap.
-STATE_STORE_DEFAULTS = {
+STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -58,23 +58,33 @@ def _running_milestones(log: DataFrame) -> DataFrame:
 
 
 def track_shipments(
-    log: DataFrame, output_dir: str, every: timedelta | None = None
+    log: DataFrame,
+    output_dir: str,
+    every: timedelta | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep one stored row per shipment up to date from a stream of state transitions."""
-    apply_defaults(log.sparkSession, STATE_STORE_DEFAULTS)
+    """Keep one stored row per shipment up to date from a stream of state transitions.
+
+    Every state partition commits in every batch, so their number is by default that of the cores,
+    not the much greater shuffle width that batch jobs need. The first run fixes it for good.
+    """
+    spark = log.sparkSession
 
     def store(updated: DataFrame, _: int) -> None:
         # The stored row lies in the month of one of the shipment's events.
         lifetime = "explode(sequence(first_month, date(latest_at), INTERVAL 1 MONTH)) AS month"
         replace_keys(
-            _milestone_table(log.sparkSession, output_dir),
+            _milestone_table(spark, output_dir),
             months_of(updated.selectExpr(lifetime), "month"),
             updated.select("shipment_group_id"),
             updated.drop("first_month"),
         )
 
     progress_dir = f"{output_dir}/progress/shipment_milestones"
-    return start_batches(_running_milestones(log), store, progress_dir, every)
+    width = str(state_partitions or spark.sparkContext.defaultParallelism)
+    # A query copies the session's settings when it starts.
+    with overridden(spark, STATE_STORE_SETTINGS | {"spark.sql.shuffle.partitions": width}):
+        return start_batches(_running_milestones(log), store, progress_dir, every)
 
 
 def tracked_shipments(spark: SparkSession, output_dir: str) -> DataFrame:

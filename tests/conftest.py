@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from martwright.session import build_session
+from martwright.session import build_session, overridden
 from tests.awkward import awkward_tables
 from tests.builders import write_extract
 
@@ -34,19 +35,8 @@ def spark():
 @pytest.fixture
 def settings(spark):
     """Changes SQL settings for the length of one test."""
-    earlier = {}
-
-    def change(values: dict[str, str]) -> None:
-        for key, value in values.items():
-            earlier.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(overridden(spark, values))
 
 
 @pytest.fixture(scope="session")

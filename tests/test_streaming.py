@@ -1,6 +1,8 @@
 """Streams get their rows in the worst order, crash in the middle of a batch, and still add up."""
 
 from datetime import date, timedelta
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -92,7 +94,7 @@ def test_lines_wait_for_their_orders_and_follow_their_changes(spark, deliver):
 def test_milestones_ignore_repeats_and_arrival_order(spark, deliver):
     attempt = transition("s", Shipment.ATTEMPTED, MONTH_END)
     first = [attempt, attempt, transition("o", Order.READY), transition("t", None)]
-    deliver(shipments.track_shipments, state_transitions=first)
+    deliver(partial(shipments.track_shipments, state_partitions=2), state_transitions=first)
     output = deliver(
         shipments.track_shipments,
         crashing=True,
@@ -106,6 +108,8 @@ def test_milestones_ignore_repeats_and_arrival_order(spark, deliver):
     assert tuples(shipments.tracked_shipments(spark, output)) == [
         ("s", Shipment.DELIVERED, MONTH_END + HOUR, MONTH_END - HOUR, MONTH_END + HOUR, 2)
     ]
+    assert len(list(Path(output).glob("progress/*/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_events_count_once_and_late_rows_each_time(spark, deliver):

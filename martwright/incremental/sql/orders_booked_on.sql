@@ -1,3 +1,4 @@
+-- The booked orders as they stood on the day of each of the two runs.
 SELECT *, created_at + INTERVAL 330 MINUTE AS local_at
 FROM (
     SELECT DISTINCT ON (seen_on, order_id) *

@@ -90,12 +90,26 @@ def _fit_centres(points: DataFrame) -> KMeansModel:
         return k_means.fit(_with_features(cells))
 
 
+def _described_centres(
+    spark: SparkSession, model: KMeansModel, scales: dict[str, tuple[float, float]]
+) -> DataFrame:
+    """Each centre as a point and, by undoing each axis's (mean, scale), as a typical buyer."""
+    points = F.lit([centre.tolist() for centre in model.clusterCenters()])
+    centres = spark.range(1, numPartitions=1).select(F.posexplode(points).alias("segment", "point"))
+    return centres.withColumns(
+        {
+            name: F.expm1(F.col("point")[axis] * scale + mean)
+            for axis, (name, (mean, scale)) in enumerate(scales.items())
+        }
+    )
+
+
 def buyer_segments(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Buyers clustered by the standardised logarithms of their recency, frequency and spend.
 
-    The table `segment_centres` gets each centre, both as a point and as the buyer it stands for.
+    The table `segment_centres` tells what each segment's number stands for.
     """
     buyers, buyer_count = materialize_with(
         booked_orders(Extract(spark, source_dir))
@@ -119,14 +133,6 @@ def buyer_segments(
     coordinates = [(x - mean) / scale for x, (mean, scale) in zip(axes.values(), scales)]
     points = buyers.withColumn("point", F.array(*coordinates))
     model = _fit_centres(points)
-
-    centres = spark.range(1, numPartitions=1).select(
-        F.posexplode(F.lit([centre.tolist() for centre in model.clusterCenters()]))
-    )
-    typical_buyer = {
-        name: F.expm1(F.col("point")[index] * scale + mean)
-        for index, (name, (mean, scale)) in enumerate(zip(axes, scales))
-    }
-    table = Table(spark, f"{output_folder(spark, output_dir)}/segment_centres")
-    table.replace(centres.toDF("segment", "point").withColumns(typical_buyer))
+    centres = Table(spark, f"{output_folder(spark, output_dir)}/segment_centres")
+    centres.replace(_described_centres(spark, model, dict(zip(axes, scales))))
     return model.transform(_with_features(points)).drop("point", "features")

@@ -1,3 +1,4 @@
+-- The invoice lines that are in force and bill something.
 -- uses: current_invoices
 SELECT line.*
 FROM (SELECT unnest(invoice_lines) AS line FROM current_invoices)

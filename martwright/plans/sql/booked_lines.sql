@@ -1,3 +1,4 @@
+-- Current lines of booked orders, with the order's columns.
 -- uses: booked_orders, current_lines
 SELECT line.*, booked.*
 FROM current_lines line

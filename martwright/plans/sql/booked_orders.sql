@@ -1,3 +1,4 @@
+-- Current orders past the basket stage, with their local time.
 -- uses: current_orders
 SELECT * EXCLUDE (created_at, updated_at, current_active),
        created_at AS ordered_at,

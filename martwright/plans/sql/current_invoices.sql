@@ -1,3 +1,4 @@
+-- The newest active version of each invoice.
 SELECT DISTINCT ON (invoice_id) *
 FROM invoices
 WHERE current_active = 1

@@ -1,3 +1,4 @@
+-- The newest active version of each order.
 SELECT DISTINCT ON (order_id) *
 FROM seller_orders
 WHERE current_active = 1

@@ -1,3 +1,4 @@
+-- The newest active version of each shipment.
 SELECT DISTINCT ON (shipment_group_id) *
 FROM shipment_groups
 WHERE current_active = 1

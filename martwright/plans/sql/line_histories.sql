@@ -1,3 +1,4 @@
+-- Each line's bounds and labels, as a map by scope.
 -- uses: line_scopes, activity_bounds
 SELECT order_line_id, map_from_entries(list((line.scope, {
            'first': first_order,

@@ -1,3 +1,4 @@
+-- Each line with the seven histories that it belongs to.
 -- uses: line_mart_rebuild
 SELECT DISTINCT order_line_id, include, order_date_time, scope, org_id, other_key
 FROM line_mart_rebuild,

@@ -1,3 +1,4 @@
+-- Each shipment that set off, with its transit time and all states it had.
 SELECT entity_id AS shipment_group_id,
        min(created_at) FILTER (new_state = 'SHIPMENT_IN_TRANSIT') AS started_at,
        min(created_at) FILTER (new_state = 'SHIPMENT_DELIVERED') AS delivered_at,

@@ -1,3 +1,4 @@
+-- When each entity first and last entered each state, as local time text.
 SELECT entity_id,
        new_state,
        strftime(min(created_at) + INTERVAL 330 MINUTE, '%Y-%m-%d %H:%M:%S') AS earliest,

@@ -1,3 +1,4 @@
+-- Each unit with its address in parts and as one text.
 SELECT *,
        try_cast(unit_address AS JSON) AS doc,
        doc ->> 'city' AS city,

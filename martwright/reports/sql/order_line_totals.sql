@@ -1,3 +1,4 @@
+-- The value and the active tax of each booked order's lines.
 -- uses: booked_lines
 SELECT order_id,
        sum(order_line_sp_paise) AS lines_total,

@@ -17,6 +17,13 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._fs.makeQualified(self._root).toUri().toString()
+
+    def create(self) -> None:
+        self._fs.mkdirs(self._root)
+
     def names(self) -> list[str]:
         if not self._fs.exists(self._root):
             return []
@@ -54,7 +61,7 @@ class ScratchFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/staging-{uuid4().hex}")
-        self._fs.mkdirs(self._root)
+        self.create()
 
     def remove(self) -> None:
         self._fs.delete(self._root, True)

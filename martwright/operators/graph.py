@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import in_role, lookup
 from martwright.session import shuffle_width
-from martwright.staging import materialize, materialize_with
+from martwright.staging import Workspace, materialize, materialize_with
 
 ENDS = ("source", "target")
 
@@ -68,30 +68,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a constant factor each time, so even a long chain takes a logarithmic number of passes
     (Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
     """
-    merges, remaining = [], True
-    while remaining:
-        lots = [
-            F.struct(F.xxhash64(name, F.lit(len(merges))).alias("lot"), F.col(name).alias("id"))
-            for name in ("node", "neighbour")
-        ]
-        winner = F.min(F.least(*lots))["id"].alias("group")
-        merges.append(materialize(_from_both_ends(edges).groupBy("node").agg(winner)))
-        between_groups = (
-            with_end_facts(edges, merges[-1])
-            .where("source_group <> target_group")
-            .select(
-                F.least("source_group", "target_group").alias("source"),
-                F.greatest("source_group", "target_group").alias("target"),
+    with Workspace(edges.sparkSession) as work:
+        merges, remaining = [], True
+        while remaining:
+            lots = [
+                F.struct(F.xxhash64(end, F.lit(len(merges))).alias("lot"), F.col(end).alias("id"))
+                for end in ("node", "neighbour")
+            ]
+            winner = F.min(F.least(*lots))["id"].alias("group")
+            merges.append(work.store(_from_both_ends(edges).groupBy("node").agg(winner)))
+            between_groups = (
+                with_end_facts(edges, merges[-1])
+                .where("source_group <> target_group")
+                .select(
+                    F.least("source_group", "target_group").alias("source"),
+                    F.greatest("source_group", "target_group").alias("target"),
+                )
             )
-        )
-        edges, remaining = materialize_with(between_groups.distinct(), F.count("*"))
-
-    members = merges.pop()
-    for earlier in reversed(merges):
-        members = lookup(earlier, members.toDF("group", "merged_into"), "group").select(
-            "node", F.coalesce("merged_into", "group").alias("group")
-        )
-    return _named_by_least_member(materialize(members))
+            contracted, remaining = work.store_counted(between_groups.distinct())
+            work.release(edges)
+            edges = contracted
+
+        members = merges.pop()
+        for earlier in reversed(merges):
+            members = lookup(earlier, members.toDF("group", "merged_into"), "group").select(
+                "node", F.coalesce("merged_into", "group").alias("group")
+            )
+        return _named_by_least_member(work.keep(work.store(members) if merges else members))
 
 
 def spread_least_label(

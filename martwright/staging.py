@@ -8,23 +8,37 @@ columns, and gives the planner a true size.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.files import ScratchFolder
+from martwright.session import overridden
+
+# Nothing reads the shuffles behind a table once it is written, so they need not wait for the
+# garbage collector.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+@cache
+def _single_machine_root() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="martwright-", ignore_cleanup_errors=True)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
+    """The folder that `spark.checkpoint.dir` names.
+
+    Only a local session may leave it unset; it gets a folder that goes when the process ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
-    return context.getCheckpointDir()
+    return _single_machine_root().name
 
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
@@ -32,31 +46,72 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_root(spark)}/output-{uuid4().hex}"
 
 
-def _write_and_read(rows: DataFrame, folder: ScratchFolder, spark: SparkSession) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+class Workspace:
+    """The intermediate tables of one job. Those not kept go at the end of its `with` block."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._tables: dict[ScratchFolder, DataFrame | None] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        while self._tables:
+            self._tables.popitem()[0].remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once and return the table that holds them."""
+        folder = ScratchFolder(self._spark, shared_root(self._spark))
+        self._tables[folder] = None
+        with overridden(self._spark, FREE_SHUFFLES):
+            rows.write.mode("append").parquet(folder.path)
+        self._tables[folder] = self._spark.read.schema(rows.schema).parquet(folder.path)
+        return self._tables[folder]
+
+    def store_with(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
+        """Like `store`, and also the aggregate `measure` (0 for null), taken in the same pass."""
+        observation = Observation()
+        table = self.store(rows.observe(observation, measure.alias("measure")))
+        return table, observation.get["measure"] or 0
+
+    def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        return self.store_with(rows, F.count("*"))
+
+    def _give_up(self, table: DataFrame) -> list[ScratchFolder]:
+        folders = [folder for folder, stored in self._tables.items() if stored is table]
+        for folder in folders:
+            del self._tables[folder]
+        return folders
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables early. Those that this workspace didn't store are left alone."""
+        for table in tables:
+            for folder in self._give_up(table):
+                folder.remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table outlive the block, until the application ends."""
+        for folder in self._give_up(table):
+            folder.remove_at_exit()
+        return table
 
 
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """`rows` computed once for the length of a `with` block, in their own session or `spark`."""
-    spark = spark or rows.sparkSession
-    folder = ScratchFolder(spark, shared_root(spark))
-    try:
-        yield _write_and_read(rows, folder, spark)
-    finally:
-        folder.remove()
+    with Workspace(spark or rows.sparkSession) as work:
+        yield work.store(rows)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """`rows` computed once and kept until the application ends, for results that stay lazy."""
-    folder = ScratchFolder(rows.sparkSession, shared_root(rows.sparkSession))
-    folder.remove_at_exit()
-    return _write_and_read(rows, folder, rows.sparkSession)
+    with Workspace(rows.sparkSession) as work:
+        return work.keep(work.store(rows))
 
 
 def materialize_with(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
     """Like `materialize`, and also the aggregate `measure` (0 for null), taken in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"] or 0
+    with Workspace(rows.sparkSession) as work:
+        table, value = work.store_with(rows, measure)
+        return work.keep(table), value

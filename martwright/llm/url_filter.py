@@ -57,9 +57,8 @@ class _Features(NamedTuple):
 
 
 def _features(hosts: pa.Array, paths: pa.Array) -> _Features:
-    """A constant, and the n-grams of each part scaled so that a long path can't drown its host."""
-    everyone = np.arange(len(hosts))
-    entries = [(everyone, np.full(len(hosts), FEATURES), np.ones(len(hosts)))]
+    """The n-grams of each part, scaled so that a long path can't drown its host."""
+    everyone, entries = np.arange(len(hosts)), []
     for field, parts in enumerate([hosts, paths], 1):
         marked = [f"^{part}$" for part in pc.ascii_lower(parts).to_pylist()]
         lengths = np.array([len(part) for part in marked], np.int64)
@@ -76,7 +75,10 @@ def _features(hosts: pa.Array, paths: pa.Array) -> _Features:
 
 
 def _fit(features: _Features, blocked: np.ndarray, penalty: float, steps: int) -> np.ndarray:
-    """Minimise the L2-penalised log loss, both classes weighing alike, by Nesterov's method."""
+    """Minimise the L2-penalised log loss by Nesterov's method.
+
+    Both classes weigh alike and there is no intercept, so no URL is blocked without evidence.
+    """
     used, columns = np.unique(features.columns, return_inverse=True)
     compact = features._replace(columns=columns)
     shares = 0.5 / np.bincount(blocked, minlength=2)[blocked]
@@ -91,7 +93,7 @@ def _fit(features: _Features, blocked: np.ndarray, penalty: float, steps: int) -
         gradient = back(compact.block_chances(ahead) - blocked) + penalty * ahead
         earlier, reached = reached, ahead - gradient / curvature
         ahead = reached + step / (step + 3) * (reached - earlier)
-    weights = np.zeros(FEATURES + 1)
+    weights = np.zeros(FEATURES)
     weights[used] = reached
     return weights
 
@@ -140,9 +142,9 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Mapping[str, str]) -> D
     """Per row of `pages` (page_id, url): page_id, host, path, rule, verdict and block_chance.
 
     `rules` maps each rule to 'allow' or 'block'. Where none fits, a URL is blocked if its chance is
-    over 0.5, and a null or malformed one is judged as an empty host and path. Rows are judged one
-    by one, so null and repeated ids stay as they are. Other columns are ignored, and no rows give
-    no rows.
+    over 0.5, and a null or malformed one, which has no n-grams, is allowed. Rows are judged one by
+    one, so null and repeated ids stay as they are. Other columns are ignored, and no rows give no
+    rows.
     """
     host, path, chance = F.col("host"), F.col("path"), F.col("block_chance")
     ruled = [F.when(F.col("rule") == rule, verdict) for rule, verdict in rules.items()]

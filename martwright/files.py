@@ -4,6 +4,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has created under names of its own. Only these are ever removed.
+_CREATED_HERE: set[str] = set()
+
 
 class Folder:
     """A folder on a Hadoop file system; it need not exist yet."""
@@ -17,9 +20,13 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
+    def qualified(self) -> str:
+        """The folder's full path, with the scheme of its file system."""
+        return self._fs.makeQualified(self._root).toString()
+
     def uri(self) -> str:
-        """The folder's full address, with the scheme of its file system."""
-        return self._fs.makeQualified(self._root).toUri().toString()
+        """The `qualified` path with special characters escaped."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
 
     def create(self) -> None:
         self._fs.mkdirs(self._root)
@@ -55,16 +62,23 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def remove_if_own(self) -> bool:
+        """Remove the folder if it is, or lies directly in, a `ScratchFolder` of this process."""
+        if _CREATED_HERE.isdisjoint([self.path, self.path.rpartition("/")[0]]):
+            return False
+        removed = self._fs.delete(self._root, True)
+        _CREATED_HERE.discard(self.path)
+        return removed
+
 
 class ScratchFolder(Folder):
     """A folder that this object creates under a name of its own, and therefore may remove."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/staging-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "staging-"):
+        self.name = prefix + uuid4().hex
+        super().__init__(spark, f"{parent}/{self.name}")
         self.create()
-
-    def remove(self) -> None:
-        self._fs.delete(self._root, True)
+        _CREATED_HERE.add(self.path)
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._root)

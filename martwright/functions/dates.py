@@ -5,13 +5,13 @@ Everything here works on timestamps without zone. Spark's `date_trunc`, `date_fo
 daylight saving gap, so times are handled by interval arithmetic instead.
 """
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from martwright.functions import ColumnOrName, as_column
-from martwright.settings import LOCAL_OFFSET
+from martwright.settings import LOCAL_ZONE
 
 MICROSECOND = timedelta(microseconds=1)
 MICROS_PER_HOUR = timedelta(hours=1) // MICROSECOND
@@ -56,22 +56,25 @@ def midnight(time: ColumnOrName) -> Column:
     return as_column(time).cast("date").cast("timestamp_ntz")
 
 
-def to_local(utc: ColumnOrName) -> Column:
-    return as_column(utc) + F.lit(LOCAL_OFFSET)
+def to_local(utc: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
+    """The time in `zone`: an offset such as '+05:30', or a name, with its daylight saving."""
+    if zone.startswith(("+", "-")):
+        return as_column(utc) + F.lit(datetime.strptime(zone, "%z").utcoffset())
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), as_column(utc))
 
 
-def local_seconds(utc: ColumnOrName) -> Column:
+def local_seconds(utc: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
     """Local time cut to whole seconds."""
-    return floor_to(to_local(utc), timedelta(seconds=1))
+    return floor_to(to_local(utc, zone), timedelta(seconds=1))
 
 
-def local_date(utc: ColumnOrName) -> Column:
-    return to_local(utc).cast("date")
+def local_date(utc: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
+    return to_local(utc, zone).cast("date")
 
 
-def local_text(utc: ColumnOrName) -> Column:
+def local_text(utc: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
     """Local time written 'yyyy-MM-dd HH:mm:ss', fractions cut off."""
-    return F.substring_index(to_local(utc).cast("string"), ".", 1)
+    return F.substring_index(to_local(utc, zone).cast("string"), ".", 1)
 
 
 def month_label(day: ColumnOrName, pattern: str = "yyyy-MM") -> Column:

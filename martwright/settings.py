@@ -1,9 +1,10 @@
 """Business settings that several jobs share."""
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 # Sources hold UTC; the business reports in this local time, which has no daylight saving.
-LOCAL_OFFSET = timedelta(hours=5, minutes=30)
+LOCAL_ZONE = "+05:30"
 
 # Jobs never read the clock. They take the day of the extract, and where needed that of the run
 # before it, as arguments, and fall back to these.
@@ -12,3 +13,22 @@ DEFAULT_PREVIOUS_RUN = date(2020, 10, 1)
 
 # A refresh recomputes the orders of this trailing period and leaves older ones as they are.
 REFRESH_WINDOW = timedelta(days=180)
+
+
+@dataclass(frozen=True)
+class MartSettings:
+    """What the business may change about the marts."""
+
+    # An offset from UTC, or a name such as 'Europe/Berlin'.
+    zone: str = LOCAL_ZONE
+    # What the names of the operator's own accounts and of test accounts contain.
+    parent_company_mark: str = "HOUSE PARENT"
+    house_brand_mark: str = "Housebrand"
+    test_account_mark: str = "Test-Org"
+    # A buyer cancellation of more than this is taken for a fake order.
+    cancelled_limit_paise: int = 100_000_000
+    # An order worth more than this with tax is a bulk order.
+    bulk_limit_paise: int = 20_000_000
+
+
+DEFAULT_SETTINGS = MartSettings()

@@ -1,12 +1,15 @@
 """Access to the raw tables of the marketplace."""
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.files import Folder
 from martwright.operators.dedupe import current_rows
 from martwright.session import apply_defaults
+from martwright.settings import DEFAULT_SETTINGS, MartSettings
 from martwright.sources.schemas import SOURCE_SCHEMAS, VERSIONED_IDS, require_columns, source_schema
 from martwright.sources.sheets import Sheets
 
@@ -14,14 +17,15 @@ CATALOG_PREFIX = "catalog:"
 
 
 class Extract:
-    """The raw tables at `source`.
+    """The raw tables at `source`, and the `settings` under which marts are made of them.
 
-    That is a folder with each table as `<name>.parquet`, a file or a folder of files, or else
+    It is a folder with each table as `<name>.parquet`, a file or a folder of files, or else
     'catalog:<database>' for tables or views of any format that the session's catalog knows.
     """
 
-    def __init__(self, spark: SparkSession, source: str):
+    def __init__(self, spark: SparkSession, source: str, settings: MartSettings = DEFAULT_SETTINGS):
         apply_defaults(spark)
+        self.settings = settings
         self.spark = spark
         self.source = str(source).rstrip("/")
         self._in_catalog = self.source.startswith(CATALOG_PREFIX)
@@ -37,28 +41,40 @@ class Extract:
         return read(self._location(name))
 
     def _as_declared(self, name: str) -> DataFrame:
-        if self._in_catalog:
-            return self._as_stored(name).select(*source_schema(name).names)
-        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self._location(name))
+        stored, declared = self._as_stored(name), source_schema(name)
+        require_columns(stored.schema, declared, self._location(name), allow_extra=True)
+        return stored.select(*declared.names) if stored.columns != declared.names else stored
 
     def table(self, name: str) -> DataFrame:
-        """All rows of a table, with its declared columns. Its files are listed once."""
+        """All rows of a table, with its declared columns; raises if it isn't stored with them."""
         if name not in self._tables:
             self._tables[name] = self._as_declared(name)
         return self._tables[name]
 
+    def narrowed(self, **tables: DataFrame) -> "Extract":
+        """This extract with the given rows in place of some of its tables."""
+        part = copy(self)
+        part._tables = self._tables | tables
+        return part
+
     def current(self, name: str) -> DataFrame:
         """The current row of each id in a versioned table."""
         return current_rows(self.table(name), VERSIONED_IDS[name])
 
     def check(self, *names: str) -> None:
-        """Raise unless the named tables, by default all, are stored with their declared columns.
-
-        Parquet would silently read a missing column as nulls.
-        """
+        """Raise now, not on first use, unless the named tables, by default all, are sound."""
         for name in names or SOURCE_SCHEMAS:
-            stored = self._as_stored(name).schema
-            require_columns(stored, source_schema(name), self._location(name), allow_extra=True)
+            self.table(name)
+
+    def fingerprint(self) -> str:
+        """Changes whenever a file of any table is added, removed or rewritten."""
+        if self._in_catalog:
+            paths = [path for name in SOURCE_SCHEMAS for path in self.table(name).inputFiles()]
+        else:
+            paths = list(map(self._location, SOURCE_SCHEMAS))
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return files.agg(F.concat_ws("/", F.count("*"), F.hex(digest))).first()[0]
 
     @cached_property
     def sheets(self) -> Sheets:

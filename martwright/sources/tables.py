@@ -7,17 +7,18 @@ up the table. Readers see the state before or after a write, never a part of it.
     line_mart/data/<write id>/month=2020-08/part-....parquet
     line_mart/manifests/00000007.json
 
-Nothing is deleted here; `unused_folders` tells a retention job what it may remove.
+A write deletes nothing; `unused_folders` tells a retention job what it may remove.
 """
 
 import json
 from collections.abc import Callable, Collection
-from uuid import uuid4
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.files import Folder
+from martwright.files import Folder, ScratchFolder
 from martwright.functions.dates import month_label
 from martwright.sources.schemas import require_columns
 
@@ -81,9 +82,14 @@ class Table:
         return {month for month in self.months if month >= first}
 
     @property
-    def writes(self) -> set[str]:
-        """The ids of the writes that the table's rows come from."""
-        return {_write_of(folder) for folder in self._manifest["folders"]}
+    def writes(self) -> list[str]:
+        """The ids of the writes that the table's rows come from, oldest first."""
+        return list(dict.fromkeys(map(_write_of, self._manifest["folders"])))
+
+    @property
+    def folders(self) -> list[tuple[str, str]]:
+        """The month, if any, and the path of each folder that holds rows."""
+        return [(_month_of(name), self._path_of(name)) for name in self._manifest["folders"]]
 
     @property
     def schema(self) -> StructType:
@@ -95,6 +101,20 @@ class Table:
         """The table, or just `months` of it. Later writes don't change the rows returned."""
         return self._read(lambda folder: months is None or _month_of(folder) in months)
 
+    def read_with_month(self) -> DataFrame:
+        """The table with the column `month`, 'yyyy-MM'; a filter on it skips whole folders."""
+        schema = self.schema.add("month", "string")
+        parts = [
+            self.spark.read.load(
+                [path for _, path in self.folders if path.startswith(self._path_of(write))],
+                self._manifest["format"],
+                schema,
+                basePath=self._path_of(write),
+            )
+            for write in self.writes
+        ]
+        return reduce(DataFrame.union, parts or [self.read().withColumn("month", F.lit(""))])
+
     def read_last_write(self) -> DataFrame:
         return self._read(lambda folder: _write_of(folder) == self._manifest["write"])
 
@@ -114,6 +134,23 @@ class Table:
         """Add `rows`, matching columns by name."""
         self.replace_months(rows, (), stamp)
 
+    def compact(self, thin: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge the newest writes into one, of the rows that `thin` leaves.
+
+        It stops at a write that is over twice as large as all newer ones together, so a row is
+        rewritten only a logarithmic number of times.
+        """
+        merged, size = [], 0
+        for write in reversed(self.writes):
+            own_size = Folder(self.spark, self._path_of(write)).size_in_bytes()
+            if len(merged) > 1 and own_size > 2 * size:
+                break
+            merged.append(write)
+            size += own_size
+        rows = thin(self._read(lambda folder: _write_of(folder) in merged))
+        kept = [folder for folder in self._manifest["folders"] if _write_of(folder) not in merged]
+        self._write(rows, kept, None)
+
     def aligned(self, rows: DataFrame) -> DataFrame:
         """`rows` in the table's column order; raises if a name or type differs."""
         if not self.exists:
@@ -123,34 +160,42 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The folders of superseded and unfinished writes. Ask while no job is using the table."""
-        unused = set(Folder(self.spark, f"{self.path}/data").names()) - self.writes
-        return [f"{self.path}/data/{name}" for name in sorted(unused)]
+        unused = set(Folder(self.spark, f"{self.path}/data").names()) - set(self.writes)
+        used = {path for _, path in self.folders}
+        months = [
+            f"{path}/{name}"
+            for path in map(self._path_of, self.writes)
+            for name in Folder(self.spark, path).names()
+            if _month_of(name)
+        ]
+        return sorted({*map(self._path_of, unused), *months} - used)
+
+    def _path_of(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}"
 
     def _read(self, wanted: Callable[[str], bool]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).format(self._manifest["format"])
-        folders = filter(wanted, self._manifest["folders"])
-        return reader.load([f"{self.path}/data/{folder}" for folder in folders])
+        return reader.load(list(map(self._path_of, filter(wanted, self._manifest["folders"]))))
 
     def _write(self, rows: DataFrame, kept: list[str], stamp: str | None) -> None:
-        write = uuid4().hex
+        target = ScratchFolder(self.spark, f"{self.path}/data", prefix="")
         manifest = {
             "version": self.version + 1,
             "format": self.file_format,
-            "write": write,
+            "write": target.name,
             "stamp": stamp,
-            "folders": kept + self._write_folders(rows, write),
+            "folders": kept + self._write_folders(rows, target),
             "schema": rows.schema.jsonValue(),
         }
         self._manifests.publish_text(f"{manifest['version']:08d}.json", json.dumps(manifest))
         self._manifest = manifest
 
-    def _write_folders(self, rows: DataFrame, write: str) -> list[str]:
-        target = Folder(self.spark, f"{self.path}/data/{write}")
+    def _write_folders(self, rows: DataFrame, target: ScratchFolder) -> list[str]:
         if self.month_of is None:
-            rows.write.format(self.file_format).save(target.path)
-            return [write]
+            rows.write.save(target.path, self.file_format, "append")
+            return [target.name]
         # Rebalancing gives a small month one file and splits a large one over many tasks.
         by_month = rows.withColumn("month", month_label(self.month_of)).hint("rebalance", "month")
         in_order = by_month.sortWithinPartitions("month", self.month_of)
-        in_order.write.format(self.file_format).partitionBy("month").save(target.path)
-        return [f"{write}/{name}" for name in target.names() if _month_of(name)]
+        in_order.write.save(target.path, self.file_format, "append", partitionBy="month")
+        return [f"{target.name}/{name}" for name in target.names() if _month_of(name)]

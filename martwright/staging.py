@@ -6,11 +6,13 @@ columns, and gives the planner a true size.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +60,7 @@ class Workspace:
 
     def __exit__(self, *failure) -> None:
         while self._tables:
-            self._tables.popitem()[0].remove()
+            self._tables.popitem()[0].remove_if_own()
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return the table that holds them."""
@@ -69,6 +71,19 @@ class Workspace:
         self._tables[folder] = self._spark.read.schema(rows.schema).parquet(folder.path)
         return self._tables[folder]
 
+    def store_side_by_side(self, *builders: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Build and store independent tables at once, so that one's tail idles no core."""
+
+        def store_built(build: Callable[[], DataFrame]) -> DataFrame:
+            return self.store(build())
+
+        with overridden(self._spark, FREE_SHUFFLES), ThreadPoolExecutor(len(builders)) as pool:
+            tasks = [
+                pool.submit(inheritable_thread_target(self._spark)(store_built), build)
+                for build in builders
+            ]
+            return [task.result() for task in tasks]
+
     def store_with(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
         """Like `store`, and also the aggregate `measure` (0 for null), taken in the same pass."""
         observation = Observation()
@@ -79,7 +94,7 @@ class Workspace:
         return self.store_with(rows, F.count("*"))
 
     def _give_up(self, table: DataFrame) -> list[ScratchFolder]:
-        folders = [folder for folder, stored in self._tables.items() if stored is table]
+        folders = [folder for folder, stored in list(self._tables.items()) if stored is table]
         for folder in folders:
             del self._tables[folder]
         return folders
@@ -88,7 +103,7 @@ class Workspace:
         """Remove tables early. Those that this workspace didn't store are left alone."""
         for table in tables:
             for folder in self._give_up(table):
-                folder.remove()
+                folder.remove_if_own()
 
     def keep(self, table: DataFrame) -> DataFrame:
         """Let a stored table outlive the block, until the application ends."""

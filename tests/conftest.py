@@ -15,12 +15,14 @@ QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with daylight saving, on which no result may depend."""
     session = build_session(
         "martwright tests",
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
@@ -39,14 +41,20 @@ def settings(spark):
         yield lambda values: changes.enter_context(overridden(spark, values))
 
 
+def _test_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(_test_data() / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return str(_test_data() / "sf0.1")
 
 
 @pytest.fixture(scope="session")

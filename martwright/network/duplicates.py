@@ -1,8 +1,9 @@
 """Accounts of one business that share no phone or tax number, found by name and address.
 
 Every account gets match keys, each a form of one of its names together with a form of one of its
-addresses. The accounts with a key are matched to the oldest of them rather than to one another, so
-the work grows with the number of accounts even if a third of them look alike.
+addresses. A key's score says how alike any two of its holders are at least. Linking each holder to
+just one other therefore loses no match, and the work grows with the number of accounts even if a
+third of them look alike.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.text import words
 from martwright.operators.dedupe import top_row
-from martwright.operators.joins import in_role, lookup
+from martwright.operators.graph import connected_components
+from martwright.operators.joins import lookup, matching
 from martwright.plans.accounts import (
     ADDRESS_PARTS,
     IDENTIFIERS,
@@ -20,113 +22,122 @@ from martwright.plans.accounts import (
 )
 from martwright.session import shuffle_width
 from martwright.sources.extract import Extract
-from martwright.staging import materialize
+from martwright.staging import Workspace, materialize
 
 # Legal forms and trade words, which don't tell one business from another.
 GENERIC_WORDS = """
     agencies agency and co company enterprise enterprises limited llp ltd mart private pvt sons
     store stores the trader traders trading wholesale
 """.split()
+# How alike two names are that agree in all but their generic words.
+CORE_NAME_LIKENESS = 0.9
 
-# In shorter names one wrong letter makes another name rather than a typing error.
-MIN_LENGTH_FOR_TYPOS = 6
+# How close two addresses are that agree in the given parts.
+PLACES = {
+    "door": (1.0, ["city", "address_line2", "address_line1"]),
+    "street": (0.75, ["city", "address_line2"]),
+    "postal area": (0.5, ["pincode"]),
+    "city": (0.25, ["state", "city"]),
+}
+MIN_SCORE = 0.7
+EVIDENCE = ("name", "address", "name_match", "place_match")
 
 
 def _profiles(extract: Extract) -> DataFrame:
     """One row per account, unit of it, and name under which it trades there."""
-    owners = with_identifiers(accounts(extract)).select(
-        "org_id", "created_at", "org_name", *IDENTIFIERS
-    )
     names = F.array_distinct(F.array_compact(F.array("org_name", "trade_name", "legal_name")))
-    distinctive = F.array_except(words("name"), F.lit(GENERIC_WORDS))
-    return (
-        lookup(premises(extract), owners, "org_id", "inner")
-        .select("*", F.posexplode(names).alias("name_no", "name"))
-        .select(
-            F.struct("created_at", "org_id", "org_unit_id", "name_no").alias("profile"),
-            "name",
-            *IDENTIFIERS,
-            F.array_join(F.sort_array(distinctive), "").alias("core_name"),
-            F.concat_ws(", ", *ADDRESS_PARTS).alias("address"),
-            *(
-                F.nullif(F.array_join(words(part), ""), F.lit("")).alias(part)
-                for part in ADDRESS_PARTS
-            ),
-        )
-        .where(F.col("core_name") != "")
+    owners = accounts(extract).select("org_id", "org_name")
+    return lookup(premises(extract), owners, "org_id", "inner").select(
+        "org_id",
+        F.explode(names).alias("name"),
+        F.concat_ws(", ", *ADDRESS_PARTS).alias("address"),
+        *(F.nullif(F.array_join(words(part), ""), F.lit("")).alias(part) for part in ADDRESS_PARTS),
     )
 
 
-def _match_keys(profiles: DataFrame) -> DataFrame:
-    """The same name in a city, or nearly the same at a door, in a street or in a postal area.
+def _with_name_forms(profiles: DataFrame) -> DataFrame:
+    """The name without spaces: whole or without generic words, as written or with sorted words."""
+    core = F.filter(words("name"), lambda word: ~word.isin(GENERIC_WORDS))
+    forms = [
+        F.struct(F.lit(kind).alias("kind"), F.array_join(arranged, "").alias("form"))
+        for kind, chosen in (("whole", words("name")), ("core", core))
+        for arranged in (chosen, F.sort_array(chosen))
+    ]
+    return profiles.select("*", F.inline(F.array_distinct(F.array(*forms)))).where("form <> ''")
 
-    Two names are within a typing error if dropping at most one letter from each makes them equal.
-    """
-    name = F.col("core_name")
-    last_dropped = F.when(F.length(name) >= MIN_LENGTH_FOR_TYPOS, F.length(name)).otherwise(0)
-    spelling = F.when(F.col("dropped") == 0, name).otherwise(
-        F.overlay(name, F.lit(""), F.col("dropped"), F.lit(1))
-    )
 
-    def place(*parts: str) -> Column:
-        return F.when(F.concat(*parts).isNotNull(), F.concat_ws("/", *parts))
+def _places() -> Column:
+    places = [
+        F.struct(
+            F.lit(name).alias("place_match"),
+            F.lit(closeness).alias("closeness"),
+            F.when(F.concat(*parts).isNotNull(), F.concat_ws("/", *parts)).alias("place"),
+        )
+        for name, (closeness, parts) in PLACES.items()
+    ]
+    return F.inline(F.array(*places))
 
-    places = F.array(
-        place("city", "address_line2", "address_line1"),
-        place("city", "address_line2"),
-        place("pincode"),
-        F.when(F.col("dropped") == 0, place("state", "city")),
-    )
+
+def _match_keys(profiles: DataFrame, min_score: float) -> DataFrame:
+    """Names are within a typing error if dropping at most one letter from each makes them equal.
+
+    `dropped` is that letter's place, 0 for none, and -1 in the key that asks for the exact form. An
+    error counts for more the fewer letters are left.
+    """
+    form, dropped, letters = F.col("form"), F.col("dropped"), F.length("spelling")
+    spelling = F.when(dropped > 0, F.overlay(form, F.lit(""), dropped, F.lit(1))).otherwise(form)
+    of_form = F.when(F.col("kind") == "core", CORE_NAME_LIKENESS).otherwise(1.0)
+    of_spelling = F.when(dropped >= 0, letters / (letters + 2)).otherwise(1.0)
+    key = F.concat_ws("@", "name_match", "spelling", "place_match", "place")
     # A profile gives dozens of keys, so the work is spread before it grows.
+    spread = profiles.repartition(shuffle_width(profiles.sparkSession), "org_id", "name", "address")
     return (
-        profiles.repartition(shuffle_width(profiles.sparkSession), "profile")
-        .withColumn("dropped", F.explode(F.sequence(F.lit(0), last_dropped)))
-        .select("profile", spelling.alias("spelling"), F.explode(places).alias("place"))
-        .where(F.col("place").isNotNull())
-        .select("profile", F.unhex(F.md5(F.concat_ws("@", "spelling", "place"))).alias("key"))
+        _with_name_forms(spread)
+        .select("*", F.explode(F.sequence(F.lit(-1), F.length(form))).alias("dropped"))
+        .select("*", spelling.alias("spelling"), _places())
+        .withColumn("name_match", F.concat_ws(" ", "kind", F.when(dropped >= 0, "with a typo")))
+        .withColumn("score", F.sqrt(of_form * of_spelling * F.col("closeness")))
+        .where(F.col("place").isNotNull() & (F.col("score") >= min_score))
+        .select("org_id", F.unhex(F.md5(key)).alias("key"), *EVIDENCE, "score")
     )
 
 
-def _overlap(left: Column, right: Column) -> Column:
-    """The share of the two texts' words that both have."""
-    ours, theirs = words(left), words(right)
-    shared, either = F.array_intersect(ours, theirs), F.array_union(ours, theirs)
-    return F.try_divide(F.size(shared), F.size(either))
-
+def _with_unlinked_count(members: DataFrame) -> DataFrame:
+    """Count the group's accounts that share neither identifier, by inclusion and exclusion."""
+    members = members.withColumns(
+        {name: F.struct(name, F.when(F.isnull(name), F.col("org_id"))) for name in IDENTIFIERS}
+    )
+    counted = members
+    for name, shared in (("phones", ["phone"]), ("taxes", ["tax_number"]), ("twice", IDENTIFIERS)):
+        holders = members.groupBy("group_id", *shared).agg(F.count("*").alias(name))
+        counted = lookup(counted, holders, ["group_id", *shared])
+    return counted.withColumn("unlinked_lookalikes", F.expr("group_size - phones - taxes + twice"))
 
-def _likeness(left: Column, right: Column) -> Column:
-    """1 less the edit distance as a share of the longer text, ignoring case and word order."""
-    ours, theirs = (F.array_join(F.sort_array(words(text)), " ") for text in (left, right))
-    return 1 - F.levenshtein(ours, theirs) / F.greatest(F.length(ours), F.length(theirs))
 
+def duplicate_org_matching(
+    spark: SparkSession, source_dir: str, min_score: float = MIN_SCORE
+) -> DataFrame:
+    """Groups of accounts that look alike although some of them share no phone or tax number.
 
-def duplicate_org_matching(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accounts that look like an older one, with the evidence and a `score` from 0 to 1."""
-    profiles = materialize(_profiles(Extract(spark, source_dir)))
-    keys = _match_keys(profiles)
-    oldest = keys.groupBy("key").agg(
-        F.min("profile").alias("other_profile"), F.count("*").alias("holders")
-    )
-    links = (
-        lookup(keys, oldest.where("holders > 1"), "key", "inner")
-        .where("profile.org_id <> other_profile.org_id")
-        .select("profile", "other_profile")
-        .distinct()
-    )
-    details = profiles.select("profile", "name", "address", *IDENTIFIERS)
-    pairs = lookup(lookup(links, details, "profile"), in_role(details, "other"), "other_profile")
-    already_linked = F.greatest(*(F.col(name) == F.col(f"other_{name}") for name in IDENTIFIERS))
-    name, other_name = F.col("name"), F.col("other_name")
-    matches = pairs.where(~already_linked.eqNullSafe(True)).select(
-        F.col("profile.org_id").alias("org_id"),
-        F.col("other_profile.org_id").alias("matched_org_id"),
-        name,
-        other_name.alias("matched_name"),
-        "address",
-        F.col("other_address").alias("matched_address"),
-        _likeness(name, other_name).alias("name_similarity"),
-        _overlap(F.col("address"), F.col("other_address")).alias("address_similarity"),
-    )
-    scored = matches.selectExpr("*", "sqrt(name_similarity * address_similarity) AS score")
-    evidence = ("name", "matched_name", "address", "matched_address")
-    return top_row(scored, ["org_id", "matched_org_id"], F.desc("score"), *evidence)
+    One row per account, with its group, how many of the group's accounts it shares no identifier
+    with, and its best match as evidence. Matches that score under `min_score` link nothing.
+    """
+    extract = Extract(spark, source_dir)
+    with Workspace(spark) as work:
+        keys = _match_keys(work.store(_profiles(extract)), min_score)
+        ends = F.min("org_id").alias("target"), F.max("org_id").alias("other")
+        shared = keys.groupBy("key").agg(*ends).where("target <> other")
+        matches = lookup(keys, shared, "key", "inner")
+        best = work.store(top_row(matches, ["org_id", "target"], F.desc("score"), *EVIDENCE))
+        groups = connected_components(best.selectExpr("org_id AS source", "target"))
+        members = work.store(
+            top_row(best, "org_id", F.desc("score"), *EVIDENCE)
+            .join(groups.toDF("org_id", "group_id", "group_size"), "org_id")
+            .join(with_identifiers(accounts(extract)).select("org_id", *IDENTIFIERS), "org_id")
+        )
+        counted = materialize(
+            _with_unlinked_count(members).select(
+                "org_id", "group_id", "group_size", "unlinked_lookalikes", *EVIDENCE, "score"
+            )
+        )
+    return matching(counted, counted.where("unlinked_lookalikes > 0").select("group_id"))

@@ -1,5 +1,9 @@
 """Duplicate accounts on made-up businesses."""
 
+import json
+
+import pytest
+
 from martwright.network.duplicates import duplicate_org_matching
 from tests.builders import by_key, org, unit
 
@@ -17,7 +21,8 @@ def businesses(*accounts: tuple[str, str | None, dict, dict]) -> dict[str, list[
     }
 
 
-def test_variants_of_a_business_match_and_its_neighbours_do_not(spark, extract_of):
+@pytest.mark.parametrize("floor, also", [({}, []), ({"min_score": 0.47}, ["moved"])])
+def test_variants_of_a_business_match_and_its_neighbours_do_not(spark, extract_of, floor, also):
     tables = businesses(
         ("original", "Velomar Grain Traders", HOME, {"mobile_primary": "1-2"}),
         ("copy", " GRAIN VELOMAR traders\n", HOME | {"city": " ALPHA"}, {}),
@@ -31,15 +36,40 @@ def test_variants_of_a_business_match_and_its_neighbours_do_not(spark, extract_o
         ("nameless", None, HOME, {}),
         ("nowhere", "Velomar Grain Traders", {}, {}),
     )
-    matches = duplicate_org_matching(spark, extract_of(**tables))
-    assert by_key(matches, "org_id", "matched_org_id") == dict.fromkeys(
-        ["copy", "typo", "moved"], "original"
+    matches = duplicate_org_matching(spark, extract_of(**tables), **floor)
+    assert by_key(matches, "org_id", "group_id") == dict.fromkeys(
+        ["original", "copy", "typo", "same phone", *also], "copy"
     )
     scores = by_key(matches, "org_id", "score")
-    assert scores["copy"] == 1 and 0 < scores["typo"] < 1 and 0 < scores["moved"] < 1
+    assert scores["copy"] == 1 and all(0 < scores[name] < 1 for name in ["typo", *also])
+
+
+def test_lookalikes_are_grouped_before_shared_identifiers_are_considered(spark, extract_of):
+    phone = {"mobile_primary": "12"}
+    tax = {"data": json.dumps({"identity": [{"type": "GSTIN", "value": "T1"}]})}
+    names = {
+        "generic": ["Wholesale Mart", "Wholesale Mart"],
+        "swapped": ["Kalvor Jute Traders", "Kalvor Jute Tradres"],
+        "split": ["Sunrise Agro", "Sun Rise Agro"],
+        "short": ["Omni", "Omny"],
+    }
+    tables = businesses(
+        ("A", "Velomar", HOME, phone | tax),
+        ("B", "Velomar", HOME, phone),
+        ("C", "Velomar", HOME, tax),
+        *((f"known{n}", "Quorvin", HOME, {"mobile_primary": "34"}) for n in range(2)),
+        *((f"{case}{n}", names[case][n], HOME, {}) for case in names for n in range(2)),
+    )
+    matches = duplicate_org_matching(spark, extract_of(**tables))
+    assert by_key(matches, "org_id", "group_id", "unlinked_lookalikes") == {
+        "A": ("A", 0),
+        "B": ("A", 1),
+        "C": ("A", 1),
+        **{f"{case}{n}": (f"{case}0", 1) for case in names for n in range(2)},
+    }
 
 
-def test_a_crowd_of_lookalikes_gives_one_match_each(spark, extract_of):
+def test_a_crowd_of_lookalikes_gives_one_row_each(spark, extract_of):
     crowd = [(f"a{n}", "Velomar Mart", HOME | {"address_line1": str(n)}, {}) for n in range(500)]
     matches = duplicate_org_matching(spark, extract_of(**businesses(*crowd)))
-    assert by_key(matches, "org_id", "matched_org_id") == {f"a{n}": "a0" for n in range(1, 500)}
+    assert by_key(matches, "org_id", "group_id") == {f"a{n}": "a0" for n in range(500)}

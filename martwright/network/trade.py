@@ -1,6 +1,6 @@
 """The network of who sells to whom."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.money import total
@@ -13,7 +13,7 @@ from martwright.operators.graph import (
 )
 from martwright.plans.orders import DISTRIBUTION, booked_orders
 from martwright.sources.extract import Extract
-from martwright.staging import materialize
+from martwright.staging import Workspace, materialize
 from martwright.states import Order
 
 
@@ -34,7 +34,7 @@ def circular_trade_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of accounts in which goods can flow in a circle, and what each sold inside its own."""
     legs = _legs_between_accounts(spark, source_dir)
     return (
-        with_end_facts(legs, materialize(strong_components(legs)))
+        with_end_facts(legs, strong_components(legs))
         .where("source_component = target_component")
         .groupBy(
             F.col("source").alias("org_id"),
@@ -79,7 +79,10 @@ def distribution_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
         .where(F.col("seller_tag_entry.value2") == DISTRIBUTION)
         .select("node", origin.alias("label"))
     )
-    reached = spread_least_label(
-        legs, distributors, lambda label: label.withField("tier", label["tier"] + 1)
-    )
+
+    def farther(label: Column, hops: Column) -> Column:
+        return label.withField("tier", label["tier"] + hops.cast("int"))
+
+    with Workspace(spark) as work:
+        reached = work.keep(spread_least_label(legs, distributors, work, farther))
     return reached.select(F.col("node").alias("org_id"), "label.*")

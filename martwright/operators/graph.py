@@ -21,6 +21,8 @@ ENDS = ("source", "target")
 PEELING_PAYS_BELOW = 0.75
 # Once so few labels still change, they are sent to the edges, which then need no shuffle.
 BROADCAST_SENDERS_UP_TO = 100_000
+# The labels that changed in each pass are kept apart until there are so many tables of them.
+MERGE_LABELS_AT = 8
 RANK_STEPS_PER_WRITE = 5
 
 
@@ -97,46 +99,82 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return _named_by_least_member(work.keep(work.store(members) if merges else members))
 
 
+def _least_labels(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("node").agg(F.min("label").alias("label"))
+
+
+def _improvements(offers: DataFrame, labels: DataFrame) -> DataFrame:
+    """The least of each node's `offers`, where it is less than all its `labels`."""
+    best = _least_labels(offers)
+    held = labels.join(best, "node", "left_semi").toDF("holder", "held")
+    return best.join(held, F.expr("node = holder AND held <= label"), "left_anti")
+
+
+def _sole_entries(edges: DataFrame) -> DataFrame:
+    """(source, target, hops) for the nodes that are entered from one node only."""
+    extremes = F.min("source").alias("source"), F.max("source").alias("other")
+    entries = edges.groupBy("target").agg(*extremes)
+    return entries.where("source = other").selectExpr(*ENDS, "1L AS hops")
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    before = jumps.toDF("origin", "source", "earlier_hops")
+    return lookup(jumps, before, "source", "inner").selectExpr(
+        "origin AS source", "target", "earlier_hops + hops AS hops"
+    )
+
+
 def spread_least_label(
-    edges: DataFrame, seeds: DataFrame, step: Callable[[Column], Column] = lambda label: label
+    edges: DataFrame,
+    seeds: DataFrame,
+    work: Workspace,
+    step: Callable[[Column, Column], Column] = lambda label, hops: label,
 ) -> DataFrame:
-    """(node, label): the least label that reaches each node from the `seeds` along the edges.
+    """Store (node, label): the least label that reaches each node from `seeds` along the edges.
 
-    A label goes through `step` on every edge. Only nodes that changed send again, and the number
-    of passes is that of the edges on the longest shortest path.
+    `step` changes a label for the hops that it travels. A pass writes only the labels that changed,
+    and only those go along the edges again. Along chains labels also jump, twice as far in each
+    pass, so a chain or ring takes a logarithmic number of passes.
     """
-    labels, changes = materialize_with(seeds.withColumn("changed", F.lit(True)), F.count("*"))
-    while changes:
-        senders = labels.where("changed").select(F.col("node").alias("source"), "label")
-        if changes <= BROADCAST_SENDERS_UP_TO:
-            senders = F.broadcast(senders)
-        offers = lookup(edges, senders, "source", "inner").select(
-            F.col("target").alias("node"), step(F.col("label")).alias("label")
-        )
-        held = labels.select("node", "label", F.col("label").alias("held"))
-        best = F.min("label")
-        labels, changes = materialize_with(
-            held.unionByName(offers, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(best.alias("label"), (~best.eqNullSafe(F.min("held"))).alias("changed")),
-            F.count_if("changed"),
-        )
-    return labels.drop("changed")
 
+    def offered(paths: DataFrame, senders: DataFrame, hops: Column) -> DataFrame:
+        sent = lookup(paths, senders.toDF("source", "label"), "source", "inner")
+        return sent.select(F.col("target").alias("node"), step(F.col("label"), hops).alias("label"))
 
-def _without_dead_ends(edges: DataFrame) -> tuple[DataFrame, int]:
+    frontier, changes = work.store_counted(seeds.select("node", "label"))
+    jumps, chained = work.store_counted(_sole_entries(edges))
+    parts, jumping = [frontier], chained
+    while changes:
+        labels = reduce(DataFrame.union, parts)
+        senders = F.broadcast(frontier) if changes <= BROADCAST_SENDERS_UP_TO else frontier
+        offers, outdated = offered(edges, senders, F.lit(1)), []
+        if jumping:
+            offers, outdated = offers.union(offered(jumps, labels, F.col("hops"))), [jumps]
+            jumps, jumping = work.store_counted(_doubled(jumps).where(F.col("hops") <= chained))
+        frontier, changes = work.store_counted(_improvements(offers, labels))
+        if changes and len(parts) >= MERGE_LABELS_AT:
+            parts, outdated = [work.store(_least_labels(labels))], outdated + parts
+        parts.append(frontier)
+        work.release(*outdated)
+    least = work.store(_least_labels(reduce(DataFrame.union, parts)))
+    work.release(jumps, *parts)
+    return least
+
+
+def _without_dead_ends(edges: DataFrame, work: Workspace) -> tuple[DataFrame, int]:
     """Peel off edges that can't lie on a cycle; returns the rest and their number."""
     previous = None
     while True:
-        peeled = with_end_facts(edges, _through_nodes(edges)).select(*ENDS)
-        edges, count = materialize_with(peeled, F.count("*"))
+        passable = with_end_facts(edges, _through_nodes(edges)).select(*ENDS)
+        peeled, count = work.store_counted(passable)
+        work.release(edges)
         if count == 0 or (previous is not None and count > PEELING_PAYS_BELOW * previous):
-            return edges, count
-        previous = count
+            return peeled, count
+        edges, previous = peeled, count
 
 
-def _best_known_nodes(edges: DataFrame) -> DataFrame:
-    """Per node, the best connected node `upstream` and `downstream` of it, itself included."""
+def _best_known_nodes(edges: DataFrame, work: Workspace) -> DataFrame:
+    """Store per node the best connected one `upstream` and `downstream` of it, itself included."""
 
     def copy(name: str, forward: bool) -> Column:
         return F.struct(F.col(name).alias("id"), F.lit(forward).alias("forward"))
@@ -150,34 +188,42 @@ def _best_known_nodes(edges: DataFrame) -> DataFrame:
     seeds = _degrees(edges).select(
         F.explode(F.array(copy("node", True), copy("node", False))), standing
     )
-    labels = spread_least_label(original.union(mirrored).toDF(*ENDS), seeds.toDF("node", "label"))
+    both = original.union(mirrored).toDF(*ENDS)
+    labels = spread_least_label(both, seeds.toDF("node", "label"), work)
     forward, found = F.col("node.forward"), F.col("label.node")
-    return labels.groupBy(F.col("node.id").alias("node")).agg(
-        F.max(F.when(forward, found)).alias("upstream"),
-        F.max(F.when(~forward, found)).alias("downstream"),
+    known = work.store(
+        labels.groupBy(F.col("node.id").alias("node")).agg(
+            F.max(F.when(forward, found)).alias("upstream"),
+            F.max(F.when(~forward, found)).alias("downstream"),
+        )
     )
+    work.release(labels)
+    return known
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
-    """(node, component, size) for the nodes of each strongly connected component of two or more.
+    """Store (node, component, size) for each strongly connected component of two or more nodes.
 
     A node with the same best known node upstream and downstream shares a component with it. Nodes
     that differ in either can't share one, so the edges between them go, and the search repeats on
     the rest.
     """
     found = [edges.select(*ENDS).toDF("node", "group").limit(0)]
-    edges, remaining = _without_dead_ends(edges)
-    while remaining:
-        known = materialize(_best_known_nodes(edges))
-        settled = F.col("upstream") == F.col("downstream")
-        found.append(known.where(settled).select("node", "upstream"))
-        undecided = with_end_facts(edges, known.where(~settled)).where(
-            "source_upstream = target_upstream AND source_downstream = target_downstream"
-        )
-        edges, remaining = materialize_with(undecided.select(*ENDS), F.count("*"))
-        if remaining:
-            edges, remaining = _without_dead_ends(edges)
-    return _named_by_least_member(reduce(DataFrame.union, found)).where(F.col("size") > 1)
+    with Workspace(edges.sparkSession) as work:
+        edges, remaining = _without_dead_ends(edges, work)
+        while remaining:
+            known = _best_known_nodes(edges, work)
+            settled = F.col("upstream") == F.col("downstream")
+            found.append(known.where(settled).select("node", "upstream"))
+            undecided = with_end_facts(edges, known.where(~settled)).where(
+                "source_upstream = target_upstream AND source_downstream = target_downstream"
+            )
+            rest, remaining = work.store_counted(undecided.select(*ENDS))
+            work.release(edges)
+            if remaining:
+                edges, remaining = _without_dead_ends(rest, work)
+        components = _named_by_least_member(reduce(DataFrame.union, found))
+        return materialize(components.where(F.col("size") > 1))
 
 
 def directed_triangles(edges: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 import random
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
 from martwright.operators import graph
-from martwright.staging import materialize
+from martwright.staging import Workspace, materialize, shared_root
 from tests.builders import by_key
 
 
@@ -54,6 +55,23 @@ def test_strong_components(spark, edges):
     assert by_key(found, "node", "component", "size") == mutually_reachable(edges)
 
 
+def test_a_long_ring_and_chain_take_few_passes_and_leave_few_tables(spark, monkeypatch):
+    passes, improve = [], graph._improvements
+    monkeypatch.setattr(graph, "_improvements", lambda *rows: passes.append(1) or improve(*rows))
+    nodes = random.Random(5).sample(range(1000), 1000)
+    edges, shared = stored(spark, ring(*nodes)), Path(shared_root(spark))
+    before = set(shared.iterdir())
+    found = by_key(graph.strong_components(edges), "node", "component", "size")
+    assert found == dict.fromkeys(nodes, (0, 1000))
+
+    chain = edges.where(f"target <> {nodes[0]}")
+    seeds = spark.createDataFrame([(nodes[0], 0), (nodes[300], 0)], "node int, label bigint")
+    with Workspace(spark) as work:
+        distances = graph.spread_least_label(chain, seeds, work, lambda label, hops: label + hops)
+        assert by_key(distances, "node", "label") == dict(zip(nodes, [*range(300), *range(700)]))
+    assert len(passes) <= 24 and len(set(shared.iterdir()) - before) == 1
+
+
 def test_each_directed_triangle_is_found_once(spark):
     hub = [edge for leaf in range(12) for edge in ring(99, leaf)]
     edges = set(random_edges(3, nodes=12, count=60) + hub)

@@ -68,8 +68,9 @@ def approx_category_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
         _category_purchases(Extract(spark, source_dir))
         .groupBy("category")
         .agg(F.theta_sketch_agg("buyer", THETA_LOG_SIZE).alias("sketch"))
-        .withColumn("position", F.row_number().over(Window.orderBy("category")))
     )
+    position = F.row_number().over(Window.orderBy("category")).alias("position")
+    sketches = sketches.join(sketches.select("category", position), "category")
     later = sketches.where(F.col("position") > 1).select(
         F.col("category").alias("category_b"),
         F.col("sketch").alias("sketch_b"),

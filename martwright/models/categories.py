@@ -4,7 +4,13 @@ from datetime import date, timedelta
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import (
+    HashingTF,
+    IndexToString,
+    RegexTokenizer,
+    SQLTransformer,
+    StringIndexer,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +49,9 @@ def listing_category_model(
     if not labeller.labels:
         raise ValueError(f"no listing from before {cutoff} has both a title and a category")
     stages = [
-        RegexTokenizer(inputCol="title", outputCol="words", pattern=TITLE_WORD, gaps=False),
+        # The way through capitals also folds letters such as ß, whose capital is two letters.
+        SQLTransformer(statement="SELECT *, lower(upper(lower(title))) AS folded FROM __THIS__"),
+        RegexTokenizer(inputCol="folded", outputCol="words", pattern=TITLE_WORD, gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=TITLE_SLOTS, binary=True),
         NaiveBayes(smoothing=0.2),
         IndexToString(inputCol="prediction", outputCol="predicted_category").setLabels(

@@ -77,11 +77,12 @@ def test_titles_give_away_the_category(spark, large_tables):
 
 
 def test_any_title_gets_a_category_whatever_its_case(spark, extract_of):
-    known = [listing("1", "Staples", title="Fine rice"), listing("2", "Shoes", title="Éco boots")]
-    new = [listing(title, title=title) for title in ("RICE", "éCO", "", "unheard of")]
+    known = [listing("1", "Staples", title="MASS rice"), listing("2", "Shoes", title="Éco Fuß")]
+    new = [listing(text, title=text) for text in ("RICE", "éCO", "maß", "FUSS", "", "unheard of")]
     scored = listing_category_model(spark, extract_of(listings=[*known, *new, listing("untitled")]))
     predicted = by_key(scored, "listing_id", "predicted_category")
     assert (predicted.pop("RICE"), predicted.pop("éCO")) == ("Staples", "Shoes")
+    assert (predicted.pop("maß"), predicted.pop("FUSS")) == ("Staples", "Shoes")
     assert set(predicted) == {"", "unheard of"} and set(predicted.values()) <= {"Staples", "Shoes"}
 
 

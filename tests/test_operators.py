@@ -126,6 +126,15 @@ def test_a_fan_out_spreads_a_hot_key_and_equals_the_left_join(spark, settings, c
     assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_a_fan_out_spreads_a_key_that_is_hot_only_in_the_product(spark, settings):
+    settings(MANY_TASKS | {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(201).selectExpr("id AS line", "id DIV 200 AS shipment")
+    table = spark.range(200).selectExpr("id AS charge", "id DIV 200 AS shipment")
+    joined = fan_out(rows, table, "shipment", "inner")
+    per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == joined.distinct().count() == 200 * 200 > 1.5 * max(per_task)
+
+
 def test_exact_quantiles_equal_those_of_the_sorted_values(spark, settings):
     settings(MANY_TASKS)
     chance = random.Random(4)

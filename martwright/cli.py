@@ -3,14 +3,17 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
 from martwright.jobs import LOADS, STREAMS, batch_jobs
+from martwright.plans.publishing import publish_marts
 from martwright.plans.rebuild import rebuild_marts
-from martwright.plans.refresh import refresh_marts
+from martwright.plans.refresh import refresh_marts, run_hourly_cycle
 from martwright.session import build_session
+from martwright.settings import DEFAULT_SETTINGS, REFRESH_WINDOW, MartSettings
 from martwright.sources.extract import Extract
 from martwright.sources.tables import Table
 from martwright.streaming.runner import landing_stream
@@ -22,18 +25,37 @@ def _accepted(function: Callable, **offered: object) -> dict[str, object]:
     return {name: value for name, value in offered.items() if name in known and value is not None}
 
 
+def _settings(args: argparse.Namespace) -> MartSettings:
+    return MartSettings(**{field.name: getattr(args, field.name) for field in fields(MartSettings)})
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.namespace:
+        publish_marts(spark, args.output, args.namespace)
+
+
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
-    built = rebuild_marts(spark, args.source, args.output, args.as_of)
+    built = rebuild_marts(
+        spark, args.source, args.output, args.as_of, force=args.force, settings=_settings(args)
+    )
+    _publish(spark, args)
     print("built:", ", ".join(built) or "nothing, all is up to date")
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    refresh_marts(spark, args.source, args.output, args.as_of)
+    refresh = run_hourly_cycle if args.all_tables else refresh_marts
+    window = timedelta(days=args.window_days)
+    refresh(spark, args.source, args.output, args.as_of, window, _settings(args))
+    _publish(spark, args)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = batch_jobs()[args.name]
+    job, settings = batch_jobs()[args.name], _settings(args)
     options = _accepted(job, output_dir=args.output, as_of=args.as_of, previous_run=args.previous)
+    if settings != DEFAULT_SETTINGS:
+        if not (changed := _accepted(job, settings=settings, proposed=settings)):
+            raise SystemExit(f"{args.name} doesn't take the marts' settings")
+        options |= changed
     result = job(spark, args.source, **options)
     if args.save:
         Table(spark, f"{args.output}/results/{args.name}").replace(result)
@@ -70,10 +92,22 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--as-of", required=True, help="day of the extract", **day)
         return added
 
-    command(_rebuild, "build all six tables, or resume that")
-    command(_refresh, "replace the marts' trailing window")
+    rebuild = command(_rebuild, "build those of the six tables that are out of date")
+    rebuild.add_argument("--force", action="store_true", help="build all, even if nothing changed")
+
+    refresh = command(_refresh, "replace the marts' trailing window")
+    refresh.add_argument("--window-days", type=int, default=REFRESH_WINDOW.days)
+    refresh.add_argument("--all-tables", action="store_true", help="then write the other four")
+
+    publish = command(_publish, "name the stored tables in the catalog", on_extract=False)
+    for each in (rebuild, refresh, publish):
+        each.add_argument("--namespace", required=each is publish, help="where to publish them")
 
     run = command(_run, "run one batch job and show its result")
+    for each in (rebuild, refresh, run):
+        for field in fields(MartSettings):
+            option = "--" + field.name.replace("_", "-")
+            each.add_argument(option, type=field.type, default=field.default, help="%(default)s")
     run.add_argument("name", choices=batch_jobs(), metavar="JOB")
     run.add_argument("--previous", help="day of the run before, for incremental tables", **day)
     run.add_argument("--save", action="store_true", help="store the result in OUTPUT/results/JOB")

@@ -1,4 +1,8 @@
-"""Values from loosely typed JSON text. Missing fields and broken documents give null."""
+"""Values from loosely typed JSON text. Missing fields and broken documents give null.
+
+Spark's JSON functions accept single quotes, stop at the end of the first value, and reformat
+decimals. So a document is first held to the standard, and its numbers are shielded from the parser.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,10 +12,55 @@ from martwright.functions import ColumnOrName, as_column
 # A cast alone would also let 'NaN', 'Infinity', '7d' and padded text through.
 _DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_ONLY_JSON_TOKENS = rf"\A(?:{_STRING}|[\[\]{{}}:, \t\r\n0-9eE.+-]++|true|false|null)*+\z"
+_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)([0-9eE.+-]++)'
+# Unicode reserves this code point for a program's own use; it has no place in exchanged text.
+_SHIELD = "﷐"
+
+
+def is_json(text: ColumnOrName) -> Column:
+    """Whether `text` is exactly one JSON value. An object may repeat a key.
+
+    In a list, the parser has to read on after the value. A text that closes the list itself gives
+    it the same length whatever follows.
+    """
+    text = as_column(text)
+
+    def length_before(ending: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
+
+    is_one_value = length_before("]").eqNullSafe(1) & length_before(",0]").eqNullSafe(2)
+    return text.rlike(_ONLY_JSON_TOKENS) & is_one_value
+
+
+def is_json_object(text: ColumnOrName) -> Column:
+    return as_column(text).rlike(r"\A\s*\{") & is_json(text)
+
+
+def _shielded(document: ColumnOrName) -> Column:
+    """A sound document with each number turned into a marked string, or else null."""
+    marked = F.regexp_replace(document, _NEXT_NUMBER, f'$1"{_SHIELD}$2{_SHIELD}"')
+    return F.when(is_json(document), marked)
+
+
+def _unshielded(value: Column) -> Column:
+    return F.regexp_replace(value, f'"?{_SHIELD}([0-9eE.+-]+){_SHIELD}"?', "$1")
+
+
+def _field(shielded: Column, path: str) -> Column:
+    return _unshielded(F.get_json_object(shielded, f"$.{path}"))
+
 
 def json_field(document: ColumnOrName, path: str) -> Column:
-    """The text of the field at `path`, such as 'identity[0].type'."""
-    return F.get_json_object(document, f"$.{path}")
+    """The text of the field at `path`, such as 'identity[0].type'; of repeated keys the first."""
+    return _field(_shielded(document), path)
+
+
+def json_fields(document: ColumnOrName, **paths: str) -> list[Column]:
+    """Several fields for one `select`, which checks the document once; keywords name them."""
+    shielded = _shielded(document)
+    return [_field(shielded, path).alias(name) for name, path in paths.items()]
 
 
 def rare_json_field(document: ColumnOrName, path: str) -> Column:
@@ -21,31 +70,12 @@ def rare_json_field(document: ColumnOrName, path: str) -> Column:
     return F.when(may_have_it, json_field(document, path))
 
 
-def json_fields(document: ColumnOrName, **fields: str) -> Column:
-    """Several top-level fields from one parse, for use in `select`; keywords name the columns."""
-    return F.json_tuple(document, *fields.values()).alias(*fields)
-
-
 def first_element(json_list: ColumnOrName) -> Column:
     """The first element of a JSON list. A path lookup would turn JSON null into the text 'null'."""
-    return F.get(F.from_json(json_list, "array<string>"), 0)
+    return _unshielded(F.get(F.from_json(_shielded(json_list), "array<string>"), 0))
 
 
 def decimal_number(text: ColumnOrName) -> Column:
     """`text` as a double if it is a decimal number, else null."""
     text = as_column(text)
     return F.regexp_extract(text, _DECIMAL_NUMBER, 0).try_cast("double")
-
-
-def is_json_object(text: ColumnOrName) -> Column:
-    """Whether `text` is exactly one JSON object.
-
-    Spark's parsers stop at the end of the first value; putting the text in a list makes them see
-    what follows. The fast one also lets single quotes and control characters through, so the few
-    texts with either go to the strict one as well.
-    """
-    text = F.btrim(text, F.lit(" \t\r\n"))
-    braced = text.startswith("{") & text.endswith("}")
-    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    strictly_quoted = ~text.rlike(r"['\x00-\x1f]") | F.try_parse_json(text).isNotNull()
-    return braced & elements.eqNullSafe(2) & strictly_quoted

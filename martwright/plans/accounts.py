@@ -9,6 +9,7 @@ from martwright.functions.rules import contains_any, keyword_bucket
 from martwright.functions.text import without
 from martwright.operators.dedupe import top_row
 from martwright.operators.joins import lookup
+from martwright.settings import DEFAULT_SETTINGS, MartSettings
 from martwright.sources.extract import Extract
 from martwright.sources.tables import Table
 from martwright.staging import output_folder
@@ -44,7 +45,7 @@ def premises(extract: Extract) -> DataFrame:
     complete = F.concat(*ADDRESS_PARTS).isNotNull()
     return (
         extract.table("org_units")
-        .select("*", parts)
+        .select("*", *parts)
         .withColumn("address", F.when(complete, F.concat_ws(",", *ADDRESS_PARTS)))
     )
 
@@ -60,10 +61,13 @@ def accounts(extract: Extract) -> DataFrame:
         without("display_name", "\n").alias("org_name"),
         without("full_name", "\n").alias("owner_user_name"),
         without("mobile_primary", "-").alias("owner_phone"),
-        json_field("data", "org_type").alias("org_type"),
-        json_field("data", "pref_category").alias("pref_category"),
-        json_field("data", "identity[0].type").alias("gstin"),
-        json_field("data", "identity[0].value").alias("gstin_value"),
+        *json_fields(
+            "data",
+            org_type="org_type",
+            pref_category="pref_category",
+            gstin="identity[0].type",
+            gstin_value="identity[0].value",
+        ),
     )
 
 
@@ -94,7 +98,7 @@ def first_selling_settings(extract: Extract) -> DataFrame:
     )
     return (
         top_row(settings, "org_id", F.asc_nulls_first("created_at"), "data")
-        .select("org_id", "created_at", fields)
+        .select("org_id", "created_at", *fields)
         .select(
             "org_id",
             "is_selling_enabled",
@@ -119,13 +123,14 @@ def inferred_categories(extract: Extract) -> DataFrame:
 def org_base(extract: Extract) -> DataFrame:
     """One row per account with owner, head office, tax identity and product categories."""
     preferred = F.lower(first_element("pref_category"))
+    registered_on = local_date(from_millis("created_at"), extract.settings.zone)
     return (
         located_accounts(extract)
         .join(first_selling_settings(extract), "org_id", "left")
         .join(inferred_categories(extract), "org_id", "left")
         .withColumns(
             {
-                "registration_week": week_label(local_date(from_millis("created_at"))),
+                "registration_week": week_label(registered_on),
                 "pref_product_category": preferred,
                 "product_category": F.coalesce("inferred_product_category", preferred),
             }
@@ -149,8 +154,11 @@ def org_inferred_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def org_base_rebuild(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    settings: MartSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Replace the organisation base table and return it as stored."""
     table = org_base_table(spark, output_folder(spark, output_dir))
-    return table.replace(org_base(Extract(spark, source_dir)))
+    return table.replace(org_base(Extract(spark, source_dir, settings)))

@@ -10,20 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import local_date
-from martwright.functions.money import PAISE_PER_RUPEE
 from martwright.functions.rules import contains_any, first_match
 from martwright.operators.joins import in_role, lookup
 from martwright.plans.accounts import accounts
 from martwright.plans.lines import current_lines, lines_of, with_listing
-from martwright.plans.orders import ROLES, booked_orders, with_prepayment
+from martwright.plans.orders import ROLES, booked_orders, order_milestones, with_prepayment
+from martwright.settings import MartSettings
 from martwright.sources.extract import Extract
 from martwright.states import Order
 
-# What the names of the operator's own accounts and of test accounts contain.
-PARENT_COMPANY_MARK = "HOUSE PARENT"
-HOUSE_BRAND_MARK = "Housebrand"
-TEST_ACCOUNT_MARK = "Test-Org"
-
 # The local days on which two of the rules came into force.
 TERMINATED_SINCE = date(2019, 2, 1)
 FIRST_PARTY_SINCE = date(2019, 5, 1)
@@ -31,28 +26,25 @@ FIRST_PARTY_SINCE = date(2019, 5, 1)
 # Packing supplies are sold to sellers and aren't trade; the spelling is the catalogue's.
 PACKAGING_CATEGORY = "Fullfilment Material"
 
-# A buyer cancellation of more than a million rupees is taken for a fake order.
-CANCELLED_LIMIT_PAISE = 1_000_000 * PAISE_PER_RUPEE
-
 RULE_COUNT = 17
 KEEP_RULE = 8
 PACKAGING_RULE = 16
 
 
-def _order_rules() -> dict[int, Column]:
+def _order_rules(settings: MartSettings) -> dict[int, Column]:
     buyer, seller, status = F.col("buyer_org_name"), F.col("seller_org_name"), F.col("order_status")
-    day = local_date("ordered_at")
+    day = local_date("ordered_at", settings.zone)
 
     def listed(sheet: str) -> Column:
         return F.col(f"{sheet}_entry").isNotNull()
 
     return {
         1: F.col("order_type") == "EXCHANGE",
-        2: buyer.contains(PARENT_COMPANY_MARK),
-        3: buyer.contains(HOUSE_BRAND_MARK),
-        4: seller.contains(HOUSE_BRAND_MARK),
-        5: buyer.contains(TEST_ACCOUNT_MARK),
-        6: seller.contains(TEST_ACCOUNT_MARK),
+        2: buyer.contains(settings.parent_company_mark),
+        3: buyer.contains(settings.house_brand_mark),
+        4: seller.contains(settings.house_brand_mark),
+        5: buyer.contains(settings.test_account_mark),
+        6: seller.contains(settings.test_account_mark),
         7: F.col("order_tag_entry.value1").contains("Dummy"),
         KEEP_RULE: listed("keep_seller"),
         9: listed("drop_seller"),
@@ -73,13 +65,19 @@ def oversized_cancellations(extract: Extract) -> DataFrame:
         .where(F.col("order_status") == Order.BUYER_CANCEL)
         .groupBy("order_id")
         .agg(F.sum("total_order_sp_paise").alias("cancelled_paise"))
-        .where(F.col("cancelled_paise") > CANCELLED_LIMIT_PAISE)
+        .where(F.col("cancelled_paise") > extract.settings.cancelled_limit_paise)
     )
 
 
-def orders_with_payment_history(extract: Extract) -> DataFrame:
-    """Booked orders with what the rules need from their past; all of it is keyed by order."""
-    orders = with_prepayment(booked_orders(extract), extract)
+def orders_with_payment_history(extract: Extract, milestones: bool = False) -> DataFrame:
+    """Booked orders with what the rules need from their past; all of it is keyed by order.
+
+    The same pass over the state log can add the `milestones`.
+    """
+    if milestones:
+        orders = booked_orders(extract).join(order_milestones(extract), "order_id", "left")
+    else:
+        orders = with_prepayment(booked_orders(extract), extract)
     return orders.join(oversized_cancellations(extract), "order_id", "left")
 
 
@@ -88,16 +86,18 @@ def with_order_rule(orders: DataFrame, extract: Extract) -> DataFrame:
     listed = extract.sheets.attach(orders, "order_id", ["order_tag", "drop_order", "exempt_order"])
     listed = extract.sheets.attach(listed, "buyer_id", ["drop_buyer", "first_party"])
     listed = extract.sheets.attach(listed, "seller_id", ["keep_seller", "drop_seller"])
-    rule = first_match((matches, number) for number, matches in _order_rules().items())
+    rules = _order_rules(extract.settings)
+    rule = first_match((matches, number) for number, matches in rules.items())
     entries = set(listed.columns) - set(orders.columns)
     return listed.withColumn("order_rule", rule).drop(*entries)
 
 
-def screened_orders(extract: Extract) -> DataFrame:
+def screened_orders(extract: Extract, milestones: bool = False) -> DataFrame:
     """Booked orders with `order_rule`. Only the few names that a rule can match are looked up."""
-    marks = (PARENT_COMPANY_MARK, HOUSE_BRAND_MARK, TEST_ACCOUNT_MARK)
+    settings = extract.settings
+    marks = (settings.parent_company_mark, settings.house_brand_mark, settings.test_account_mark)
     names = accounts(extract).where(contains_any("org_name", marks)).select("org_id", "org_name")
-    orders = orders_with_payment_history(extract)
+    orders = orders_with_payment_history(extract, milestones)
     for role in ROLES:
         orders = lookup(orders, in_role(names, role, org_id=f"{role}_id"), f"{role}_id")
     return with_order_rule(orders, extract)

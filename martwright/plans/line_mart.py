@@ -1,9 +1,10 @@
 """The line mart: everything known about each booked order line, in 106 columns.
 
-Facts are gathered at their own grain first: per order, per shipment, per sales unit. The lines
+Facts are gathered and staged at their own grain first: per order, per shipment, per line. The lines
 pass the narrow lookups while they are narrow themselves, and meet the wide order facts last.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,13 +45,15 @@ from martwright.plans.orders import (
 from martwright.plans.shipments import (
     goods_invoices,
     main_logistics_charges,
+    shipment_facts,
     shipment_milestones,
+    with_fulfillment_item,
     with_shipment,
 )
-from martwright.settings import DEFAULT_AS_OF
+from martwright.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, MartSettings
 from martwright.sources.extract import Extract
 from martwright.sources.tables import Table
-from martwright.staging import output_folder
+from martwright.staging import Workspace, output_folder
 from martwright.states import Order
 
 # The columns of the line mart, in the order that its readers expect.
@@ -89,7 +92,8 @@ def classified_lines(
     """
     orders = screened_orders(extract) if orders is None else orders
     lines = current_lines(extract) if lines is None else lines
-    orders = with_seller_category(with_order_calendar(orders, as_of), extract)
+    orders = with_order_calendar(orders, as_of, extract.settings.zone)
+    orders = with_seller_category(orders, extract)
     return with_category_fallback(screened_lines(with_mart_ids(orders), lines, extract))
 
 
@@ -100,12 +104,6 @@ def mart_core(
     return with_amounts(classified_lines(extract, orders, lines))
 
 
-def with_shipment_facts(lines: DataFrame, extract: Extract) -> DataFrame:
-    """Add all that the marts show of a line's shipment."""
-    facts = main_logistics_charges(extract), goods_invoices(extract), shipment_milestones(extract)
-    return with_shipment(lines, extract, *facts)
-
-
 def free_shipping() -> Column:
     """Whether someone other than the buyer is known to pay for the line's shipment."""
     return flag(F.col("payer_org_id") != F.col("buyer_org_id"), "Yes", "No")
@@ -116,27 +114,35 @@ def confirmed_delivery() -> Column:
     return F.when(F.col("order_status") == Order.DELIVERED, F.col("delivered"))
 
 
-def _with_order_facts(orders: DataFrame, extract: Extract) -> DataFrame:
-    orders = lookup(orders, first_order_categories(extract), "buyer_id")
-    orders = with_order_rule(with_parties(orders, extract), extract)
-    orders = orders.join(order_milestones(extract), "order_id", "left")
-    orders = orders.join(delivery_addresses(extract), "order_id", "left")
-    return with_notes(with_tags(orders, extract))
+def _order_facts(extract: Extract) -> DataFrame:
+    orders = with_parties(orders_with_payment_history(extract, milestones=True), extract)
+    return with_notes(with_tags(with_order_rule(orders, extract), extract)).drop("extra_data")
 
 
-def line_mart(extract: Extract, as_of: date, since: date | None = None) -> DataFrame:
-    """The line mart, or just its orders from the local day `since` on.
+def line_mart(
+    extract: Extract,
+    as_of: date,
+    work: Workspace,
+    first_categories: Callable[[], DataFrame] | None = None,
+) -> DataFrame:
+    """The line mart of all orders in `extract`, from tables staged in `work`.
 
-    Those rows are the same either way: a buyer's first order is always sought in all history.
+    If the extract doesn't hold its buyers' whole history, `first_categories` has to build their
+    `first_order_categories`.
     """
-    orders, lines = orders_with_payment_history(extract), current_lines(extract)
-    if since is not None:
-        recent = local_date("ordered_at") >= since
-        orders = orders.where(recent)
-        lines = lookup(lines, booked_orders(extract).where(recent), "order_id", "left_semi")
-    lines = lookup(with_shipment_facts(lines, extract), latest_weights(extract), "sku_id")
-    lines = with_amounts(with_promotion(with_line_calendar(lines)))
-    mart = classified_lines(extract, _with_order_facts(orders, extract), lines, as_of)
+    zone = extract.settings.zone
+    orders, addresses, shipments, lines, *given = work.store_side_by_side(
+        lambda: _order_facts(extract),
+        lambda: delivery_addresses(extract),
+        lambda: shipment_facts(extract, work),
+        lambda: with_fulfillment_item(current_lines(extract), extract),
+        *filter(None, [first_categories]),
+    )
+    [firsts] = given or [first_order_categories(orders, lines, extract)]
+    orders = lookup(orders, firsts, "buyer_id").join(addresses, "order_id", "left")
+    lines = lookup(lookup(lines, latest_weights(extract), "sku_id"), shipments, "shipment_group_id")
+    lines = with_amounts(with_promotion(with_line_calendar(lines, zone)))
+    mart = classified_lines(extract, orders, lines, as_of)
     derived = {
         "true_category_buyer": true_category_buyer("listing_category"),
         "free_shipping": free_shipping(),
@@ -154,7 +160,8 @@ def line_shipping(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each booked line's shipment, when it left and arrived, and whether shipping was free."""
     extract = Extract(spark, source_dir)
     orders = with_mart_ids(booked_orders(extract))
-    return lines_of(orders, with_shipment_facts(current_lines(extract), extract)).select(
+    facts = main_logistics_charges(extract), goods_invoices(extract), shipment_milestones(extract)
+    return lines_of(orders, with_shipment(current_lines(extract), extract, *facts)).select(
         "order_line_id",
         "shipment_group_id",
         "shipment_status",
@@ -166,8 +173,13 @@ def line_shipping(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def line_mart_rebuild(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    settings: MartSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Replace the line mart and return it as stored."""
     table = line_mart_table(spark, output_folder(spark, output_dir))
-    return table.replace(line_mart(Extract(spark, source_dir), as_of))
+    with Workspace(spark) as work:
+        return table.replace(line_mart(Extract(spark, source_dir, settings), as_of, work))

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import local_seconds, midnight, moment, month_label, week_label
@@ -14,8 +14,9 @@ from martwright.operators.joins import lookup
 from martwright.operators.nested import explode_fields, only_fields
 from martwright.plans.accounts import located_accounts
 from martwright.plans.orders import booked_orders
-from martwright.settings import DEFAULT_AS_OF
+from martwright.settings import DEFAULT_AS_OF, LOCAL_ZONE
 from martwright.sources.extract import Extract
+from martwright.staging import materialize
 from martwright.states import Line
 
 # Days at the turn of the year that the business moved into another reporting week.
@@ -112,10 +113,10 @@ def reporting_week(day: Column) -> Column:
     return first_match(moved, default=week_label(day))
 
 
-def with_order_calendar(orders: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def with_order_calendar(orders: DataFrame, as_of: date, zone: str = LOCAL_ZONE) -> DataFrame:
     """Add the order's local time, day, reporting week and month, and its cold flag."""
     local_time = F.col("order_date_time")
-    return orders.withColumn("order_date_time", local_seconds("ordered_at")).withColumns(
+    return orders.withColumn("order_date_time", local_seconds("ordered_at", zone)).withColumns(
         {
             "order_date": midnight(local_time),
             "order_wk": reporting_week(local_time),
@@ -125,11 +126,10 @@ def with_order_calendar(orders: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataF
     )
 
 
-def with_line_calendar(lines: DataFrame) -> DataFrame:
+def with_line_calendar(lines: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Add the local time and day on which the line was entered."""
-    return lines.withColumn("order_line_created_at", local_seconds("line_created_at")).withColumn(
-        "order_line_created_date", midnight("order_line_created_at")
-    )
+    timed = lines.withColumn("order_line_created_at", local_seconds("line_created_at", zone))
+    return timed.withColumn("order_line_created_date", midnight("order_line_created_at"))
 
 
 def with_listing(lines: DataFrame, extract: Extract) -> DataFrame:
@@ -175,21 +175,23 @@ def with_promotion(lines: DataFrame) -> DataFrame:
     return lines.withColumn("is_promoted", flag(decimal_number("ad_group_id") >= 1, 1, 0))
 
 
-def first_order_categories(extract: Extract) -> DataFrame:
-    """Per buyer, the listing categories of its very first order, null being one of them.
+def earliest_orders(orders: DataFrame) -> DataFrame:
+    """Each buyer's first of `orders`, or all those that tie for it. Reads `orders` twice."""
+    debuts = orders.groupBy("buyer_id").agg(F.min("ordered_at").alias("ordered_at"))
+    return lookup(orders, debuts, ["buyer_id", "ordered_at"], "left_semi")
+
 
-    The window and the list hold one entry per category, however much the buyer orders.
+def first_order_categories(orders: DataFrame, lines: DataFrame, extract: Extract) -> DataFrame:
+    """Per buyer, the listing categories of its first order with lines, null being one of them.
+
+    Pass stored booked `orders` and current `lines`. Only first orders' lines meet the listings.
     """
-    first_purchases = (
-        with_listing(booked_lines(extract), extract)
-        .groupBy("buyer_id", "category")
-        .agg(F.min("ordered_at").alias("first_at"))
-    )
+    orders = orders.select("order_id", "buyer_id", "ordered_at")
+    firsts = earliest_orders(orders.join(lines.select("order_id").distinct(), "order_id"))
     return (
-        first_purchases.withColumn("debut", F.min("first_at").over(Window.partitionBy("buyer_id")))
-        .where(F.col("first_at") == F.col("debut"))
+        with_listing(lines_of(firsts, lines.select("order_id", "listing_id")), extract)
         .groupBy("buyer_id")
-        .agg(F.collect_list(F.struct("category")).alias("first_categories"))
+        .agg(F.collect_set(F.struct("category")).alias("first_categories"))
     )
 
 
@@ -263,8 +265,10 @@ def line_promotions(spark: SparkSession, source_dir: str) -> DataFrame:
 def line_true_category_buyer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each booked line is in a category that brought its buyer to the marketplace."""
     extract = Extract(spark, source_dir)
-    orders = lookup(booked_orders(extract), first_order_categories(extract), "buyer_id")
-    return lines_of(orders, with_listing(current_lines(extract), extract)).select(
+    orders = materialize(booked_orders(extract).select("order_id", "buyer_id", "ordered_at"))
+    lines = materialize(current_lines(extract).select("order_line_id", "order_id", "listing_id"))
+    orders = lookup(orders, first_order_categories(orders, lines, extract), "buyer_id")
+    return lines_of(orders, with_listing(lines, extract)).select(
         "order_line_id", true_category_buyer("category").alias("true_category_buyer")
     )
 

@@ -22,6 +22,7 @@ PARTY_FIELDS = ("org_name", "city", "state", "pincode", "phone")
 
 # The second value of the seller tag sheet for a seller that supplies other traders.
 DISTRIBUTION = "Distribution"
+PREPAYMENT = "PREPAYMENT"
 
 
 def is_booked() -> Column:
@@ -70,7 +71,7 @@ def with_prepayment(orders: DataFrame, extract: Extract) -> DataFrame:
         .where(F.col("new_state") == Order.PAYMENT_OPEN)
         .select(F.col("entity_id").alias("order_id"))
         .distinct()
-        .withColumn("prepayment_tag", F.lit("PREPAYMENT"))
+        .withColumn("prepayment_tag", F.lit(PREPAYMENT))
     )
     return orders.join(prepaid, "order_id", "left")
 
@@ -101,23 +102,24 @@ def with_notes(orders: DataFrame) -> DataFrame:
         cancel_reason="cancel_reason",
         buyer_remarks="buyer_remarks",
     )
-    return orders.select("*", fields).withColumns(
+    return orders.select("*", *fields).withColumns(
         {name: one_line(name) for name in ("cancel_reason", "buyer_remarks")}
     )
 
 
 def order_milestones(extract: Extract) -> DataFrame:
-    """One row per order in the state log, with its milestones as local time text."""
+    """Per order in the state log, its milestones as local time text and its `prepayment_tag`."""
     log = extract.table("state_transitions").where(F.col("new_state").startswith(Order.PREFIX))
-    cancelled = last_time(Order.BUYER_CANCEL, Order.SELLER_CANCEL)
+    cancelled, zone = last_time(Order.BUYER_CANCEL, Order.SELLER_CANCEL), extract.settings.zone
     return state_times(
         log,
         "order_id",
-        rts=local_text(first_time(Order.READY)),
-        order_hold_date=local_text(last_time(Order.HOLD)),
-        order_expired_date=local_text(last_time(Order.EXPIRED)),
-        cancellation_time=local_text(cancelled),
-        cancelation_day=local_date(cancelled).cast("string"),
+        rts=local_text(first_time(Order.READY), zone),
+        order_hold_date=local_text(last_time(Order.HOLD), zone),
+        order_expired_date=local_text(last_time(Order.EXPIRED), zone),
+        cancellation_time=local_text(cancelled, zone),
+        cancelation_day=local_date(cancelled, zone).cast("string"),
+        prepayment_tag=F.when(first_time(Order.PAYMENT_OPEN).isNotNull(), PREPAYMENT),
     )
 
 
@@ -203,4 +205,4 @@ def order_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_state_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """When each order first became ready, and was last held, expired or cancelled."""
-    return order_milestones(Extract(spark, source_dir))
+    return order_milestones(Extract(spark, source_dir)).drop("prepayment_tag")

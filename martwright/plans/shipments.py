@@ -1,5 +1,7 @@
 """What is known per shipment: its lines, milestones, goods invoice and logistics charges."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,10 @@ from martwright.operators.joins import lookup
 from martwright.operators.nested import explode_fields
 from martwright.operators.state_log import first_time, first_times, last_time, state_times
 from martwright.plans.orders import newest_plan, with_lane
+from martwright.settings import DEFAULT_SETTINGS, MartSettings
 from martwright.sources.extract import Extract
 from martwright.sources.tables import Table
-from martwright.staging import output_folder
+from martwright.staging import Workspace, output_folder
 from martwright.states import Shipment
 
 GOODS_INVOICE = "GOODS"
@@ -60,9 +63,8 @@ def shipment_milestones(extract: Extract) -> DataFrame:
         "delivered": last_time(Shipment.DELIVERED),
     }
     log = extract.table("state_transitions").where(F.col("new_state").startswith(Shipment.PREFIX))
-    return state_times(
-        log, "shipment_group_id", **{name: local_text(time) for name, time in milestones.items()}
-    )
+    shown = {name: local_text(time, extract.settings.zone) for name, time in milestones.items()}
+    return state_times(log, "shipment_group_id", **shown)
 
 
 def shipment_journeys(extract: Extract) -> DataFrame:
@@ -81,7 +83,8 @@ def shipment_journeys(extract: Extract) -> DataFrame:
     )
 
 
-def _invoice_links(extract: Extract) -> DataFrame:
+def invoice_links(extract: Extract) -> DataFrame:
+    """One row per link of a current shipment to an invoice, active or not."""
     return explode_fields(
         extract.current("shipment_groups"),
         "invoice_links",
@@ -90,10 +93,11 @@ def _invoice_links(extract: Extract) -> DataFrame:
     )
 
 
-def goods_invoices(extract: Extract) -> DataFrame:
+def goods_invoices(extract: Extract, links: DataFrame | None = None) -> DataFrame:
     """Each shipment that has an actively linked goods invoice, with the largest of them."""
+    links = invoice_links(extract) if links is None else links
     goods = extract.current("invoices").where(F.col("invoice_type") == GOODS_INVOICE)
-    candidates = lookup(active_only(_invoice_links(extract)), goods, "invoice_id", "inner")
+    candidates = lookup(active_only(links), goods, "invoice_id", "inner")
     largest = top_row(
         candidates, "shipment_group_id", F.desc("amount_in_paisa"), F.desc("invoice_id")
     )
@@ -105,26 +109,27 @@ def goods_invoices(extract: Extract) -> DataFrame:
         F.col("invoice_ref_id").alias("seller_invoice_id"),
         rupees("amount_in_paisa").alias("sg_amount"),
         "num_of_items",
-        local_text("created_at").alias("invoice_date"),
+        local_text("created_at", extract.settings.zone).alias("invoice_date"),
     )
 
 
-def _logistics_by(extract: Extract, invoices: DataFrame, *parties: str) -> DataFrame:
+def _logistics_by(links: DataFrame, invoices: DataFrame, *parties: str) -> DataFrame:
     """Logistics `invoices` summed per shipment and `parties`, once per link, active or not."""
     freight = invoices.where(F.col("invoice_type") == LOGISTICS_INVOICE)
     return (
-        lookup(_invoice_links(extract), freight, "invoice_id", "inner")
+        lookup(links, freight, "invoice_id", "inner")
         .groupBy("shipment_group_id", *parties)
         .agg(F.sum("amount_in_paisa").alias("logistics_paise"))
     )
 
 
-def main_logistics_charges(extract: Extract) -> DataFrame:
+def main_logistics_charges(extract: Extract, links: DataFrame | None = None) -> DataFrame:
     """The one payer and amount per shipment that the line mart shows: the largest.
 
     The line mart has always counted every version of an invoice here, superseded and deleted ones
     too. Finance works from `logistics_charges`, which counts current invoices only.
     """
+    links = invoice_links(extract) if links is None else links
     versions = (
         extract.table("invoices")
         .select("invoice_id", "updated_at", "invoice_type", "buyer_org_id", "amount_in_paisa")
@@ -135,7 +140,7 @@ def main_logistics_charges(extract: Extract) -> DataFrame:
         F.sum("amount_in_paisa").alias("amount_in_paisa")
     )
     largest = top_row(
-        _logistics_by(extract, invoices, "buyer_org_id"),
+        _logistics_by(links, invoices, "buyer_org_id"),
         "shipment_group_id",
         F.desc("logistics_paise"),
         F.asc_nulls_last("buyer_org_id"),
@@ -149,7 +154,8 @@ def main_logistics_charges(extract: Extract) -> DataFrame:
 
 def logistics_charges(extract: Extract) -> DataFrame:
     """Current logistics invoices summed by shipment, payer and issuer."""
-    charges = _logistics_by(extract, extract.current("invoices"), "buyer_org_id", "seller_org_id")
+    invoices = extract.current("invoices")
+    charges = _logistics_by(invoice_links(extract), invoices, "buyer_org_id", "seller_org_id")
     return charges.select(
         "shipment_group_id",
         rupees("logistics_paise").alias("logistics_amount"),
@@ -158,16 +164,27 @@ def logistics_charges(extract: Extract) -> DataFrame:
     )
 
 
+def _merged(*facts: DataFrame) -> DataFrame:
+    return reduce(lambda left, right: left.join(right, "shipment_group_id", "full"), facts)
+
+
+def shipment_facts(extract: Extract, work: Workspace) -> DataFrame:
+    """All that the marts show of each shipment."""
+    links = work.store(invoice_links(extract))
+    invoiced = main_logistics_charges(extract, links), goods_invoices(extract, links)
+    return _merged(*invoiced, shipment_milestones(extract))
+
+
+def with_fulfillment_item(lines: DataFrame, extract: Extract) -> DataFrame:
+    return lines.join(latest_items(extract), "order_line_id", "left")
+
+
 def with_shipment(lines: DataFrame, extract: Extract, *facts: DataFrame) -> DataFrame:
     """Add each line's fulfilment item, and `facts` that have one row per shipment.
 
     The facts are merged first, so the lines are shuffled by shipment only once.
     """
-    lines = lines.join(latest_items(extract), "order_line_id", "left")
-    merged, *others = facts
-    for other in others:
-        merged = merged.join(other, "shipment_group_id", "full")
-    return lookup(lines, merged, "shipment_group_id")
+    return lookup(with_fulfillment_item(lines, extract), _merged(*facts), "shipment_group_id")
 
 
 def logistics_charge_table(spark: SparkSession, output_dir: str) -> Table:
@@ -195,8 +212,11 @@ def shipment_logistics_charge(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def logistics_charge_dump(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    settings: MartSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Replace finance's table of logistics charges and return it as stored."""
     table = logistics_charge_table(spark, output_folder(spark, output_dir))
-    return table.replace(logistics_charges(Extract(spark, source_dir)))
+    return table.replace(logistics_charges(Extract(spark, source_dir, settings)))

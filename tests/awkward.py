@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from martwright.states import Order, Shipment
 from tests.builders import order, transition
 
-BROKEN_JSON = ('{"cut', "", "[]", "null")
+BROKEN_JSON = ('{"cut', "", "[]", "null", "{},0] {}")
 
 # Year ends, local midnights, cutoff days, and times in a daylight saving gap of the test session.
 EDGES = """
@@ -80,7 +80,8 @@ class _Maker:
     def document(self, **fields):
         kept = {name: value for name, value in fields.items() if self.random.random() < 0.93}
         text = json.dumps(kept, separators=(",", ":"), ensure_ascii=False)
-        return self.maybe(*[text] * 30, *BROKEN_JSON)
+        nearly_sound = text.replace('"', "'"), text + "}x"
+        return self.maybe(*[text] * 27, *nearly_sound, *BROKEN_JSON)
 
     def versions(self, key: str, ids: list[str], make) -> list[dict]:
         rows = []

@@ -59,11 +59,37 @@ def test_only_decimal_text_is_a_number(check):
 
 def test_json_objects_are_told_from_other_text(check):
     # The broken documents are made up for the test.
-    sound = ["{}", ' {"a":[1]}\n', """{"it's":1}"""]
+    sound = ["{}", ' {"a":[1]}\n', """{"it's":1}""", """{"a":"it's","a":2}"""]
+    sound.append('{"a":"%s"}' % ("\\n" * 50_000))
     broken = ['{"a"', "[]", "7", "", "{} x", "{}{}", "{},{}", "{},0]", "{'a':1}", '{"a":"\t"}']
+    broken += ["{},0] {}", "{}] {}", '{"a":1,}', '{"a":01}', '{"a":NaN}', '{"a":"\\x"}']
     check(documents.is_json_object, "string", [(x, x in sound) for x in sound + broken])
 
 
+def test_a_broken_document_has_no_fields(check):
+    # The broken documents are made up for the test.
+    broken = ["{'a':'x'}", '{"a":"x"}}x', '{"a":"x"} {}', '{"a":"x"},0] {}', '{"a":"x","b":}', None]
+    cases = [(text, None) for text in broken] + [("""{"a":"it's","a":2}""", "it's")]
+    check(lambda x: documents.json_field(x, "a"), "string", cases)
+    check(lambda x: documents.json_fields(x, value="a")[0], "string", cases)
+
+
+def test_numbers_keep_the_text_that_they_were_written_in(check):
+    values = ["7.50", "12345678.5", "1e3", "-0", "7", "true", '[1.50,"2",{"b":-1E-2}]']
+    cases = [('{"1\\"2":3,"a":%s}' % value, value) for value in values]
+    check(lambda x: documents.json_field(x, "a"), "string", [*cases, ('{"a":"7.50"}', "7.50")])
+
+
+def test_a_named_zone_follows_its_daylight_saving(check):
+    cases = [
+        (at("2020-03-29 00:59:59"), "2020-03-29 01:59:59"),
+        (at("2020-03-29 01:00:00"), "2020-03-29 03:00:00"),
+    ]
+    check(lambda x: dates.local_text(x, "Europe/Berlin"), "timestamp_ntz", cases)
+    behind = [(at("2020-03-29"), "2020-03-28 20:30:00")]
+    check(lambda x: dates.local_text(x, "-03:30"), "timestamp_ntz", behind)
+
+
 def test_a_rare_field_is_found_under_an_escaped_name(check):
     cases = [('{"a":{"id":7}}', "7"), ('{"a":{"\\u0069d":"8"}}', "8"), ('{"a":{}}', None)]
     check(lambda x: documents.rare_json_field(x, "a.id"), "string", cases)

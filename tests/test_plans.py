@@ -1,15 +1,20 @@
-"""The shape of the line mart's plan when, as on a cluster, no source is small enough to copy."""
+"""The shape of the marts' plans when, as on a cluster, no source is small enough to copy."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
+from datetime import date
 
 import pytest
 
-from martwright.plans.line_mart import line_mart
+from martwright.plans.enriched_mart import enriched_mart
+from martwright.plans.line_mart import line_mart, line_mart_rebuild
+from martwright.plans.monetization import finance_mart
+from martwright.plans.narrowing import extract_for, orders_dated_from
+from martwright.plans.shipments import logistics_charges
 from martwright.settings import DEFAULT_AS_OF
 from martwright.sources.extract import Extract
+from martwright.sources.schemas import VERSIONED_IDS
 from martwright.sources.sheets import BROADCAST_LIMIT_BYTES, Sheets
+from martwright.staging import Workspace
 
 
 @pytest.fixture
@@ -21,28 +26,72 @@ def plan_of(settings):
             "spark.sql.maxMetadataStringLength": "5000",
         }
     )
+    return lambda rows: rows._jdf.queryExecution().executedPlan().toString()
 
-    def explain(rows) -> str:
-        with redirect_stdout(StringIO()) as text:
-            rows.explain()
-        return text.getvalue()
+
+@pytest.fixture
+def plans_of(spark, plan_of):
+    """The plans of all that a function stages in a workspace and of its result, none being run."""
+    plans = []
+
+    class Rehearsal(Workspace):
+        def store(self, rows):
+            plans.append(plan_of(rows))
+            return super().store(rows.limit(0))
+
+    def explain(build) -> list[str]:
+        with Rehearsal(spark) as work:
+            plans.append(plan_of(build(work)))
+        return plans
 
     return explain
 
 
-def test_the_line_mart_prunes_its_scans_and_broadcasts_only_the_sheets(spark, awkward, plan_of):
-    plan = plan_of(line_mart(Extract(spark, awkward), DEFAULT_AS_OF))
+@pytest.fixture(scope="module")
+def mart(spark, awkward):
+    return line_mart_rebuild(spark, awkward)
+
+
+def scans(plan: str, table: str) -> list[str]:
+    return [step for step in plan.splitlines() if "FileScan" in step and f"/{table}" in step]
+
+
+def test_the_line_mart_prunes_its_scans_and_broadcasts_only_the_sheets(spark, awkward, plans_of):
+    plans = plans_of(lambda work: line_mart(Extract(spark, awkward), DEFAULT_AS_OF, work))
+    plan = "\n".join(plans)
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
     sources = re.findall(r"\+- BroadcastExchange.*\n(?:.* Project .*\n)*(.*)", plan)
     assert sources and all("Aggregate(keys=[key1" in source for source in sources)
-    assert plan.count("mapping_sheets") == 2
+    assert max(len(scans(each, "mapping_sheets")) for each in plans) == 2
 
-    line_scans = [step for step in plan.splitlines() if "order_lines.parquet" in step]
-    assert len(line_scans) == 2
-    assert all("EqualTo(current_active,1)" in scan for scan in line_scans)
+    [line_scan] = scans(plan, "order_lines")
+    assert "EqualTo(current_active,1)" in line_scan
+    assert (len(scans(plan, "shipment_groups")), len(scans(plan, "state_transitions"))) == (1, 2)
     assert "tax_line_id" not in plan and "invoice_lines" not in plan
 
 
+def test_the_enrichment_scans_the_mart_four_times(spark, awkward, mart, plans_of):
+    plan = "\n".join(plans_of(lambda work: enriched_mart(Extract(spark, awkward), mart, work)))
+    assert (len(scans(plan, "line_mart")), len(scans(plan, "invoices"))) == (4, 1)
+
+
+def test_the_finance_mart_explodes_the_commissions_once(spark, awkward, mart, plans_of):
+    extract = Extract(spark, awkward)
+    plans = plans_of(lambda work: finance_mart(extract, mart, logistics_charges(extract), work))
+    assert len(scans("\n".join(plans), "order_commissions")) == 1
+
+
+def test_a_refresh_pushes_its_date_down_and_narrows_before_deduplicating(spark, awkward, plan_of):
+    extract = Extract(spark, awkward)
+    order_ids = orders_dated_from(extract, date(2020, 8, 5))
+    assert "GreaterThanOrEqual(created_at,2020-08-04" in plan_of(order_ids)
+    with Workspace(spark) as work:
+        part = extract_for(extract, work.store(order_ids), work)
+        for name in VERSIONED_IDS:
+            plan = plan_of(part.current(name))
+            assert plan.rindex("Window") < plan.index("LeftSemi"), name
+
+
 def test_sheets_of_unknown_or_great_size_are_not_broadcast(spark, awkward, plan_of):
     entries = Extract(spark, awkward).table("mapping_sheets")
     orders = Extract(spark, awkward).table("seller_orders")

@@ -1,6 +1,6 @@
 """Tables kept up to date from files as they land.
 
-No job drops a row for being late, so none uses a watermark. What a job has to remember row by row
-is appended to journal tables. Large results are stored by month, and a batch rewrites only the
-months that it touches.
+No job drops a row for being late, so none uses a watermark. What a job has to remember per id is
+in Spark's keyed state, or in a journal of which a batch reads just the days that it touches. Large
+results are change logs: a batch appends the rows that it changes, and readers see the last of each.
 """

@@ -1,4 +1,8 @@
-"""Daily demand per category, counting each order line as it was first entered."""
+"""Daily demand per category, counting each order line as it was first entered.
+
+Spark's keyed state holds each line's earliest version. What was counted also goes into a journal,
+which is read only for a line whose earlier version comes after a later one, and only on its days.
+"""
 
 from datetime import timedelta
 
@@ -7,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.functions.dates import local_date
-from martwright.operators.dedupe import top_row
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, matching
 from martwright.sources.tables import Table
-from martwright.streaming.runner import add_once, append_once, start_batches
+from martwright.sources.updates import days_of, read_days
+from martwright.streaming.runner import add_once, append_once, keyed_state, start_batches
 
 TOTAL_KEYS = ("line_date", "category")
 FIGURES = ("line_count", "units", "amount_paise")
@@ -20,26 +24,41 @@ def _demand_table(spark: SparkSession, output_dir: str) -> Table:
     return Table(spark, f"{output_dir}/category_demand")
 
 
-def _entries(batch: DataFrame, listings: DataFrame, journal: Table) -> DataFrame:
-    """The lines whose earliest version so far is in `batch`.
-
-    `added` is what that version counts; `taken_back` is what a later one was counted as before.
-    """
-    added = F.struct(
+def _earliest_versions(lines: DataFrame) -> DataFrame:
+    """The lines whose earliest version so far came in the current batch, with that version."""
+    day = local_date("created_at")
+    version = F.struct(
         "updated_at",
-        local_date("created_at").alias("line_date"),
-        "category",
-        F.lit(1).alias("line_count"),
+        "batch_at",
+        day.alias("line_date"),
+        "listing_id",
         "units",
         F.col("order_line_sp_paise").alias("amount_paise"),
     )
-    categorised = lookup(batch, listings.select("listing_id", "category"), "listing_id")
-    offered = top_row(categorised, "order_line_id", "updated_at").select(
-        "order_line_id", added.alias("added")
+    return (
+        lines.withColumn("batch_at", F.current_timestamp())
+        .groupBy("order_line_id")
+        .agg(
+            F.min(version).alias("earliest"),
+            (F.min("batch_at") != F.max("batch_at")).alias("met_before"),
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
+        )
+        .where(F.col("earliest.batch_at") == F.current_timestamp())
+        .select("order_line_id", "met_before", "first_day", "last_day", "earliest.*")
     )
-    earlier = journal.read() if journal.exists else offered.limit(0)
+
+
+def _entries(batch: DataFrame, listings: DataFrame, journal: Table) -> DataFrame:
+    """`added` is what a line counts now; `taken_back` is what it was counted as before."""
+    added = F.struct("updated_at", *TOTAL_KEYS, F.lit(1).alias("line_count"), *FIGURES[1:])
+    categorised = lookup(batch, listings.select("listing_id", "category"), "listing_id")
+    offered = categorised.select("order_line_id", "line_date", added.alias("added"))
+    displacing, earlier = batch.where("met_before"), offered.limit(0)
+    if journal.exists:
+        earlier = read_days(journal, days_of(displacing, "first_day", "last_day"))
     counted = (
-        earlier.join(offered, "order_line_id", "left_semi")
+        matching(earlier, displacing.select("order_line_id"))
         .groupBy("order_line_id")
         .agg(F.min("added").alias("taken_back"))
     )
@@ -56,20 +75,23 @@ def _movements(entries: DataFrame) -> DataFrame:
 
 
 def count_demand(
-    lines: DataFrame, listings: DataFrame, output_dir: str, every: timedelta | None = None
+    lines: DataFrame,
+    listings: DataFrame,
+    output_dir: str,
+    every: timedelta | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the demand totals up to date from a stream of raw lines and a table of listings."""
     spark = lines.sparkSession
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        journal = Table(spark, f"{output_dir}/counted_lines")
+        journal = Table(spark, f"{output_dir}/counted_lines", month_of="line_date")
         entries = append_once(journal, _entries(batch, listings, journal), batch_id)
         add_once(_demand_table(spark, output_dir), _movements(entries), TOTAL_KEYS, batch_id)
 
-    versions = lines.select(
-        "order_line_id", "updated_at", "created_at", "listing_id", "units", "order_line_sp_paise"
-    )
-    return start_batches(versions, count, f"{output_dir}/progress/category_demand", every)
+    progress_dir = f"{output_dir}/progress/category_demand"
+    with keyed_state(spark, state_partitions):
+        return start_batches(_earliest_versions(lines), count, progress_dir, every)
 
 
 def category_demand(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from martwright.functions.rules import first_match, flag
 from martwright.operators.joins import matching
 from martwright.settings import DEFAULT_AS_OF
 from martwright.sources.tables import Table
-from martwright.sources.updates import months_of, replace_keys
+from martwright.sources.updates import days_of, read_days
 from martwright.states import Order
+from martwright.streaming.change_log import ChangeLog
 from martwright.streaming.runner import append_once, start_batches
 
 DISPATCH_LIMIT = timedelta(hours=48)
@@ -47,30 +48,31 @@ def _with_outcome(orders: DataFrame, as_of: date) -> DataFrame:
     return orders.withColumn("outcome", outcome)
 
 
-def _outcome_table(spark: SparkSession, output_dir: str) -> Table:
-    return Table(spark, f"{output_dir}/dispatch_outcomes", month_of="ordered_at")
+def _outcome_log(spark: SparkSession, output_dir: str) -> ChangeLog:
+    table = Table(spark, f"{output_dir}/dispatch_outcomes", month_of="ordered_at")
+    return ChangeLog(table, ["order_id", "ordered_at"])
 
 
 def _match_batch(batch: DataFrame, batch_id: int, output_dir: str, as_of: date) -> None:
     spark = batch.sparkSession
     events = Table(spark, f"{output_dir}/ready_events", month_of="time")
-    outcomes = _outcome_table(spark, output_dir)
+    outcomes = _outcome_log(spark, output_dir)
     append_once(events, batch.where("is_ready"), batch_id)
 
     time, limit = F.col("time"), F.lit(DISPATCH_LIMIT)
-    months = months_of(batch, time - limit, time, time + limit)
+    days = days_of(batch, time - limit, time + limit)
     touched = batch.select("order_id")
     moments = (
         batch.where("NOT is_ready")
-        .union(matching(events.read(months), touched))
+        .union(matching(read_days(events, days), touched))
         .withColumn("ready_at", F.lit(None).cast("timestamp_ntz"))
     )
-    if outcomes.exists:
-        reopened = matching(outcomes.read(months), touched)
+    if outcomes.table.exists:
+        reopened = outcomes.read_before(batch_id, days, touched)
         moments = moments.unionByName(
             reopened.selectExpr("order_id", "ordered_at AS time", "false AS is_ready", "ready_at")
         )
-    replace_keys(outcomes, months, touched, _with_outcome(first_ready_in_time(moments), as_of))
+    outcomes.apply(batch_id, _with_outcome(first_ready_in_time(moments), as_of))
 
 
 def watch_dispatch(
@@ -97,4 +99,4 @@ def dispatch_outcomes(
     spark: SparkSession, output_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The stored outcomes; an order stored as 'open' reads as 'missed' once `as_of` is too late."""
-    return _with_outcome(_outcome_table(spark, output_dir).read(), as_of)
+    return _with_outcome(_outcome_log(spark, output_dir).read(), as_of)

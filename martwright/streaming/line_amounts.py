@@ -1,8 +1,8 @@
 """Priced order lines from the streams of order and line changes.
 
 Either side may come first or be corrected a year later, which rules out a join with a time limit.
-Instead the few columns that matter of each active version go into a journal, and a batch prices
-again just the lines that it touches.
+So each side has a change log of its latest active versions, and the two meet on reading. A batch
+reads nothing stored, and an order's change is one row however many lines it has.
 """
 
 from datetime import timedelta
@@ -12,64 +12,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.dedupe import active_only, latest_versions
-from martwright.operators.joins import matching
 from martwright.plans.lines import AMOUNT_COLUMNS, line_versions, lines_of, with_amounts
 from martwright.plans.orders import is_booked
 from martwright.sources.tables import Table
-from martwright.sources.updates import months_of, replace_keys
-from martwright.staging import staged
-from martwright.streaming.runner import append_once, start
+from martwright.streaming.change_log import ChangeLog
+from martwright.streaming.runner import start_batches
 
 ORDER_FIELDS = ("order_id", "order_status", "order_type", "updated_at")
 LINE_FIELDS = """
     order_line_id order_id order_line_status unit_qty per_unit_sp_paise order_line_sp_paise
-    taxes_paise line_created_at updated_at
+    taxes_paise updated_at
 """.split()
 
 
-def _priced_table(spark: SparkSession, output_dir: str) -> Table:
-    return Table(spark, f"{output_dir}/priced_lines", month_of="line_created_at")
-
-
-def _orders_and_lines(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    is_line = F.col("order_line_id").isNotNull()
-    orders, lines = versions.where(~is_line), versions.where(is_line)
-    return orders.select(*ORDER_FIELDS), lines.select(*LINE_FIELDS)
-
-
-def _reprice(batch: DataFrame, journal: DataFrame, table: Table) -> None:
-    new_orders, new_lines = _orders_and_lines(batch)
-    all_orders, all_lines = _orders_and_lines(journal)
-    touched = new_lines.union(matching(all_lines, new_orders.select("order_id")))
-    with staged(matching(all_lines, touched.select("order_line_id"))) as versions:
-        orders = latest_versions(matching(all_orders, versions.select("order_id")), "order_id")
-        lines = lines_of(orders.where(is_booked()), latest_versions(versions, "order_line_id"))
-        replace_keys(
-            table,
-            months_of(versions, "line_created_at"),
-            versions.select("order_line_id"),
-            with_amounts(lines).select(*AMOUNT_COLUMNS, "line_created_at"),
-        )
+def _logs(spark: SparkSession, output_dir: str) -> list[ChangeLog]:
+    return [
+        ChangeLog(Table(spark, f"{output_dir}/priced_lines/{side}"), [key], newest_by="updated_at")
+        for side, key in (("orders", "order_id"), ("lines", "order_line_id"))
+    ]
 
 
 def price_lines(
     orders: DataFrame, lines: DataFrame, output_dir: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep the priced lines up to date from streams of raw order and line versions."""
-    spark = orders.sparkSession
+    is_line = F.col("order_line_id").isNotNull()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        journal = Table(spark, f"{output_dir}/active_versions")
-        news = append_once(journal, batch, batch_id)
-        _reprice(news, journal.read(), _priced_table(spark, output_dir))
+        order_log, line_log = _logs(batch.sparkSession, output_dir)
+        new_orders = latest_versions(batch.where(~is_line), "order_id")
+        new_lines = latest_versions(batch.where(is_line), "order_line_id")
+        order_log.apply(batch_id, new_orders.select(*ORDER_FIELDS))
+        line_log.apply(batch_id, new_lines.select(*LINE_FIELDS))
 
     order_changes = active_only(orders).select(*ORDER_FIELDS)
     line_changes = active_only(line_versions(lines)).select(*LINE_FIELDS)
     changes = order_changes.unionByName(line_changes, allowMissingColumns=True)
-    progress_dir = f"{output_dir}/progress/priced_lines"
-    return start(changes.writeStream.foreachBatch(merge), progress_dir, every)
+    return start_batches(changes, merge, f"{output_dir}/progress/priced_lines", every)
 
 
 def priced_lines(spark: SparkSession, output_dir: str) -> DataFrame:
     """The stored table, which equals `line_amounts` over everything that has arrived."""
-    return _priced_table(spark, output_dir).read().select(*AMOUNT_COLUMNS)
+    orders, lines = (log.read() for log in _logs(spark, output_dir))
+    return with_amounts(lines_of(orders.where(is_booked()), lines)).select(*AMOUNT_COLUMNS)

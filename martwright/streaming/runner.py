@@ -1,13 +1,14 @@
 """Reading landing folders as streams, and starting the queries that consume them."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from martwright.functions.money import total
-from martwright.session import apply_defaults
+from martwright.session import apply_defaults, overridden, shuffle_width
 from martwright.sources.schemas import SOURCE_SCHEMAS
 from martwright.sources.tables import Table
 from martwright.staging import staged
@@ -15,8 +16,17 @@ from martwright.staging import staged
 # Takes a micro-batch and its id. A batch that was cut short comes again with the same rows and id.
 BatchHandler = Callable[[DataFrame, int], None]
 
-# A table that has grown by this many batches is rewritten into fewer, larger files.
-COMPACT_AFTER_WRITES = 200
+# Once a table consists of this many writes, its newest ones are merged into larger files.
+COMPACT_AFTER_WRITES = 50
+
+# State with an entry per id belongs on disk rather than on the heap.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+SHUFFLE_PARTITIONS_PER_STATE_PARTITION = 8
 
 
 def landing_stream(
@@ -28,6 +38,18 @@ def landing_stream(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{landing_dir}/{table}")
 
 
+def keyed_state(spark: SparkSession, partitions: int | None) -> AbstractContextManager[None]:
+    """Settings for a stateful query, which copies them if it starts inside the `with` block.
+
+    The first run fixes the number of state partitions for good. Each of them commits in every
+    batch, so by default they are a fraction of the shuffle width, which is set for the size of the
+    data, and no fewer than the cores.
+    """
+    by_size = shuffle_width(spark) // SHUFFLE_PARTITIONS_PER_STATE_PARTITION
+    width = partitions or max(by_size, spark.sparkContext.defaultParallelism)
+    return overridden(spark, STATE_STORE_SETTINGS | {"spark.sql.shuffle.partitions": str(width)})
+
+
 def start(writer: DataStreamWriter, progress_dir: str, every: timedelta | None) -> StreamingQuery:
     """Start or resume a query. Without `every` it works off what has landed and then stops."""
     if every is None:
@@ -53,12 +75,20 @@ def start_batches(
     return start(stream.writeStream.outputMode("update").foreachBatch(run), progress_dir, every)
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Append `rows` unless this batch already has, and return what the batch appended."""
+def append_once(
+    table: Table,
+    rows: DataFrame,
+    batch_id: int,
+    thin: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Append `rows` unless this batch already has, and return what the batch appended.
+
+    When earlier batches are compacted, only what `thin` leaves of them stays.
+    """
     stamp = f"batch {batch_id}"
     if table.stamp != stamp:
         if len(table.writes) >= COMPACT_AFTER_WRITES:
-            table.replace(table.read())
+            table.compact(thin)
         table.append(rows, stamp)
     return table.read_last_write()
 

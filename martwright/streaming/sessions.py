@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.dates import floor_to
 from martwright.operators.joins import lookup, matching
 from martwright.sources.tables import Table
-from martwright.sources.updates import months_of, replace_keys
-from martwright.staging import staged
+from martwright.sources.updates import days_of
+from martwright.staging import Workspace
+from martwright.streaming.change_log import ChangeLog
 from martwright.streaming.runner import start_batches
 
 SESSION_GAP = timedelta(minutes=30)
@@ -45,41 +46,47 @@ def with_session_start(orders: DataFrame) -> DataFrame:
     return lookup(slotted, slots, ["buyer_id", "slot"]).drop("slot")
 
 
-def _neighbouring_visits(members: Table, batch: DataFrame) -> DataFrame:
+def _session_log(spark: SparkSession, output_dir: str) -> ChangeLog:
+    table = Table(spark, f"{output_dir}/buyer_sessions", month_of="session_start")
+    return ChangeLog(table, _SESSION_KEY)
+
+
+def _neighbouring_visits(
+    members: ChangeLog, visits: ChangeLog, batch: DataFrame, batch_id: int, work: Workspace
+) -> DataFrame:
     """All stored orders of the visits that reach into or next to a slot of the `batch`."""
     slot, gap = F.col("slot"), F.lit(SESSION_GAP)
     nearby = _with_slot(batch).select(
         "buyer_id", F.explode(F.array(slot - gap, slot, slot + gap)).alias("slot")
     )
-    reached = matching(_with_slot(members.read(months_of(nearby, "slot"))), nearby)
-    opening_months = months_of(reached, "session_start")
-    since = members.months_from(min(opening_months)) if opening_months else ()
-    return matching(members.read(since), reached.select(*_SESSION_KEY))
-
-
-def _session_table(spark: SparkSession, output_dir: str) -> Table:
-    return Table(spark, f"{output_dir}/buyer_sessions", month_of="session_start")
-
-
-def _regroup(batch: DataFrame, output_dir: str) -> None:
-    members = Table(batch.sparkSession, f"{output_dir}/session_orders", month_of="created_at")
-    orders = batch.withColumn("old_start", F.lit(None).cast("timestamp_ntz"))
-    if members.exists:
-        reopened = _neighbouring_visits(members, batch)
-        orders = orders.unionByName(reopened.withColumnRenamed("session_start", "old_start"))
-    distinct = orders.groupBy(*_ORDER_FIELDS).agg(F.max("old_start").alias("old_start"))
-    with staged(distinct) as orders, staged(with_session_start(orders)) as regrouped:
+    close = members.read_before(batch_id, days_of(nearby, slot, slot), batch.select("buyer_id"))
+    reached = work.store(matching(_with_slot(close), nearby).select(*_SESSION_KEY).distinct())
+    opening_days = days_of(reached, "session_start", "session_start")
+    spans = visits.read_before(batch_id, opening_days, reached)
+    days = days_of(spans, "session_start", "session_end")
+    return matching(members.read_before(batch_id, days, reached.select("buyer_id")), reached)
+
+
+def _regroup(batch: DataFrame, batch_id: int, output_dir: str) -> None:
+    spark = batch.sparkSession
+    member_table = Table(spark, f"{output_dir}/session_orders", month_of="created_at")
+    members, visits = ChangeLog(member_table, _ORDER_FIELDS), _session_log(spark, output_dir)
+    with Workspace(spark) as work:
+        orders = batch.withColumn("old_start", F.lit(None).cast("timestamp_ntz"))
+        if member_table.exists:
+            reopened = _neighbouring_visits(members, visits, batch, batch_id, work)
+            orders = orders.unionByName(reopened.withColumnRenamed("session_start", "old_start"))
+        distinct = orders.groupBy(*_ORDER_FIELDS).agg(F.max("old_start").alias("old_start"))
+        regrouped = work.store(with_session_start(work.store(distinct)))
         sessions = regrouped.groupBy(*_SESSION_KEY).agg(
             F.max("created_at").alias("session_end"),
             F.count_distinct("order_id").alias("order_count"),
             F.count_distinct("seller_id").alias("sellers"),
         )
-        starts = F.explode(F.array("old_start", "session_start")).alias("session_start")
-        outdated = regrouped.select("buyer_id", starts)
-        months = months_of(regrouped, "created_at")
-        # The orders go last, because a replay needs them to tell which visits were there before.
-        replace_keys(_session_table(batch.sparkSession, output_dir), months, outdated, sessions)
-        replace_keys(members, months, outdated, regrouped.drop("old_start"))
+        moved = regrouped.where("NOT old_start <=> session_start")
+        absorbed = moved.select("buyer_id", "old_start").dropna().distinct().toDF(*_SESSION_KEY)
+        visits.apply(batch_id, sessions, removed=absorbed)
+        members.apply(batch_id, moved.drop("old_start"))
 
 
 def group_visits(
@@ -88,7 +95,7 @@ def group_visits(
     """Keep the buyers' sessions up to date from a stream of raw order versions."""
     return start_batches(
         orders.select(*_ORDER_FIELDS),
-        lambda batch, _: _regroup(batch, output_dir),
+        lambda batch, batch_id: _regroup(batch, batch_id, output_dir),
         f"{output_dir}/progress/buyer_sessions",
         every,
     )
@@ -96,4 +103,4 @@ def group_visits(
 
 def buyer_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
     """The stored visits with their first and last order time in UTC, orders and sellers."""
-    return _session_table(spark, output_dir).read()
+    return _session_log(spark, output_dir).read()

@@ -7,24 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.operators.state_log import first_time, last_time
-from martwright.session import overridden
 from martwright.sources.tables import Table
-from martwright.sources.updates import months_of, replace_keys
 from martwright.states import Shipment
-from martwright.streaming.runner import start_batches
+from martwright.streaming.change_log import ChangeLog
+from martwright.streaming.runner import keyed_state, start_batches
 
-# The state has an entry per shipment, so it belongs on disk rather than on the heap.
-STATE_STORE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 DEDUPLICATION_PARTS = 64
 
 
-def _milestone_table(spark: SparkSession, output_dir: str) -> Table:
-    return Table(spark, f"{output_dir}/shipment_milestones", month_of="latest_at")
+def _milestone_log(spark: SparkSession, output_dir: str) -> ChangeLog:
+    return ChangeLog(Table(spark, f"{output_dir}/shipment_milestones"), ["shipment_group_id"])
 
 
 def _running_milestones(log: DataFrame) -> DataFrame:
@@ -52,7 +44,6 @@ def _running_milestones(log: DataFrame) -> DataFrame:
             first_time(Shipment.IN_TRANSIT).alias("first_shipped_at"),
             last_time(Shipment.DELIVERED).alias("delivered_at"),
             F.count_if(attempt).alias("failed_attempts"),
-            F.trunc(F.min("created_at"), "month").alias("first_month"),
         )
     )
 
@@ -63,30 +54,17 @@ def track_shipments(
     every: timedelta | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep one stored row per shipment up to date from a stream of state transitions.
-
-    Every state partition commits in every batch, so their number is by default that of the cores,
-    not the much greater shuffle width that batch jobs need. The first run fixes it for good.
-    """
+    """Keep one stored row per shipment up to date from a stream of state transitions."""
     spark = log.sparkSession
 
-    def store(updated: DataFrame, _: int) -> None:
-        # The stored row lies in the month of one of the shipment's events.
-        lifetime = "explode(sequence(first_month, date(latest_at), INTERVAL 1 MONTH)) AS month"
-        replace_keys(
-            _milestone_table(spark, output_dir),
-            months_of(updated.selectExpr(lifetime), "month"),
-            updated.select("shipment_group_id"),
-            updated.drop("first_month"),
-        )
+    def store(updated: DataFrame, batch_id: int) -> None:
+        _milestone_log(spark, output_dir).apply(batch_id, updated)
 
     progress_dir = f"{output_dir}/progress/shipment_milestones"
-    width = str(state_partitions or spark.sparkContext.defaultParallelism)
-    # A query copies the session's settings when it starts.
-    with overridden(spark, STATE_STORE_SETTINGS | {"spark.sql.shuffle.partitions": width}):
+    with keyed_state(spark, state_partitions):
         return start_batches(_running_milestones(log), store, progress_dir, every)
 
 
 def tracked_shipments(spark: SparkSession, output_dir: str) -> DataFrame:
     """The stored milestones, in UTC."""
-    return _milestone_table(spark, output_dir).read()
+    return _milestone_log(spark, output_dir).read()

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -20,6 +21,7 @@ from martwright.streaming import (
     shipments,
     state_counts,
 )
+from martwright.streaming.change_log import ChangeLog
 from tests.builders import at, by_key, line, order, transition, tuples, write_table
 
 HOUR = timedelta(hours=1)
@@ -208,6 +210,49 @@ def test_the_ledger_posts_each_line_once_also_when_run_on_a_timer(spark, deliver
     ]
 
 
+def one_of_each(number: int) -> dict[str, list[dict]]:
+    name = f"n{number}"
+    return {
+        "seller_orders": [order(name, buyer=name)],
+        "order_lines": [line(name, name)],
+        "state_transitions": [transition(name, Order.READY), transition(name, Shipment.IN_TRANSIT)],
+    }
+
+
+def count_uncategorised(lines, output):
+    listings = lines.sparkSession.sql("SELECT '' AS listing_id, '' AS category")
+    return demand.count_demand(lines, listings, output, state_partitions=2)
+
+
+@pytest.mark.parametrize(
+    "start, tables",
+    [
+        (line_amounts.price_lines, ["seller_orders", "order_lines"]),
+        (partial(shipments.track_shipments, state_partitions=2), ["state_transitions"]),
+        (count_uncategorised, ["order_lines"]),
+        (dispatch.watch_dispatch, ["seller_orders", "state_transitions"]),
+        (sessions.group_visits, ["seller_orders"]),
+    ],
+)
+def test_a_small_batch_on_a_long_history_writes_few_rows(deliver, start, tables):
+    history = {name: [row for n in range(2000) for row in one_of_each(n)[name]] for name in tables}
+    output = Path(deliver(start, **history))
+    old_files = set(output.rglob("*.parquet"))
+    deliver(start, **{name: one_of_each(7)[name] + one_of_each(-1)[name] for name in tables})
+    new_files = set(output.rglob("*.parquet")) - old_files
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in new_files) <= 4
+
+
+def test_compaction_thins_recent_changes_and_leaves_a_large_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "COMPACT_AFTER_WRITES", 3)
+    log = ChangeLog(Table(spark, str(tmp_path)), ["id"])
+    for batch_id, size in enumerate([100_000, 3, 2, 1]):
+        rows = spark.range(size, numPartitions=1).selectExpr("id", f"{batch_id} AS value")
+        log.apply(batch_id, rows, removed=spark.range(3, 4, numPartitions=1))
+    assert tuples(log.read().where("id < 5")) == [(0, 3), (1, 2), (2, 1), (4, 0)]
+    assert (len(log.table.writes), log.table.read().count()) == (3, 100_001 + 4 + 2)
+
+
 def test_a_journal_is_compacted_without_losing_or_repeating_a_batch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runner, "COMPACT_AFTER_WRITES", 2)
     journal = Table(spark, str(tmp_path))

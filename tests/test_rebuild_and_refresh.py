@@ -1,4 +1,4 @@
-"""Stopping, resuming and refreshing the marts, on generated tables."""
+"""Stopping, resuming, refreshing, publishing and erasing from the stored marts."""
 
 import shutil
 from datetime import date
@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 from martwright.cli import main
 from martwright.definitions import definition
 from martwright.files import Folder
-from martwright.plans.rebuild import mart_tables, rebuild_marts, register_marts
+from martwright.plans.erasure import PERSONAL_COLUMNS, closed_account_erasure, erase_accounts
+from martwright.plans.publishing import publish_marts, published_name, register_marts
+from martwright.plans.rebuild import mart_tables, rebuild_marts
+from martwright.plans.shipments import logistics_charge_dump
+from martwright.quality.stored import account_totals, published_totals
 from martwright.reports.sales import weekly_review
 from martwright.sources.schemas import SchemaError
+from tests.builders import at, by_key, line, listing, order, org, tuples, write_table
 from tests.comparison import assert_matches_sql
 
 AS_OF = date(2021, 2, 1)
@@ -48,6 +53,67 @@ def test_the_stored_tables_can_be_queried_in_sql(spark, rebuilt):
     assert by_seller.first()[0] == pytest.approx(by_line.first()[0])
 
 
+def test_published_tables_are_whole_and_a_month_opens_only_its_files(spark, rebuilt, capsys):
+    for _ in range(2):
+        publish_marts(spark, rebuilt, "published")
+    for job, table in mart_tables(spark, rebuilt).items():
+        named = spark.table(f"published.{published_name(job)}").select(*table.schema.names)
+        assert named.exceptAll(table.read()).isEmpty() and named.count() == table.read().count()
+    august = spark.table("published.enriched_mart").where("order_month = '2020/08'")
+    assert all("month=2020-08" in file for file in august.inputFiles()) and august.inputFiles()
+    totals = published_totals(spark, "published").where("order_month = '2020-08'")
+    assert by_key(totals, "table_name", "row_count")["enriched_mart"] == august.count()
+
+    register_marts(spark, rebuilt)
+    spark.sql("SELECT order_id FROM finance_mart WHERE order_month = '2020-08'").explain()
+    assert "= 2020-08" in capsys.readouterr().out.partition("PartitionFilters")[2].split("]")[0]
+
+
+def test_the_enriched_mart_has_its_readers_column_order(spark, rebuilt):
+    columns = mart_tables(spark, rebuilt)["enriched_mart_rebuild"].schema.names
+    assert (len(columns), columns[104:106]) == (135, ["invoice_date", "new_total_line_amount"])
+
+
+def test_erasure_blanks_only_the_details_of_closed_accounts(spark, small_tables, rebuilt, tmp_path):
+    output, originals = str(tmp_path), mart_tables(spark, rebuilt)
+    for job in PERSONAL_COLUMNS:
+        mart_tables(spark, output)[job].replace(originals[job].read())
+    report = closed_account_erasure(spark, small_tables, output).collect()
+    assert any(row.closed and row.filled_before for row in report)
+    assert all(row.filled_after == (0 if row.closed else row.filled_before) for row in report)
+
+    closed = spark.read.parquet(f"{small_tables}/orgs.parquet").where("status = 'DISABLED'")
+    ids = [row.org_id for row in closed.collect()]
+    for job, owners in PERSONAL_COLUMNS.items():
+        blanked = {name: F.when(~F.col(by).isin(ids), F.col(name)) for name, by in owners.items()}
+        table, expected = mart_tables(spark, output)[job], originals[job].read()
+        on_disk = spark.read.load(f"{table.path}/data", table.file_format, recursiveFileLookup=True)
+        assert on_disk.exceptAll(expected.withColumns(blanked)).isEmpty()
+        assert table.read().count() == expected.count()
+    files = set(tmp_path.rglob("*"))
+    assert erase_accounts(spark, output, closed) == [] and set(tmp_path.rglob("*")) == files
+
+
+def test_erasure_names_the_folders_of_earlier_runs_and_leaves_them(spark, rebuilt, tmp_path):
+    output = str(shutil.copytree(rebuilt, tmp_path / "marts"))
+    old = mart_tables(spark, output)["org_base_rebuild"]
+    left = erase_accounts(spark, output, old.read().dropna(subset="owner_phone").limit(1))
+    assert old.folders[0][1] in left and all(Path(folder).exists() for folder in left)
+
+
+def test_changed_sources_and_force_bring_a_rebuild(spark, extract_of, tmp_path):
+    source, first = extract_of(orgs=[org("a", "Old")]), ["org_base_rebuild"]
+
+    def build_one(**options):
+        return rebuild_marts(spark, source, str(tmp_path), AS_OF, stop_after=1, **options)
+
+    assert build_one() == build_one(force=True) == first
+    write_table(Path(source, "orgs.parquet"), "orgs", [org("a", "New")])
+    assert build_one() == first
+    base = mart_tables(spark, str(tmp_path))["org_base_rebuild"].read()
+    assert tuples(base.select("org_name")) == [("New",)]
+
+
 def test_the_weekly_review_can_be_made_from_the_stored_mart(spark, small_tables, rebuilt):
     review = weekly_review(mart_tables(spark, rebuilt)["line_mart_rebuild"].read())
     assert_matches_sql(review, definition("weekly_business_review"), small_tables)
@@ -87,6 +153,43 @@ def test_a_refresh_restores_the_window_and_nothing_else(spark, small_tables, reb
         assert table.read(["2020-07"]).inputFiles() == old_files[job]
 
 
+def test_the_hourly_cycle_stores_moved_orders_once(spark, extract_of, tmp_path):
+    def run(*command, orders):
+        lines = [line(name, name, listing_id=name) for name in ("in", "out", "stale", "first")]
+        kinds = [listing("in", "Toys"), listing("first", "Toys"), listing("out", "Food")]
+        source = extract_of(
+            seller_orders=orders, order_lines=lines, listings=kinds, orgs=[org("seller")]
+        )
+        main([*command, "--source", source, "--output", str(tmp_path), "--as-of", str(AS_OF)])
+
+    before, inside, corrected = at("2020-11-15"), at("2021-01-25"), {"updated_at": at("2021-01-31")}
+    orders = [order("in", time=before), order("out", time=inside), order("stale", time=before)]
+    orders += [order("without lines", time=at("2019-01-01")), order("first", time=at("2019-02-01"))]
+    run("rebuild", orders=orders)
+    orders += [order("in", time=inside, **corrected), order("out", time=before, **corrected)]
+    orders += [order("stale", "DRAFT", time=before, **corrected)]
+    run("refresh", "--all-tables", "--window-days", "10", orders=orders)
+
+    for job in ("line_mart_rebuild", "enriched_mart_rebuild"):
+        mart = mart_tables(spark, str(tmp_path))[job].read()
+        assert by_key(mart, "order_id", "order_month", "true_category_buyer") == {
+            "first": ("2019/02", "Yes"),
+            "in": ("2021/01", "Yes"),
+            "out": ("2020/11", "NO"),
+            "stale": ("2020/11", "NO"),
+        }
+    totals = account_totals(spark, str(tmp_path))
+    assert by_key(totals, "org_id", "seller_orders_till_date", "finance_gmv") == {"seller": (4, 40)}
+
+
+def test_a_single_job_refuses_a_source_that_lacks_a_column(spark, extract_of, tmp_path):
+    invoices = f"{extract_of()}/invoices.parquet"
+    pq.write_table(pq.read_table(invoices).drop_columns("current_active"), invoices)
+    with pytest.raises(SchemaError, match="current_active is missing"):
+        logistics_charge_dump(spark, str(Path(invoices).parent), str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
 def test_nothing_is_written_if_any_source_lacks_a_column(spark, extract_of, tmp_path):
     source = extract_of()
     commissions = f"{source}/order_commissions.parquet"

@@ -16,10 +16,26 @@ _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _ONLY_JSON_TOKENS = rf"\A(?:{_STRING}|[\[\]{{}}:, \t\r\n0-9eE.+-]++|true|false|null)*+\z"
 _NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)([0-9eE.+-]++)'
 # Unicode reserves this code point for a program's own use; it has no place in exchanged text.
-_SHIELD = "﷐"
+_SHIELD = "\ufdd0"
 
 
-def is_json(text: ColumnOrName) -> Column:
+def _plain_value(depth: int) -> str:
+    """A pattern for compact JSON without decimals that is nested at most `depth` times."""
+    scalar = rf"{_STRING}|-?[1-9][0-9]*+|0|true|false|null"
+    if depth == 0:
+        return f"(?:{scalar})"
+    inner = _plain_value(depth - 1)
+    members = rf'\{{(?:{_STRING}:{inner}(?:,(?=")|(?=\}})))*+\}}'
+    elements = rf"\[(?:{inner}(?:,(?!\])|(?=\])))*+\]"
+    return f"(?:{scalar}|{members}|{elements})"
+
+
+def _is_plain(text: ColumnOrName) -> Column:
+    """Nearly all documents are, and need neither a parser's verdict nor shielding."""
+    return as_column(text).rlike(rf"\A{_plain_value(3)}\z")
+
+
+def _parses(text: ColumnOrName) -> Column:
     """Whether `text` is exactly one JSON value. An object may repeat a key.
 
     In a list, the parser has to read on after the value. A text that closes the list itself gives
@@ -35,13 +51,13 @@ def is_json(text: ColumnOrName) -> Column:
 
 
 def is_json_object(text: ColumnOrName) -> Column:
-    return as_column(text).rlike(r"\A\s*\{") & is_json(text)
+    return as_column(text).rlike(r"\A\s*\{") & (_is_plain(text) | _parses(text))
 
 
 def _shielded(document: ColumnOrName) -> Column:
-    """A sound document with each number turned into a marked string, or else null."""
+    """A sound document, with numbers as marked strings unless it is plain, or else null."""
     marked = F.regexp_replace(document, _NEXT_NUMBER, f'$1"{_SHIELD}$2{_SHIELD}"')
-    return F.when(is_json(document), marked)
+    return F.when(_is_plain(document), as_column(document)).when(_parses(document), marked)
 
 
 def _unshielded(value: Column) -> Column:

@@ -63,6 +63,7 @@ def test_json_objects_are_told_from_other_text(check):
     sound.append('{"a":"%s"}' % ("\\n" * 50_000))
     broken = ['{"a"', "[]", "7", "", "{} x", "{}{}", "{},{}", "{},0]", "{'a':1}", '{"a":"\t"}']
     broken += ["{},0] {}", "{}] {}", '{"a":1,}', '{"a":01}', '{"a":NaN}', '{"a":"\\x"}']
+    broken += ['{"a":[1,]}', '{"a":[,1]}', '{"a":1"b":2}', '{"a":[1}', '{"a":-}', '{"a":truex}']
     check(documents.is_json_object, "string", [(x, x in sound) for x in sound + broken])
 
 

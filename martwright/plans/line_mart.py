@@ -10,7 +10,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import local_date
 from martwright.functions.rules import flag
 from martwright.operators.joins import lookup
 from martwright.plans.exclusions import (
@@ -36,7 +35,6 @@ from martwright.plans.lines import (
 from martwright.plans.orders import (
     booked_orders,
     delivery_addresses,
-    order_milestones,
     with_mart_ids,
     with_notes,
     with_parties,

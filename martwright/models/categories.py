@@ -49,8 +49,8 @@ def listing_category_model(
     if not labeller.labels:
         raise ValueError(f"no listing from before {cutoff} has both a title and a category")
     stages = [
-        # The way through capitals also folds letters such as ß, whose capital is two letters.
-        SQLTransformer(statement="SELECT *, lower(upper(lower(title))) AS folded FROM __THIS__"),
+        # The way through capitals also folds ß. Without the trim Spark would drop the inner step.
+        SQLTransformer(statement="SELECT *, upper(trim(lower(title))) AS folded FROM __THIS__"),
         RegexTokenizer(inputCol="folded", outputCol="words", pattern=TITLE_WORD, gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=TITLE_SLOTS, binary=True),
         NaiveBayes(smoothing=0.2),

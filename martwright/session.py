@@ -51,6 +51,10 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         .config("spark.ui.enabled", "false")
         # Recording a Python call site for every column expression slows the wide marts' planning.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One mart alone has more generated classes than the 100 that Spark keeps by default.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Adaptive execution describes the whole plan anew after every stage.
+        .config("spark.sql.ui.explainMode", "simple")
         .config(map=dict(settings or {}))
         .getOrCreate()
     )

@@ -185,11 +185,11 @@ def _prefixes(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _crossing_pairs(prefixes: DataFrame) -> DataFrame:
-    """Every pair from different components that `_prefixes` leave possible.
+def _hopeful(prefixes: DataFrame) -> DataFrame:
+    """The `_prefixes` that may have a partner in another component, with their `largest` one.
 
     The smaller of two similar sets reaches at least its own size, which prunes a shingle's holders
-    before they are paired. Its largest component is never paired with itself.
+    before they are paired.
     """
     can_be_smaller = F.col("reach") >= F.col("size")
     by_component = prefixes.groupBy("shingle", "component").agg(
@@ -203,9 +203,13 @@ def _crossing_pairs(prefixes: DataFrame) -> DataFrame:
         F.min("least_size").alias("least_size"),
         F.max("most_reach").alias("most_reach"),
     )
-    hopeful = lookup(prefixes, contested.where("components > 1"), "shingle", "inner").where(
+    return lookup(prefixes, contested.where("components > 1"), "shingle", "inner").where(
         "reach >= least_size AND size <= most_reach"
     )
+
+
+def _crossing_pairs(hopeful: DataFrame) -> DataFrame:
+    """Every pair that is still possible. A shingle's largest component never meets itself."""
     outsiders = in_role(hopeful.where("component <> largest"), "other", shingle="shingle")
     possible = lookup(hopeful, outsiders, "shingle", "inner").where(
         "component <> other_component AND size <= other_reach AND other_size <= reach"
@@ -241,9 +245,10 @@ def near_duplicate_groups(
         groups = _with_component(lookup(sized, distinct.drop("buckets"), "digest"), components)
 
         prefixes = work.store(_prefixes(_unsettled(members, components), sets, percent))
-        more_links, found = work.store_counted(_confirmed(_crossing_pairs(prefixes), sets, percent))
+        hopeful = work.store(_hopeful(prefixes))
+        more_links, found = work.store_counted(_confirmed(_crossing_pairs(hopeful), sets, percent))
         if found:
-            known = prefixes.select("node", "component").distinct()
+            known = hopeful.select("node", "component").distinct()
             between = with_end_facts(more_links, known)
             merges = work.store(_unordered(between, "source_component", "target_component"))
             groups = groups.drop("node").withColumnRenamed("component", "node")

@@ -22,7 +22,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.files import Folder
-from martwright.llm.arrays import deal, list_array, offsets_of, pack, rows_of, run_heads, unpack
+from martwright.llm.arrays import (
+    deal,
+    list_array,
+    offsets_of,
+    pack,
+    rows_of,
+    run_heads,
+    scramble,
+    unpack,
+)
 from martwright.llm.backoff import (
     DISCOUNTED_UP_TO,
     Level,
@@ -44,6 +53,9 @@ SHARD_TOKENS = 1_500_000
 BASE_SMOOTHING = 0.1
 HELD_OUT_ONE_IN = 10
 MOST_COPIED_SHARDS = 10_000
+# Scores are added up as whole multiples of this, so their order can't change a sum.
+SCORE_UNIT = 2.0**-32
+PARTS_AT_ONCE = 1024
 SUMS = ("total", "freed", "lower")
 
 
@@ -59,7 +71,7 @@ def _count_ngrams(blocks: DataFrame, scheme: Scheme, order: int) -> DataFrame:
 
     def merge(shard: int, rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
         table = np.empty((order + 1, 0), np.int64)
-        while parts := [unpack(row["packed"], order + 1) for row in islice(rows, 4096)]:
+        while parts := [unpack(row["packed"], order + 1) for row in islice(rows, PARTS_AT_ONCE)]:
             table = np.hstack([table, *parts])
             table = np.vstack(scheme.summed(table[:-1], table[-1]))
         tables = [table]
@@ -160,10 +172,25 @@ def _level(scheme: Scheme, row: dict) -> Level:
     return Level(keys, table[-1].copy(), context_keys, denominators, weights.view(np.float64))
 
 
+def _document_sums(parts: list[np.ndarray]) -> np.ndarray:
+    """Tables of doc_ids and scores as one with each doc_id once."""
+    doc_ids, scores = np.hstack(parts)
+    order = np.argsort(doc_ids, kind="stable")
+    heads = np.flatnonzero(run_heads(doc_ids[order]))
+    return np.array([doc_ids[order[heads]], np.add.reduceat(scores[order], heads)])
+
+
+def _add_up(_: int, rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    sums = np.empty((2, 0), np.int64)
+    while parts := [unpack(row["packed"], 2) for row in islice(rows, PARTS_AT_ONCE)]:
+        sums = _document_sums([sums, *parts])
+    yield pa.record_batch({"doc_id": sums[0], "score": sums[1] * SCORE_UNIT})
+
+
 def _model_scores(
     blocks: DataFrame, tables: DataFrame, scheme: Scheme, copies: list[list[int]]
 ) -> DataFrame:
-    """(doc_id, score), a part from each shard. `copies` lists shards with their number of tasks."""
+    """(doc_id, score). `copies` lists overfull shards with the number of tasks for each."""
     order = len(scheme.discounts)
     tasks, task_count = {}, scheme.shards
     for shard, count in copies:
@@ -178,22 +205,29 @@ def _model_scores(
                 shards[part] = np.sort(np.resize(tasks.get(shard, shard), len(part)))
             yield _dealt(shards, np.vstack([grams, doc_ids]))
 
+    def by_document(parts: list[np.ndarray]) -> pa.RecordBatch:
+        sums = _document_sums(parts)
+        return _dealt(scramble(sums[0]) % np.uint64(scheme.shards), sums)
+
     def answer(_: int, rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
         empty = Level(*(np.empty(0, kind) for kind in ("u8", "i8", "u8", "i8", "f8")))
-        levels = dict.fromkeys(range(2, order + 1), empty)
+        levels, answered = dict.fromkeys(range(2, order + 1), empty), []
         for row in rows:
             if row["order"]:
                 levels[row["order"]] = _level(scheme, row)
                 continue
+            if len(answered) == PARTS_AT_ONCE:
+                yield by_document(answered)
+                answered = []
             asked = unpack(row["packed"], order + 1)
             # Lookups in key order stay in the processor's cache.
             by_key = np.argsort(scheme.keys(asked[:-1]))
-            logs = np.empty(len(by_key))
-            logs[by_key] = scheme.log_probabilities(levels, asked[:-1, by_key])
-            heads = np.flatnonzero(run_heads(asked[-1]))
-            yield pa.record_batch(
-                {"doc_id": asked[-1, heads], "score": np.add.reduceat(logs, heads)}
-            )
+            logs = scheme.log_probabilities(levels, asked[:-1, by_key])
+            units = np.empty(len(by_key), np.int64)
+            units[by_key] = np.rint(logs / SCORE_UNIT)
+            answered.append(_document_sums([np.array([asked[-1], units])]))
+        if answered:
+            yield by_document(answered)
 
     if tasks:
         listed = blocks.sparkSession.createDataFrame(tasks.items(), "shard long, tasks array<long>")
@@ -202,7 +236,8 @@ def _model_scores(
     questions = blocks.mapInArrow(ask, "shard long, packed binary")
     rows = tables.drop("tasks").unionByName(questions, allowMissingColumns=True)
     rows = rows.withColumn("is_question", F.col("order").isNull())
-    return map_shards(rows, task_count, answer, "doc_id long, score double", ["is_question"])
+    parts = map_shards(rows, task_count, answer, "shard long, packed binary", ["is_question"])
+    return map_shards(parts, scheme.shards, _add_up, "doc_id long, score double")
 
 
 def _base_scores(blocks: DataFrame, scheme: Scheme) -> DataFrame:
@@ -237,8 +272,7 @@ class KatzModel:
         self.scheme = Scheme(**settings, words=word_counts(self.vocabulary))
 
     def score_blocks(self, blocks: DataFrame) -> DataFrame:
-        parts = _model_scores(blocks, self.tables, self.scheme, self.copies)
-        scores = parts.groupBy("doc_id").agg(F.sum("score").alias("score"))
+        scores = _model_scores(blocks, self.tables, self.scheme, self.copies)
         scored = _base_scores(blocks, self.scheme).join(scores, "doc_id")
         return materialize(scored).select(
             "doc_id",

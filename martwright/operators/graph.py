@@ -110,17 +110,39 @@ def _improvements(offers: DataFrame, labels: DataFrame) -> DataFrame:
     return best.join(held, F.expr("node = holder AND held <= label"), "left_anti")
 
 
-def _sole_entries(edges: DataFrame) -> DataFrame:
-    """(source, target, hops) for the nodes that are entered from one node only."""
-    extremes = F.min("source").alias("source"), F.max("source").alias("other")
-    entries = edges.groupBy("target").agg(*extremes)
-    return entries.where("source = other").selectExpr(*ENDS, "1L AS hops")
+def _chain_entries(edges: DataFrame) -> DataFrame:
+    """A path of one hop for each edge into a node that is entered from at most two nodes.
+
+    A path leaves its source for `onward` and reaches its target from `entry`. `rival` is the other
+    node that enters the target, or the same one if there is no other.
+    """
+    sources = F.array_distinct(F.array(F.min("source"), F.max("source"))).alias("sources")
+    entries = edges.groupBy("target").agg(sources, F.count("source").alias("entering"))
+    return (
+        entries.where("entering = size(sources)")
+        .select("target", "sources", F.posexplode("sources").alias("place", "source"))
+        .selectExpr(
+            *ENDS,
+            "1L AS hops",
+            "target AS onward",
+            "source AS entry",
+            "element_at(sources, -1 - place) AS rival",
+        )
+    )
 
 
 def _doubled(jumps: DataFrame) -> DataFrame:
-    before = jumps.toDF("origin", "source", "earlier_hops")
-    return lookup(jumps, before, "source", "inner").selectExpr(
-        "origin AS source", "target", "earlier_hops + hops AS hops"
+    """Each path behind one that leads to it without turning back, so they never grow in number."""
+    joined = lookup(jumps, in_role(jumps, "before", target="source"), "source", "inner")
+    return joined.where(
+        "before_entry <> onward AND (before_entry <= before_rival OR before_rival = onward)"
+    ).selectExpr(
+        "before_source AS source",
+        "target",
+        "before_hops + hops AS hops",
+        "before_onward AS onward",
+        "entry",
+        "rival",
     )
 
 
@@ -134,7 +156,7 @@ def spread_least_label(
 
     `step` changes a label for the hops that it travels. A pass writes only the labels that changed,
     and only those go along the edges again. Along chains labels also jump, twice as far in each
-    pass, so a chain or ring takes a logarithmic number of passes.
+    pass, so a chain or ring takes a logarithmic number of passes, also if it runs both ways.
     """
 
     def offered(paths: DataFrame, senders: DataFrame, hops: Column) -> DataFrame:
@@ -142,7 +164,7 @@ def spread_least_label(
         return sent.select(F.col("target").alias("node"), step(F.col("label"), hops).alias("label"))
 
     frontier, changes = work.store_counted(seeds.select("node", "label"))
-    jumps, chained = work.store_counted(_sole_entries(edges))
+    jumps, chained = work.store_counted(_chain_entries(edges))
     parts, jumping = [frontier], chained
     while changes:
         labels = reduce(DataFrame.union, parts)

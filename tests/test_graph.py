@@ -72,6 +72,19 @@ def test_a_long_ring_and_chain_take_few_passes_and_leave_few_tables(spark, monke
     assert len(passes) <= 24 and len(set(shared.iterdir()) - before) == 1
 
 
+def test_a_chain_that_runs_both_ways_takes_few_passes(spark, monkeypatch):
+    passes, improve = [], graph._improvements
+    monkeypatch.setattr(graph, "_improvements", lambda *rows: passes.append(1) or improve(*rows))
+    nodes = random.Random(6).sample(range(1000), 1000)
+    edges = stored(spark, [*pairwise(nodes), *pairwise(reversed(nodes))])
+    seeds = spark.createDataFrame([(nodes[400], 0)], "node int, label bigint")
+    with Workspace(spark) as work:
+        distances = graph.spread_least_label(edges, seeds, work, lambda label, hops: label + hops)
+        expected = {node: abs(place - 400) for place, node in enumerate(nodes)}
+        assert by_key(distances, "node", "label") == expected
+    assert len(passes) <= 11
+
+
 def test_each_directed_triangle_is_found_once(spark):
     hub = [edge for leaf in range(12) for edge in ring(99, leaf)]
     edges = set(random_edges(3, nodes=12, count=60) + hub)

@@ -1,11 +1,14 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
+import json
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 # The folders that this process has created under names of its own. Only these are ever removed.
 _CREATED_HERE: set[str] = set()
+_TO_SPARK_TYPES = "org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter"
 
 
 class Folder:
@@ -13,10 +16,14 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark = spark
+        self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _java_class(self, name: str):
+        return getattr(self._spark._jvm, name)
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
@@ -44,6 +51,25 @@ class Folder:
     def size_in_bytes(self) -> int:
         return self._fs.getContentSummary(self._root).getLength()
 
+    def parquet_columns(self) -> StructType:
+        """The columns of the first Parquet file directly here, if any, without a Spark job."""
+        entries = self._fs.listStatus(self._root) if self._fs.exists(self._root) else []
+        visible = (entry for entry in entries if entry.getPath().getName()[0] not in "_.")
+        first = next(visible, None)
+        if first is None or not first.isFile() or not first.getLen():
+            return StructType()
+        file = self._java_class("org.apache.parquet.hadoop.util.HadoopInputFile").fromStatus(
+            first, self._fs.getConf()
+        )
+        reader = self._java_class("org.apache.parquet.hadoop.ParquetFileReader").open(file)
+        try:
+            stored = reader.getFileMetaData().getSchema()
+        finally:
+            reader.close()
+        settings = self._spark._jsparkSession.sessionState().conf()
+        columns = self._java_class(_TO_SPARK_TYPES)(settings).convert(stored)
+        return StructType.fromJson(json.loads(columns.json()))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

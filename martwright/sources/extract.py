@@ -10,7 +10,13 @@ from martwright.files import Folder
 from martwright.operators.dedupe import current_rows
 from martwright.session import apply_defaults
 from martwright.settings import DEFAULT_SETTINGS, MartSettings
-from martwright.sources.schemas import SOURCE_SCHEMAS, VERSIONED_IDS, require_columns, source_schema
+from martwright.sources.schemas import (
+    SOURCE_SCHEMAS,
+    VERSIONED_IDS,
+    column_problems,
+    require_columns,
+    source_schema,
+)
 from martwright.sources.sheets import Sheets
 
 CATALOG_PREFIX = "catalog:"
@@ -41,8 +47,14 @@ class Extract:
         return read(self._location(name))
 
     def _as_declared(self, name: str) -> DataFrame:
-        stored, declared = self._as_stored(name), source_schema(name)
-        require_columns(stored.schema, declared, self._location(name), allow_extra=True)
+        """A file's footer vouches for most tables. Spark infers the others, at a job each."""
+        location, declared = self._location(name), source_schema(name)
+        if not self._in_catalog:
+            in_footer = Folder(self.spark, location).parquet_columns()
+            if not column_problems(in_footer, declared, allow_extra=True):
+                return self.spark.read.schema(declared).parquet(location)
+        stored = self._as_stored(name)
+        require_columns(stored.schema, declared, location, allow_extra=True)
         return stored.select(*declared.names) if stored.columns != declared.names else stored
 
     def table(self, name: str) -> DataFrame:

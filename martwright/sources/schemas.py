@@ -93,10 +93,8 @@ class SchemaError(ValueError):
     """Rows don't have the columns that they should."""
 
 
-def require_columns(
-    found: StructType, expected: StructType, subject: str, allow_extra: bool = False
-) -> None:
-    """Raise unless `found` has the expected names and types, in any order."""
+def column_problems(found: StructType, expected: StructType, allow_extra: bool) -> list[str]:
+    """How `found` departs from the expected names and types; their order doesn't matter."""
     have, want = (
         {field.name: field.dataType.simpleString() for field in schema}
         for schema in (found, expected)
@@ -108,5 +106,12 @@ def require_columns(
     ]
     if not allow_extra:
         problems += [f"{name} is unexpected" for name in have if name not in want]
-    if problems:
+    return problems
+
+
+def require_columns(
+    found: StructType, expected: StructType, subject: str, allow_extra: bool = False
+) -> None:
+    """Raise unless `found` has the expected names and types, in any order."""
+    if problems := column_problems(found, expected, allow_extra):
         raise SchemaError(f"{subject}: " + "; ".join(problems))

@@ -8,8 +8,9 @@ columns, and gives the planner a true size.
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cache
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,8 @@ from martwright.session import overridden
 # garbage collector.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+Result = TypeVar("Result")
+
 
 @cache
 def _single_machine_root() -> tempfile.TemporaryDirectory:
@@ -54,11 +57,13 @@ class Workspace:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._tables: dict[ScratchFolder, DataFrame | None] = {}
+        self._started = ExitStack()
 
     def __enter__(self) -> "Workspace":
         return self
 
     def __exit__(self, *failure) -> None:
+        self._started.close()
         while self._tables:
             self._tables.popitem()[0].remove_if_own()
 
@@ -84,6 +89,15 @@ class Workspace:
             ]
             return [task.result() for task in tasks]
 
+    def start(self, step: Callable[[], Result]) -> Callable[[], Result]:
+        """Run `step` beside what follows, and return a function that waits for its result.
+
+        The block doesn't end, and so removes no table, while a step is still running.
+        """
+        self._started.enter_context(overridden(self._spark, FREE_SHUFFLES))
+        pool = self._started.enter_context(ThreadPoolExecutor(1))
+        return pool.submit(inheritable_thread_target(self._spark)(step)).result
+
     def store_with(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
         """Like `store`, and also the aggregate `measure` (0 for null), taken in the same pass."""
         observation = Observation()

@@ -125,18 +125,20 @@ def line_mart(
 ) -> DataFrame:
     """The line mart of all orders in `extract`, from tables staged in `work`.
 
-    If the extract doesn't hold its buyers' whole history, `first_categories` has to build their
+    If the extract doesn't hold its buyers' whole history, `first_categories` has to give their
     `first_order_categories`.
     """
     zone = extract.settings.zone
-    orders, addresses, shipments, lines, *given = work.store_side_by_side(
+    orders, addresses, shipments, lines = work.store_side_by_side(
         lambda: _order_facts(extract),
         lambda: delivery_addresses(extract),
         lambda: shipment_facts(extract, work),
         lambda: with_fulfillment_item(current_lines(extract), extract),
-        *filter(None, [first_categories]),
     )
-    [firsts] = given or [first_order_categories(orders, lines, extract)]
+    if first_categories:
+        firsts = first_categories()
+    else:
+        firsts = first_order_categories(orders, lines, extract)
     orders = lookup(orders, firsts, "buyer_id").join(addresses, "order_id", "left")
     lines = lookup(lookup(lines, latest_weights(extract), "sku_id"), shipments, "shipment_group_id")
     lines = with_amounts(with_promotion(with_line_calendar(lines, zone)))

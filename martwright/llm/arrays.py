@@ -67,7 +67,8 @@ def pack(columns: Iterable[np.ndarray]) -> bytes:
     Bytes of equal significance are stored together, so the unused high ones cost next to nothing.
     """
     table = np.array(list(columns), "<i8")
-    return compress(table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1))
+    planes = table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)
+    return compress(np.ascontiguousarray(planes))
 
 
 def unpack(packed: bytes, columns: int) -> np.ndarray:
@@ -76,6 +77,19 @@ def unpack(packed: bytes, columns: int) -> np.ndarray:
     return np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<i8")[:, :, 0]
 
 
+def unpack_together(parts: Iterable[bytes], columns: int, enough: int) -> Iterator[np.ndarray]:
+    """Packed `parts` joined into tables that end once they have `enough` entries."""
+    waiting, size = [], 0
+    for packed in parts:
+        waiting.append(unpack(packed, columns))
+        size += waiting[-1].shape[1]
+        if size >= enough:
+            yield np.hstack(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield np.hstack(waiting)
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """The rows of `batches` one at a time, for rows that hold large packed values."""
     for batch in batches:

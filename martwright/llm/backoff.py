@@ -70,9 +70,10 @@ class Scheme(NamedTuple):
     def summed(self, grams: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct `grams` in key order, and the sums of `values` along their last axis."""
         keys = self.keys(grams)
-        order = np.argsort(keys)
+        order = np.argsort(keys, kind="stable")
         heads = np.flatnonzero(run_heads(keys[order]))
-        return grams[:, order[heads]], np.add.reduceat(values[..., order], heads, axis=-1)
+        sums = np.add.reduceat(values.take(order, axis=-1), heads, axis=-1)
+        return grams.take(order[heads], axis=1), sums
 
     def first_shard(self, previous: np.ndarray) -> np.ndarray:
         return (scramble(previous) % np.uint64(self.shards)).astype(np.int64)
@@ -91,7 +92,7 @@ class Scheme(NamedTuple):
 
     def unigram_mass(self) -> tuple[float, float]:
         """The denominator of single words, and the part of it that is left for unknown ones."""
-        counts, words = self.words
+        counts, words = self.words.counts, self.words.words
         return with_reserve(self.words.total, (counts - self.discounted(1, counts)) @ words)
 
     def log_probabilities(self, levels: dict[int, Level], grams: np.ndarray) -> np.ndarray:

@@ -14,7 +14,8 @@ is spread over several shards, and a shard that one word pair still overfills is
 
 import json
 from collections.abc import Iterator
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ from martwright.llm.arrays import (
     run_heads,
     scramble,
     unpack,
+    unpack_together,
 )
 from martwright.llm.backoff import (
     DISCOUNTED_UP_TO,
@@ -56,6 +58,9 @@ MOST_COPIED_SHARDS = 10_000
 # Scores are added up as whole multiples of this, so their order can't change a sum.
 SCORE_UNIT = 2.0**-32
 PARTS_AT_ONCE = 1024
+# The more shards there are, the smaller a block's part for each, so parts are scored together.
+TOKENS_AT_ONCE = 1 << 17
+TABLES_PER_REPLY = 24
 SUMS = ("total", "freed", "lower")
 
 
@@ -65,7 +70,7 @@ def _count_ngrams(blocks: DataFrame, scheme: Scheme, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches):
             if block.training.any():
-                grams = block.ngrams(order)[:, np.repeat(block.training, block.lengths)]
+                grams = block.ngrams(order).compress(block.training.repeat(block.lengths), axis=1)
                 grams, counts = scheme.summed(grams, np.ones(grams.shape[1], np.int64))
                 yield _dealt(scheme.shard_of(grams), np.vstack([grams, counts]))
 
@@ -91,8 +96,8 @@ def _count_ngrams(blocks: DataFrame, scheme: Scheme, order: int) -> DataFrame:
 
 
 def _dealt(shards: np.ndarray, table: np.ndarray) -> pa.RecordBatch:
-    rows = [{"shard": shard, "packed": pack(table[:, part])} for shard, part in deal(shards)]
-    return pa.RecordBatch.from_pylist(rows)
+    parts = ((shard, table.take(places, axis=1)) for shard, places in deal(shards))
+    return pa.RecordBatch.from_pylist([{"shard": n, "packed": pack(part)} for n, part in parts])
 
 
 def _frequencies(counts: np.ndarray, times: np.ndarray | int = 1) -> list[int]:
@@ -104,7 +109,8 @@ def _discounts(counts: DataFrame, scheme: Scheme, order: int) -> list[list[float
         F.array(*(F.sum(F.col("frequencies")[level][r]) for r in range(DISCOUNTED_UP_TO + 2)))
         for level in range(order - 1)
     ]
-    frequencies = [_frequencies(*scheme.words), *counts.agg(*totals).first()]
+    of_words = _frequencies(scheme.words.counts, scheme.words.words)
+    frequencies = [of_words, *counts.agg(*totals).first()]
     return [good_turing_discounts([n or 0 for n in level]) for level in frequencies]
 
 
@@ -205,29 +211,25 @@ def _model_scores(
                 shards[part] = np.sort(np.resize(tasks.get(shard, shard), len(part)))
             yield _dealt(shards, np.vstack([grams, doc_ids]))
 
-    def by_document(parts: list[np.ndarray]) -> pa.RecordBatch:
-        sums = _document_sums(parts)
-        return _dealt(scramble(sums[0]) % np.uint64(scheme.shards), sums)
+    def evaluated(levels: dict[int, Level], asked: np.ndarray) -> np.ndarray:
+        # Lookups in key order stay in the processor's cache.
+        by_key = np.argsort(scheme.keys(asked[:-1]))
+        logs = scheme.log_probabilities(levels, asked[:-1].take(by_key, axis=1))
+        units = np.empty(len(by_key), np.int64)
+        units[by_key] = np.rint(logs / SCORE_UNIT)
+        return _document_sums([np.array([asked[-1], units])])
 
     def answer(_: int, rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
         empty = Level(*(np.empty(0, kind) for kind in ("u8", "i8", "u8", "i8", "f8")))
-        levels, answered = dict.fromkeys(range(2, order + 1), empty), []
-        for row in rows:
-            if row["order"]:
-                levels[row["order"]] = _level(scheme, row)
+        levels = dict.fromkeys(range(2, order + 1), empty)
+        for is_question, members in groupby(rows, itemgetter("is_question")):
+            if not is_question:
+                levels |= {row["order"]: _level(scheme, row) for row in members}
                 continue
-            if len(answered) == PARTS_AT_ONCE:
-                yield by_document(answered)
-                answered = []
-            asked = unpack(row["packed"], order + 1)
-            # Lookups in key order stay in the processor's cache.
-            by_key = np.argsort(scheme.keys(asked[:-1]))
-            logs = scheme.log_probabilities(levels, asked[:-1, by_key])
-            units = np.empty(len(by_key), np.int64)
-            units[by_key] = np.rint(logs / SCORE_UNIT)
-            answered.append(_document_sums([np.array([asked[-1], units])]))
-        if answered:
-            yield by_document(answered)
+            asked = unpack_together(map(itemgetter("packed"), members), order + 1, TOKENS_AT_ONCE)
+            while parts := [evaluated(levels, table) for table in islice(asked, TABLES_PER_REPLY)]:
+                sums = _document_sums(parts)
+                yield _dealt(scramble(sums[0]) % np.uint64(scheme.shards), sums)
 
     if tasks:
         listed = blocks.sparkSession.createDataFrame(tasks.items(), "shard long, tasks array<long>")

@@ -6,6 +6,8 @@ vocabulary grows.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +35,7 @@ START, UNKNOWN, FIRST_WORD = 0, 1, 2
 END = ""
 # At most so many words of at most so many bytes are broadcast; all others are joined.
 HEAD_WORDS, HEAD_WORD_BYTES = 1 << 19, 32
+LISTED_IDS = 1 << 18
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -59,7 +62,8 @@ def count_words(texts: DataFrame) -> DataFrame:
     return ranked.select("word", "count", (F.col("place") - 1 + FIRST_WORD).alias("id"))
 
 
-class WordCounts(NamedTuple):
+@dataclass(frozen=True)
+class WordCounts:
     """Each distinct count in falling order, and the number of words that have it."""
 
     counts: np.ndarray
@@ -73,10 +77,21 @@ class WordCounts(NamedTuple):
     def total(self) -> int:
         return int(self.counts @ self.words)
 
+    @cached_property
+    def _steps(self) -> np.ndarray:
+        return FIRST_WORD + offsets_of(self.words)
+
+    @cached_property
+    def _listed(self) -> np.ndarray:
+        """The counts of the first ids, which make up most tokens and so spare most searches."""
+        widths = np.diff(self._steps.clip(max=LISTED_IDS), prepend=0)
+        return np.repeat(np.append(0, self.counts), widths)
+
     def of(self, ids: np.ndarray) -> np.ndarray:
         """The count of each id; that of START and UNKNOWN is 0."""
-        steps = FIRST_WORD + offsets_of(self.words)[:-1]
-        return np.append(0, self.counts)[np.searchsorted(steps, ids, "right")]
+        counts, later = self._listed.take(ids, mode="clip"), np.flatnonzero(ids >= LISTED_IDS)
+        counts[later] = self.counts[np.searchsorted(self._steps, ids[later], "right") - 1]
+        return counts
 
 
 def word_counts(vocabulary: DataFrame) -> WordCounts:

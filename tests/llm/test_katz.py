@@ -5,11 +5,14 @@ import random
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.llm.arrays import pack, unpack_together
 from martwright.llm.backoff import good_turing_discounts
 from martwright.llm.katz import KatzModel, fit_and_score, fit_katz, katz_scores
+from martwright.llm.vocabulary import LISTED_IDS, WordCounts
 from tests.builders import by_key
 from tests.llm.samples import LEXICON, ODD_TEXTS, corpus, with_odd_ids, words_of
 
@@ -91,6 +94,19 @@ def test_discounts_free_exactly_the_mass_of_the_singletons():
     assert good_turing_discounts([0] * 7) == [1] * 7
 
 
+def test_every_id_has_its_count_on_both_sides_of_the_listed_ones():
+    counts, words = np.array([90, 7, 2, 1]), np.array([1, LISTED_IDS - 9, 12, 40])
+    expected = np.append([0, 0], np.repeat(counts, words))
+    assert np.array_equal(WordCounts(counts, words).of(np.arange(len(expected))), expected)
+
+
+def test_small_parts_are_joined_without_loss():
+    table = np.arange(-20, 20).reshape(2, 20) << 40
+    joined = list(unpack_together(map(pack, np.split(table, [1, 3, 9, 18], axis=1)), 2, enough=5))
+    assert [part.shape[1] for part in joined] == [9, 9, 2]
+    assert np.array_equal(np.hstack(joined), table)
+
+
 def test_the_definition_is_normalised_in_every_kind_of_context():
     plain = PlainKatz(TRAINING.values(), 3)
     outcomes = [*plain.followers[()], UNKNOWN]

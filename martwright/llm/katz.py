@@ -61,6 +61,8 @@ PARTS_AT_ONCE = 1024
 # The more shards there are, the smaller a block's part for each, so parts are scored together.
 TOKENS_AT_ONCE = 1 << 17
 TABLES_PER_REPLY = 24
+# An Arrow batch is held several times outside the heap, so it gets no more than two blocks' text.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7800k"}
 SUMS = ("total", "freed", "lower")
 
 
@@ -295,7 +297,7 @@ class KatzModel:
         no documents give no rows.
         """
         texts = texts_by_id(docs).withColumn("training", F.lit(False))
-        with Workspace(docs.sparkSession) as work:
+        with overridden(docs.sparkSession, SMALL_BATCHES), Workspace(docs.sparkSession) as work:
             return self.score_blocks(encode_blocks(texts, self.vocabulary, work))
 
 
@@ -340,14 +342,14 @@ def fit_katz(
     broadcast; neither changes a score. A model of no documents gives every text the probability 1.
     """
     texts = texts_by_id(docs).withColumn("training", F.lit(True))
-    with Workspace(docs.sparkSession) as work:
+    with overridden(docs.sparkSession, SMALL_BATCHES), Workspace(docs.sparkSession) as work:
         return _fit(texts, folder, work, order, shard_tokens, head_words)[0]
 
 
 def fit_and_score(docs: DataFrame, training: Column, folder: str, order: int = ORDER) -> DataFrame:
     """`fit_katz` where `training`, a condition on doc_id, holds, and score all in one encoding."""
     texts = texts_by_id(docs).withColumn("training", training.eqNullSafe(True))
-    with Workspace(docs.sparkSession) as work:
+    with overridden(docs.sparkSession, SMALL_BATCHES), Workspace(docs.sparkSession) as work:
         model, blocks = _fit(texts, folder, work, order, SHARD_TOKENS, HEAD_WORDS)
         return model.score_blocks(blocks)
 

@@ -44,7 +44,7 @@ from martwright.llm.backoff import (
     good_turing_discounts,
 )
 from martwright.llm.corpus import is_held_out, read_table, texts_by_id
-from martwright.llm.shards import map_shards
+from martwright.llm.shards import PARTS, Route, map_shards
 from martwright.llm.vocabulary import HEAD_WORDS, blocks_of, count_words, encode_blocks, word_counts
 from martwright.session import overridden
 from martwright.staging import FREE_SHUFFLES, Workspace, materialize, output_folder
@@ -68,13 +68,14 @@ SUMS = ("total", "freed", "lower")
 
 def _count_ngrams(blocks: DataFrame, scheme: Scheme, order: int) -> DataFrame:
     """Per shard: its `tokens`, and from order 2 on the packed `ngrams` and their `frequencies`."""
+    route = Route(scheme.shards, order + 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches):
             if block.training.any():
                 grams = block.ngrams(order).compress(block.training.repeat(block.lengths), axis=1)
                 grams, counts = scheme.summed(grams, np.ones(grams.shape[1], np.int64))
-                yield _dealt(scheme.shard_of(grams), np.vstack([grams, counts]))
+                yield route.send(scheme.shard_of(grams), np.vstack([grams, counts]))
 
     def merge(shard: int, rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
         table = np.empty((order + 1, 0), np.int64)
@@ -93,15 +94,10 @@ def _count_ngrams(blocks: DataFrame, scheme: Scheme, order: int) -> DataFrame:
         yield pa.RecordBatch.from_pylist([merged])
 
     schema = "shard long, tokens long, ngrams array<binary>, frequencies array<array<long>>"
-    partial = blocks.mapInArrow(count, "shard long, packed binary")
+    partial = route.deliver(blocks.mapInArrow(count, PARTS))
     return map_shards(partial, scheme.shards, merge, schema)
 
 
-def _dealt(shards: np.ndarray, table: np.ndarray) -> pa.RecordBatch:
-    parts = ((shard, table.take(places, axis=1)) for shard, places in deal(shards))
-    return pa.RecordBatch.from_pylist([{"shard": n, "packed": pack(part)} for n, part in parts])
-
-
 def _frequencies(counts: np.ndarray, times: np.ndarray | int = 1) -> list[int]:
     return [int(np.sum((counts == count) * times)) for count in range(DISCOUNTED_UP_TO + 2)]
 
@@ -204,6 +200,7 @@ def _model_scores(
     for shard, count in copies:
         tasks[shard] = [shard, *range(task_count, task_count + count - 1)]
         task_count += count - 1
+    outward, back = Route(task_count, order + 1), Route(scheme.shards, 2)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches):
@@ -211,7 +208,7 @@ def _model_scores(
             shards = scheme.shard_of(grams)
             for shard, part in deal(shards) if tasks else ():
                 shards[part] = np.sort(np.resize(tasks.get(shard, shard), len(part)))
-            yield _dealt(shards, np.vstack([grams, doc_ids]))
+            yield outward.send(shards, np.vstack([grams, doc_ids]))
 
     def evaluated(levels: dict[int, Level], asked: np.ndarray) -> np.ndarray:
         # Lookups in key order stay in the processor's cache.
@@ -231,16 +228,16 @@ def _model_scores(
             asked = unpack_together(map(itemgetter("packed"), members), order + 1, TOKENS_AT_ONCE)
             while parts := [evaluated(levels, table) for table in islice(asked, TABLES_PER_REPLY)]:
                 sums = _document_sums(parts)
-                yield _dealt(scramble(sums[0]) % np.uint64(scheme.shards), sums)
+                yield back.send(scramble(sums[0]) % np.uint64(scheme.shards), sums)
 
     if tasks:
         listed = blocks.sparkSession.createDataFrame(tasks.items(), "shard long, tasks array<long>")
         tables = tables.join(F.broadcast(listed), "shard", "left")
         tables = tables.withColumn("shard", F.explode(F.coalesce("tasks", F.array("shard"))))
-    questions = blocks.mapInArrow(ask, "shard long, packed binary")
+    questions = outward.deliver(blocks.mapInArrow(ask, PARTS))
     rows = tables.drop("tasks").unionByName(questions, allowMissingColumns=True)
     rows = rows.withColumn("is_question", F.col("order").isNull())
-    parts = map_shards(rows, task_count, answer, "shard long, packed binary", ["is_question"])
+    parts = back.deliver(map_shards(rows, task_count, answer, PARTS, ["is_question"]))
     return map_shards(parts, scheme.shards, _add_up, "doc_id long, score double")
 
 

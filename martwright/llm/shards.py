@@ -1,14 +1,22 @@
 """Running task code over numbered shards of packed rows."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
+from functools import partial
+from itertools import groupby, pairwise
+from math import ceil
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.arrays import rows_of
+from martwright.llm.arrays import deal, pack, rows_of, unpack_together
+
+PARTS = "shard long, packed binary"
+# A table of about a million entries is cut into no more parts than this, so that packing pays.
+FAN_OUT = 4096
+RELAYED_AT_ONCE = 1 << 20
 
 ShardFunction = Callable[[int, Iterator[dict]], Iterator[pa.RecordBatch]]
 
@@ -28,3 +36,48 @@ def map_shards(
 
     dealt = rows.repartitionById(count, F.col("shard").cast("int"))
     return dealt.sortWithinPartitions("shard", *order).mapInArrow(run, schema)
+
+
+class Route:
+    """How the entries of integer tables with `height` rows reach `shards` shards in packed parts.
+
+    A table dealt straight to millions of shards would fall into parts of one entry each. Beyond
+    `FAN_OUT` shards, entries therefore go to a range of shards first, where the parts of many
+    senders are joined and dealt again. Each such relay costs a shuffle, and one is enough for
+    `FAN_OUT` squared shards.
+    """
+
+    def __init__(self, shards: int, height: int):
+        self._shards, self._height = shards, height
+        steps = 1
+        while FAN_OUT**steps < shards:
+            steps += 1
+        base = min(ceil(shards ** (1 / steps)), FAN_OUT)
+        self._range_widths = [base**step for step in reversed(range(steps))]
+
+    def send(self, targets: np.ndarray, table: np.ndarray) -> pa.RecordBatch:
+        """Inside a task: the `PARTS` that start each column of `table` towards its target shard."""
+        return self._parts(targets, table, self._range_widths[0])
+
+    def deliver(self, parts: DataFrame) -> DataFrame:
+        """What `send` gave, as `PARTS` that each hold entries for just their `shard`."""
+        for width, narrower in pairwise(self._range_widths):
+            # A repeated task may cut its parts differently, but its number picks the same relay.
+            relay = F.col("shard") * width + F.spark_partition_id() % width
+            relays, step = ceil(self._shards / width) * width, partial(self._relay, narrower)
+            parts = map_shards(parts.withColumn("shard", relay), relays, step, PARTS)
+        return parts
+
+    def _relay(self, width: int, _: int, rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+        packed = map(itemgetter("packed"), rows)
+        for table in unpack_together(packed, self._height + 1, RELAYED_AT_ONCE):
+            yield self._parts(table[-1], table[:-1], width)
+
+    @staticmethod
+    def _parts(targets: np.ndarray, table: np.ndarray, width: int) -> pa.RecordBatch:
+        """A part for each range of `width` shards. Until the last step, targets travel along."""
+        if width > 1:
+            table, targets = np.vstack([table, targets.astype(np.int64)]), targets // width
+        return pa.RecordBatch.from_pylist(
+            [{"shard": n, "packed": pack(table.take(part, axis=1))} for n, part in deal(targets)]
+        )

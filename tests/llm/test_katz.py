@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.llm import shards
 from martwright.llm.arrays import pack, unpack_together
 from martwright.llm.backoff import good_turing_discounts
 from martwright.llm.katz import KatzModel, fit_and_score, fit_katz, katz_scores
@@ -125,6 +126,15 @@ def test_a_stored_trigram_model_with_hot_shards_and_a_joined_vocabulary(spark, t
     assert model.score(corpus(spark, [])).count() == 0
 
 
+def test_a_model_with_more_shards_than_a_sender_serves_scores_alike(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shards, "FAN_OUT", 4)
+    model = fit_katz(corpus(spark, TRAINING), str(tmp_path), shard_tokens=1000)
+    assert model.scheme.shards > shards.FAN_OUT
+    texts, plain = UNSEEN | TRAINING, PlainKatz(TRAINING.values(), 2)
+    expected = {doc_id: plain.figures(text) for doc_id, text in texts.items()}
+    assert figures(model.score(corpus(spark, texts))) == expected
+
+
 def test_a_model_of_nothing_gives_every_text_the_probability_one(spark, tmp_path):
     scored = fit_and_score(corpus(spark, {1: "a b", 2: None}), F.lit(False), str(tmp_path))
     assert figures(scored) == {1: (3, 0, 0, 0, 0), 2: (1, 0, 0, 0, 0)}

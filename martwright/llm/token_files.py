@@ -18,6 +18,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from martwright.session import overridden, shuffle_width
 from martwright.staging import FREE_SHUFFLES, output_folder
 
 END_ID = 2
+SHARD_DOCUMENTS = 200_000
 MANIFEST = "file string, first_doc_id long, n_tokens long, n_sequences long"
 
 # Some documents: their doc_ids, all their token ids, and the number of each one's.
@@ -90,12 +92,14 @@ def write_token_files(
     end_id: int = END_ID,
     sequence_length: int = 2048,
     batch_sequences: int = 256,
+    shard_documents: int = SHARD_DOCUMENTS,
 ) -> DataFrame:
     """Write all documents' ids in ascending doc_id order, and return the manifest.
 
     The manifest has a row per shard: file, first_doc_id, n_tokens, n_sequences, and the
     first_token and first_sequence that it holds of the whole. `folder` must hold no manifest yet,
-    and lie on a file system that both Spark and Arrow reach.
+    and lie on a file system that both Spark and Arrow reach. There is a shard for each shuffle
+    partition, or more where one would hold over `shard_documents` on average.
 
     A null or empty text gives the end id alone, and a long one runs on through as many sequences
     as it needs. Null and repeated ids are treated as in `one_per_id`, other columns are ignored,
@@ -118,7 +122,8 @@ def write_token_files(
             entry = _write_shard(f"{location}/{name}", chain([first], sequences))
             yield pa.RecordBatch.from_pylist([{"file": name} | entry])
 
-    in_order = texts_by_id(docs).repartitionByRange(shuffle_width(spark), "doc_id")
+    shard_count = max(shuffle_width(spark), -(-docs.count() // shard_documents))
+    in_order = texts_by_id(docs).repartitionByRange(shard_count, "doc_id")
     earlier_shards = Window.orderBy("first_doc_id").rowsBetween(Window.unboundedPreceding, -1)
     manifest = (
         in_order.sortWithinPartitions("doc_id")
@@ -145,6 +150,9 @@ class TokenShard:
         return self
 
     def __exit__(self, *failure) -> None:
+        self.close()
+
+    def close(self) -> None:
         self._source.close()
 
     def __len__(self) -> int:
@@ -171,6 +179,41 @@ class TokenShard:
                 waiting, documents = waiting[ends[ended - 1] :], documents[:, ended:]
 
 
+class TokenSequences:
+    """All sequences of the folder at `uri` by their number, for a loader that has no Spark.
+
+    Use it in a `with` block. Of the shards, only the `most_open` last used are held open.
+    """
+
+    def __init__(self, uri: str, most_open: int = 64):
+        system, path = fs.FileSystem.from_uri(uri)
+        manifest = pq.read_table(f"{path}/manifest", filesystem=system).sort_by("first_sequence")
+        self._uris = [f"{uri}/shards/{file}" for file in manifest["file"].to_pylist()]
+        self._firsts = offsets_of(manifest["n_sequences"].to_numpy())
+        self._most_open = most_open
+        self._open: dict[int, TokenShard] = {}
+
+    def __enter__(self) -> "TokenSequences":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        while self._open:
+            self._open.popitem()[1].close()
+
+    def __len__(self) -> int:
+        return int(self._firsts[-1])
+
+    def __getitem__(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """The ids and mask of a sequence, as views that stay valid once its shard is closed."""
+        number = range(len(self))[number]
+        place = int(np.searchsorted(self._firsts, number, "right")) - 1
+        shard = self._open.pop(place) if place in self._open else TokenShard(self._uris[place])
+        while self._open and len(self._open) >= self._most_open:
+            self._open.pop(next(iter(self._open))).close()
+        self._open[place] = shard
+        return shard.sequence(number - int(self._firsts[place]))
+
+
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored document: doc_id, start (the ids before it), n_tokens and ids.
 
@@ -190,7 +233,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     before += len(ids)
 
     shards = spark.read.parquet(f"{folder}/manifest").select("file", "first_token")
-    return shards.repartition(shuffle_width(spark)).mapInArrow(
+    return shards.repartition(max(shards.count(), 1)).mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids binary"
     )
 

@@ -10,7 +10,12 @@ import pytest
 from tokenizers import Tokenizer
 
 from martwright.llm import tokenizing
-from martwright.llm.token_files import TokenShard, read_token_files, write_token_files
+from martwright.llm.token_files import (
+    TokenSequences,
+    TokenShard,
+    read_token_files,
+    write_token_files,
+)
 from martwright.llm.tokenizing import SharedTokenizer, word_bpe
 from tests.builders import by_key
 from tests.llm.samples import ODD_TEXTS, corpus, prose, with_odd_ids
@@ -71,6 +76,29 @@ def test_any_sequence_is_read_without_a_copy(written, plain_ids):
                 assert ids[mask.to_pylist()].tolist() == own[32 * number : 32 * number + 32]
 
 
+def test_a_loader_draws_sequences_across_shards_in_any_order(written, plain_ids):
+    folder, manifest = written
+    with TokenSequences(folder.as_uri(), most_open=1) as sequences:
+        count = len(sequences)
+        drawn = {n: sequences[n] for n in random.Random(0).sample(range(count), count)}
+        assert sequences[-1][0].tolist() == drawn[count - 1][0].tolist()
+        with pytest.raises(IndexError):
+            sequences[count]
+    assert count == sum(entry.n_sequences for entry in manifest)
+    assert not any(ids.flags.owndata for ids, _ in drawn.values())
+    stream = [n for ids, mask in map(drawn.get, range(count)) for n in ids[mask.to_pylist()]]
+    assert stream == [n for doc_id in sorted(TEXTS) for n in plain_ids(TEXTS[doc_id]) + [2]]
+
+
+def test_the_number_of_shards_grows_with_the_corpus(spark, tmp_path):
+    docs = corpus(spark, dict.fromkeys(range(60), ""))
+    manifest = write_token_files(docs, word_bpe(spark), str(tmp_path), shard_documents=10)
+    assert manifest.count() == 6
+    starts = by_key(read_token_files(spark, str(tmp_path)), "doc_id", "start")
+    assert starts == {doc_id: doc_id for doc_id in range(60)}
+
+
 def test_no_documents_give_no_shards(spark, tmp_path):
     assert write_token_files(corpus(spark, []), word_bpe(spark), str(tmp_path)).count() == 0
     assert read_token_files(spark, str(tmp_path)).count() == 0
+    assert len(TokenSequences(tmp_path.as_uri())) == 0

@@ -19,8 +19,6 @@ from martwright.llm.corpus import one_per_id, read_table, text_or_empty, texts_b
 from martwright.operators.joins import not_matching
 from martwright.staging import materialize, materialize_with
 
-# A word, a number with its separators, or one Han character, as that script has no spaces.
-TOKEN = r"[\p{L}\p{M}&&[^\u3400-\u9FFF]]+|\p{N}+(?:[.,]\p{N}+){0,8}|[\u3400-\u9FFF]"
 NAME, NUMBER, UNIT = "<name>", "<number>", "<unit>"
 # English number words, and units of length, mass, volume, time, data and money.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
@@ -32,6 +30,12 @@ UNIT_NOUNS = """meter metre kilometer kilometre centimeter centimetre mile yard
     ounce ton liter litre gallon cup second minute hour day week month year byte degree dollar cent
     euro rupee""".split()
 UNITS = [*UNIT_SIGNS, *UNIT_NOUNS, *(f"{noun}s" for noun in UNIT_NOUNS)]
+DIGITS = r"\p{N}+(?:[.,:/]\p{N}+){0,8}"
+NUMBER_WORD = rf"(?i:{'|'.join(NUMBER_WORDS)})(?![\p{{L}}\p{{M}}])"
+# A number is one slot however it is written: 7, 1,250.5, 3/4, 10:30, twenty-five or 2 million.
+WHOLE_NUMBER = rf"(?:{DIGITS}|{NUMBER_WORD})(?:[ -]{NUMBER_WORD}){{0,8}}"
+# A number, a word, or one Han character, as that script has no spaces.
+TOKEN = WHOLE_NUMBER + r"|[\p{L}\p{M}&&[^\u3400-\u9FFF]]+|[\u3400-\u9FFF]"
 # A benchmark with a larger index is joined by a shuffle.
 BROADCAST_BYTES = 128 << 20
 
@@ -52,7 +56,7 @@ def template(tokens: Column, with_names: Column | bool = True) -> Column:
     def canonical(token: Column, folded: Column) -> Column:
         return (
             F.when(folded.isin(UNITS), UNIT)
-            .when(folded.isin(NUMBER_WORDS), NUMBER)
+            .when(folded.isin(NUMBER_WORDS) | token.contains(" ") | token.contains("-"), NUMBER)
             .when(F.ascii(token).between(ord("a"), ord("z")), folded)
             .when(token.rlike(r"^\p{N}"), NUMBER)
             .when(token.rlike(r"^\p{Lu}\p{Ll}") & with_names, NAME)

@@ -48,6 +48,17 @@ def test_copies_and_consistent_variants_leak(spark, items, monkeypatch, broadcas
     }
 
 
+def test_a_number_fills_one_slot_however_it_is_written(spark, items):
+    numbers = ["3/4", "10:30", "twenty-five", "Two Hundred six", "2.5 million", "sixteen"]
+    others = ["tenant", "two-way", "one, two"]
+    texts = [QUESTION.format(a="Ann", b="Lee", n=n, unit="km") for n in numbers + others]
+    inconsistent = texts[2].replace("twenty-five", "twenty-six", 1)
+    leaks = find_leaks(corpus(spark, enumerate([*texts, inconsistent])), items)
+    covered = by_key(leaks, "doc_id", "covered_tokens")
+    assert [n for n in sorted(covered) if covered[n] == 31] == list(range(len(numbers)))
+    assert len(texts) not in covered
+
+
 def test_clean_documents_keep_their_columns_and_empty_tables_leak_nothing(spark, items):
     docs = corpus(spark, {1: ITEM, 2: prose(2, 50), 3: None})
     kept = drop_contaminated(docs, items)

@@ -3,6 +3,9 @@
 The corpus folder holds `documents`, `labels` and `benchmark` as Parquet. Each stage works on what
 the one before it wrote, and all but the last return the columns of `documents`.
 
+Every stage reads whole texts, however long, and gives no rows for no rows. Columns other than
+doc_id and text decide nothing, may hold nulls and may have any name.
+
     spark-submit corpus_pipeline.py CORPUS OUTPUT
 """
 
@@ -23,27 +26,46 @@ from martwright.staging import FREE_SHUFFLES, output_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the nearest-neighbour classifier rejects."""
+    """Drop the documents that the nearest-neighbour classifier rejects.
+
+    A null text, or one without words, goes, and a score at the threshold stays. Without labels
+    every other text stays. Rows are judged one by one, also those with null and repeated ids.
+    """
     return keep_good_quality(docs, training_labels(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    A null text, or one without words, duplicates nothing and stays. A row without doc_id goes, and
+    of the rows that share one, only that with the greatest text is considered.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item.
+
+    Null and empty texts stay, and null and empty items match nothing. Null and repeated ids are
+    treated as in `deduplicate`.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets, and bring `n_chars` up to date."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace secrets, and bring `n_chars` up to date where a text changed.
+
+    No row goes, whatever its id. One without secrets, a null text included, stays as it is.
+    """
+    return redact_secrets(docs, length_column="n_chars")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' pieces with their token ids, each placed in a sequence of 2,048 tokens."""
+    """The documents' pieces with their token ids, each placed in a sequence of 2,048 tokens.
+
+    A null or empty text is one piece of the end id alone, and equally long pieces are placed in the
+    order of their ids. Null and repeated ids are treated as in `deduplicate`.
+    """
     pieces = cut_into_pieces(docs, word_bpe(spark))
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 

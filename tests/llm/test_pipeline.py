@@ -1,5 +1,7 @@
 """Each stage's decisions take effect. The junk, the question and the key are made up."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -50,3 +52,56 @@ def test_only_clean_redacted_documents_are_packed(spark, run_on, tmp_path, plain
 
 def test_an_empty_corpus_passes_through_every_stage(run_on):
     assert run_on([]).count() == 0
+
+
+ODD_ROWS = {
+    "clean": (1, CLEAN[1]),
+    "repeated": (1, CLEAN[1]),
+    "copy": (500, CLEAN[1]),
+    "no id": (None, CLEAN[2]),
+    "long": (30, CLEAN[30]),
+    "null": (501, None),
+    "empty": (502, ""),
+    "leak": (503, QUESTION),
+}
+
+
+@pytest.fixture(scope="module")
+def odd_corpus(spark, tmp_path_factory):
+    """`ODD_ROWS` with nulls in their other columns, and a folder of odd labels and items."""
+    folder = tmp_path_factory.mktemp("odd")
+    labels = [(1, 1), (1, 1), (30, 1), (None, 0), (500, None)]
+    items = [(0, QUESTION), (0, QUESTION), (1, None), (None, "")]
+    tables = {
+        "labels": spark.createDataFrame(labels, "doc_id long, quality int"),
+        "benchmark": spark.createDataFrame(items, "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        table.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    nulls = {"lang": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("int")}
+    return corpus(spark, ODD_ROWS.values()).withColumns(nulls), str(folder)
+
+
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("quality_classifier", ["null", "empty"]),
+        ("near_dedup", ["repeated", "no id", "copy"]),
+        ("decontamination", ["repeated", "no id", "leak"]),
+        ("secret_redaction", []),
+    ],
+)
+def test_a_stage_alone_drops_only_what_it_says_and_changes_no_row(spark, odd_corpus, name, dropped):
+    docs, folder = odd_corpus
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    others = docs.first()[2:]
+    expected = [(*row, *others) for kind, row in ODD_ROWS.items() if kind not in dropped]
+    assert result.dtypes == docs.dtypes
+    assert Counter(map(tuple, result.collect())) == Counter(expected)
+
+
+def test_packing_alone_takes_each_document_once_and_whole(spark, odd_corpus, plain_ids):
+    totals = corpus_pipeline.pack(spark, *odd_corpus).groupBy("doc_id").sum("length")
+    assert dict(totals.collect()) == {
+        doc_id: len(plain_ids(text)) + 1 for doc_id, text in ODD_ROWS.values() if doc_id
+    }

@@ -7,7 +7,12 @@ from martwright.operators import Keys, key_list
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", match_nulls: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: Keys,
+    how: str = "left",
+    match_nulls: bool = False,
+    spread_nulls_by: str | None = None,
 ) -> DataFrame:
     """Join `table` to `rows` on same-named keys, so that hot and null keys spread over tasks.
 
@@ -19,11 +24,20 @@ def lookup(
 
     A null key matches nothing unless `match_nulls` is set. Where both sides have one row per key
     nothing can be hot, and a plain join saves the extra shuffle.
+
+    If the first key is text and often null, `spread_nulls_by` names a text id of `rows`. Rows
+    without that key are then shuffled by the id, and never meet in one partition at all.
     """
+    if match_nulls and spread_nulls_by:
+        raise ValueError("null keys that have to match can't be spread")
     aliases = {key: f"_lookup_{key}" for key in key_list(on)}
     if not match_nulls:
         table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in aliases))
-    same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
+    tests = [f"`{key}` <=> `{alias}`" for key, alias in aliases.items()]
+    if spread_nulls_by:
+        first = key_list(on)[0]
+        tests.append(f"coalesce(`{first}`, `{spread_nulls_by}`) = `{aliases[first]}`")
+    same_key = F.expr(" AND ".join(tests))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 

@@ -41,6 +41,7 @@ from martwright.plans.orders import (
     with_tags,
 )
 from martwright.plans.shipments import (
+    by_shipment,
     goods_invoices,
     main_logistics_charges,
     shipment_facts,
@@ -140,7 +141,7 @@ def line_mart(
     else:
         firsts = first_order_categories(orders, lines, extract)
     orders = lookup(orders, firsts, "buyer_id").join(addresses, "order_id", "left")
-    lines = lookup(lookup(lines, latest_weights(extract), "sku_id"), shipments, "shipment_group_id")
+    lines = by_shipment(lookup(lines, latest_weights(extract), "sku_id"), shipments)
     lines = with_amounts(with_promotion(with_line_calendar(lines, zone)))
     mart = classified_lines(extract, orders, lines, as_of)
     derived = {

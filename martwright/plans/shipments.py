@@ -179,12 +179,17 @@ def with_fulfillment_item(lines: DataFrame, extract: Extract) -> DataFrame:
     return lines.join(latest_items(extract), "order_line_id", "left")
 
 
+def by_shipment(lines: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add `facts` that have one row per shipment; the many unshipped lines stay spread out."""
+    return lookup(lines, facts, "shipment_group_id", spread_nulls_by="order_line_id")
+
+
 def with_shipment(lines: DataFrame, extract: Extract, *facts: DataFrame) -> DataFrame:
     """Add each line's fulfilment item, and `facts` that have one row per shipment.
 
     The facts are merged first, so the lines are shuffled by shipment only once.
     """
-    return lookup(with_fulfillment_item(lines, extract), _merged(*facts), "shipment_group_id")
+    return by_shipment(with_fulfillment_item(lines, extract), _merged(*facts))
 
 
 def logistics_charge_table(spark: SparkSession, output_dir: str) -> Table:

@@ -70,6 +70,17 @@ def test_a_lookup_splits_the_hot_key_that_a_plain_join_leaves_whole(spark, setti
     assert "skew=true" in final_plan(lookup(rows, sizes, "key"), capsys)
 
 
+@pytest.mark.parametrize("join", [lookup, fan_out])
+def test_null_keys_spread_over_all_tasks_without_adaptive_help(spark, settings, join):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(4000).selectExpr("string(id)", "if(id < 40, string(id), NULL) AS key")
+    table = spark.range(80).selectExpr("string(id) AS key", "id AS value")
+    joined = join(rows, table, "key", spread_nulls_by="id")
+    per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 1000
+    assert by_key(joined, "id", "value") == {str(n): n if n < 40 else None for n in range(4000)}
+
+
 def test_exploding_keeps_null_elements_and_reads_only_the_named_fields(spark, tmp_path, capsys):
     spark.createDataFrame(
         [(1, [(1, 2, 3), None]), (2, []), (3, None)],

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import in_role, lookup
-from martwright.session import shuffle_width
+from martwright.operators.skew import fan_out
 from martwright.staging import Workspace, materialize, materialize_with
 
 ENDS = ("source", "target")
@@ -252,7 +252,7 @@ def directed_triangles(edges: DataFrame) -> DataFrame:
     """Each cycle of three distinct `edges` once, as the list `legs` of its edges' rows in order.
 
     A cycle is sought only from its node of lowest degree. That node pairs up just its neighbours
-    of higher degree, of which a hub has hardly any.
+    of higher degree, of which a hub has hardly any. A corner with many pairs is split over tasks.
     """
     rising = F.struct("source_degree", "source") < F.struct("target_degree", "target")
     core = materialize(
@@ -263,8 +263,8 @@ def directed_triangles(edges: DataFrame) -> DataFrame:
     leaving = core.where("rising").drop("rising").toDF("corner", "second", "first_leg")
     closing = core.drop("rising").toDF("second", "third", "second_leg")
     returning = core.where("NOT rising").drop("rising").toDF("third", "corner", "third_leg")
-    spread = leaving.repartition(shuffle_width(edges.sparkSession), "corner")
-    return lookup(spread.join(returning, "corner"), closing, ["second", "third"], "inner").select(
+    paths = fan_out(leaving, returning, "corner", "inner")
+    return lookup(paths, closing, ["second", "third"], "inner").select(
         F.array("first_leg", "second_leg", "third_leg").alias("legs")
     )
 

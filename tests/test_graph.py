@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from martwright.operators import graph
+from martwright.operators import graph, skew
 from martwright.staging import Workspace, materialize, shared_root
 from tests.builders import by_key
 
@@ -85,7 +85,11 @@ def test_a_chain_that_runs_both_ways_takes_few_passes(spark, monkeypatch):
     assert len(passes) <= 11
 
 
-def test_each_directed_triangle_is_found_once(spark):
+@pytest.mark.parametrize("split_corners", [False, True])
+def test_each_directed_triangle_is_found_once(spark, monkeypatch, split_corners):
+    if split_corners:
+        monkeypatch.setattr(skew, "FEW_MATCHES", 1)
+        monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 2)
     hub = [edge for leaf in range(12) for edge in ring(99, leaf)]
     edges = set(random_edges(3, nodes=12, count=60) + hub)
     found = graph.directed_triangles(stored(spark, sorted(edges))).collect()

@@ -31,7 +31,12 @@ UNIT_NOUNS = """meter metre kilometer kilometre centimeter centimetre mile yard
     euro rupee""".split()
 UNITS = [*UNIT_SIGNS, *UNIT_NOUNS, *(f"{noun}s" for noun in UNIT_NOUNS)]
 DIGITS = r"\p{N}+(?:[.,:/]\p{N}+){0,8}"
-NUMBER_WORD = rf"(?i:{'|'.join(NUMBER_WORDS)})(?![\p{{L}}\p{{M}}])"
+# Its first three letters rule out nearly every word before the number words are tried one by one.
+NUMBER_START = "".join(
+    f"[{''.join(sorted({word[place] + word[place].upper() for word in NUMBER_WORDS}))}]"
+    for place in range(3)
+)
+NUMBER_WORD = rf"(?={NUMBER_START})(?i:{'|'.join(NUMBER_WORDS)})(?![\p{{L}}\p{{M}}])"
 # A number is one slot however it is written: 7, 1,250.5, 3/4, 10:30, twenty-five or 2 million.
 WHOLE_NUMBER = rf"(?:{DIGITS}|{NUMBER_WORD})(?:[ -]{NUMBER_WORD}){{0,8}}"
 # A number, a word, or one Han character, as that script has no spaces.

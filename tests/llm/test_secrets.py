@@ -32,7 +32,7 @@ PLAIN_RULES = [
 
 def plain_spans(text: str | None, rules=PLAIN_RULES) -> list[tuple]:
     spans = [
-        (*match.span(rule.group), rule.kind)
+        (*match.span(0 if rule.whole_match else rule.group), rule.kind)
         for rule in rules
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -96,7 +96,7 @@ def test_no_rows_and_no_indexed_rule(spark):
 
 def test_the_corpus_job_counts_and_digests_the_base_spans(spark, small_tables):
     def expected(text):
-        spans = plain_spans(text, PLAIN_RULES[:3])
+        spans = plain_spans(text, [rule._replace(whole_match=True) for rule in PLAIN_RULES[:3]])
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         counts = [sum(span[2] == rule.kind for span in spans) for rule in PLAIN_RULES[:3]]
         return *counts, sha256(listed.encode()).hexdigest()
@@ -106,3 +106,12 @@ def test_the_corpus_job_counts_and_digests_the_base_spans(spark, small_tables):
     assert by_key(report, "doc_id", "n_assign", "n_access", "n_hex", "base_sha256") == {
         doc_id: expected(text) for doc_id, text in texts.items()
     }
+
+
+def test_the_corpus_job_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = {1: f"😀 Token = '{HEX}'", 2: "password = made-up-val", 3: f"api_key:{ACCESS}"}
+    corpus(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = {1: "assign:2:27,hex:11:27", 2: "", 3: "assign:0:28,access:8:28"}
+    assert by_key(secrets.secret_scan(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == {
+        doc_id: (listed, sha256(listed.encode()).hexdigest()) for doc_id, listed in spans.items()
+    }

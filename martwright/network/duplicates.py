@@ -4,15 +4,18 @@ Every account gets match keys, each a form of one of its names together with a f
 addresses. A key's score says how alike any two of its holders are at least. Linking each holder to
 just one other therefore loses no match, and the work grows with the number of accounts even if a
 third of them look alike.
+
+A form has a key per letter, so keys are made once per variant, that is per distinct form and place,
+and are first compared as bare digests. Names and addresses join in only for the matches.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.text import words
 from martwright.operators.dedupe import top_row
 from martwright.operators.graph import connected_components
-from martwright.operators.joins import lookup, matching
+from martwright.operators.joins import lookup, matching, with_membership
 from martwright.plans.accounts import (
     ADDRESS_PARTS,
     IDENTIFIERS,
@@ -41,6 +44,7 @@ PLACES = {
 }
 MIN_SCORE = 0.7
 EVIDENCE = ("name", "address", "name_match", "place_match")
+VARIANT = ("kind", "form", "place_match", "place")
 
 
 def _profiles(extract: Extract) -> DataFrame:
@@ -78,7 +82,22 @@ def _places() -> Column:
     return F.inline(F.array(*places))
 
 
-def _match_keys(profiles: DataFrame, min_score: float) -> DataFrame:
+def _holders(profiles: DataFrame, min_score: float) -> DataFrame:
+    """Each profile once per `VARIANT` of it whose place is close enough to reach `min_score`."""
+    # A profile gives many rows, so the work is spread before it grows.
+    spread = profiles.repartition(shuffle_width(profiles.sparkSession), "org_id", "address")
+    placed = _with_name_forms(spread).select("*", _places())
+    return placed.where(F.col("place").isNotNull() & (F.sqrt("closeness") >= min_score))
+
+
+def _variants(holders: DataFrame) -> DataFrame:
+    """Each variant once, with its `first` and `last` account, and a `number` if it is stored."""
+    ends = F.min("org_id").alias("first"), F.max("org_id").alias("last")
+    variants = holders.groupBy(*VARIANT, "closeness").agg(*ends)
+    return variants.withColumn("number", F.monotonically_increasing_id())
+
+
+def _match_keys(variants: DataFrame, min_score: float, with_typos: Column) -> DataFrame:
     """Names are within a typing error if dropping at most one letter from each makes them equal.
 
     `dropped` is that letter's place, 0 for none, and -1 in the key that asks for the exact form. An
@@ -89,16 +108,40 @@ def _match_keys(profiles: DataFrame, min_score: float) -> DataFrame:
     of_form = F.when(F.col("kind") == "core", CORE_NAME_LIKENESS).otherwise(1.0)
     of_spelling = F.when(dropped >= 0, letters / (letters + 2)).otherwise(1.0)
     key = F.concat_ws("@", "name_match", "spelling", "place_match", "place")
-    # A profile gives dozens of keys, so the work is spread before it grows.
-    spread = profiles.repartition(shuffle_width(profiles.sparkSession), "org_id", "name", "address")
+    last_dropped = F.when(with_typos, F.length(form)).otherwise(-1)
     return (
-        _with_name_forms(spread)
-        .select("*", F.explode(F.sequence(F.lit(-1), F.length(form))).alias("dropped"))
-        .select("*", spelling.alias("spelling"), _places())
+        variants.select("*", F.explode(F.sequence(F.lit(-1), last_dropped)).alias("dropped"))
+        .withColumn("spelling", spelling)
         .withColumn("name_match", F.concat_ws(" ", "kind", F.when(dropped >= 0, "with a typo")))
         .withColumn("score", F.sqrt(of_form * of_spelling * F.col("closeness")))
-        .where(F.col("place").isNotNull() & (F.col("score") >= min_score))
-        .select("org_id", F.unhex(F.md5(key)).alias("key"), *EVIDENCE, "score")
+        .where(F.col("score") >= min_score)
+        .withColumn("key", key)
+    )
+
+
+def _links(variants: DataFrame, min_score: float) -> DataFrame:
+    """Per stored variant, the first account of each of its keys that several accounts hold.
+
+    A key belongs only to forms within a letter of one spelling, so its window stays small however
+    many accounts hold them. A variant that shares no key with another can match just its own
+    holders, and its exact key does that best. Digests that collide only cost a closer look.
+    """
+    same_digest, same_key = Window.partitionBy("digest"), Window.partitionBy("key")
+    contested = (
+        _match_keys(variants, min_score, F.lit(True))
+        .select("number", F.xxhash64("key").alias("digest"))
+        .withColumn("least", F.min("number").over(same_digest))
+        .withColumn("greatest", F.max("number").over(same_digest))
+        .where("least <> greatest")
+    )
+    marked = with_membership(variants, contested, "number", "contested")
+    return (
+        _match_keys(marked.where("contested OR first <> last"), min_score, F.col("contested"))
+        .withColumn("target", F.min("first").over(same_key))
+        .withColumn("other", F.max("last").over(same_key))
+        .where("target <> other")
+        .groupBy(*VARIANT, "target", "name_match")
+        .agg(F.max("score").alias("score"))
     )
 
 
@@ -124,10 +167,9 @@ def duplicate_org_matching(
     """
     extract = Extract(spark, source_dir)
     with Workspace(spark) as work:
-        keys = _match_keys(work.store(_profiles(extract)), min_score)
-        ends = F.min("org_id").alias("target"), F.max("org_id").alias("other")
-        shared = keys.groupBy("key").agg(*ends).where("target <> other")
-        matches = lookup(keys, shared, "key", "inner")
+        holders = _holders(work.store(_profiles(extract)), min_score)
+        links = _links(work.store(_variants(holders)), min_score)
+        matches = lookup(holders, links, VARIANT, "inner")
         best = work.store(top_row(matches, ["org_id", "target"], F.desc("score"), *EVIDENCE))
         groups = connected_components(best.selectExpr("org_id AS source", "target"))
         members = work.store(

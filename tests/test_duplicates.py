@@ -5,7 +5,10 @@ import json
 import pytest
 
 from martwright.network.duplicates import duplicate_org_matching
+from martwright.session import overridden
+from martwright.staging import Workspace
 from tests.builders import by_key, org, unit
+from tests.shuffles import exchanges
 
 HOME = {"address_line1": "Shop 4", "address_line2": "Mill Lane", "city": "Alpha", "state": "North"}
 
@@ -73,3 +76,19 @@ def test_a_crowd_of_lookalikes_gives_one_row_each(spark, extract_of):
     crowd = [(f"a{n}", "Velomar Mart", HOME | {"address_line1": str(n)}, {}) for n in range(500)]
     matches = duplicate_org_matching(spark, extract_of(**businesses(*crowd)))
     assert by_key(matches, "org_id", "group_id") == {f"a{n}": "a0" for n in range(500)}
+
+
+def test_addresses_are_not_shuffled_with_every_match_key(spark, extract_of, monkeypatch):
+    store, shuffles = Workspace.store, []
+
+    def recorded(work, rows):
+        shuffles.extend(exchanges(rows))
+        return store(work, rows)
+
+    monkeypatch.setattr(Workspace, "store", recorded)
+    tables = businesses(("a", "Velomar Grain", HOME, {}), ("b", "Velmar Grain", HOME, {}))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        matches = duplicate_org_matching(spark, extract_of(**tables))
+    assert by_key(matches, "org_id", "group_id") == {"a": "a", "b": "a"}
+    keyed = [columns for columns in shuffles if "key" in columns]
+    assert keyed and not any("address" in columns for columns in keyed)

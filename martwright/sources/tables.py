@@ -205,12 +205,13 @@ class Table:
         self._manifest = manifest
 
     def _write_folders(self, rows: DataFrame, target: ScratchFolder, arranged: bool) -> list[str]:
+        options = {"compression": COMPRESSION} if self.file_format in ("parquet", "orc") else {}
         if self.month_of is None:
-            rows.write.save(target.path, self.file_format, "append", compression=COMPRESSION)
+            rows.write.save(target.path, self.file_format, "append", **options)
             return [target.name]
         by_month = rows if arranged else rebalanced_by_month(rows, self.month_of)
         by_month = by_month.withColumn("month", month_label(self.month_of))
         by_month.sortWithinPartitions("month", self.month_of).write.save(
-            target.path, self.file_format, "append", partitionBy="month", compression=COMPRESSION
+            target.path, self.file_format, "append", partitionBy="month", **options
         )
         return [f"{target.name}/{name}" for name in target.names() if _month_of(name)]

@@ -3,14 +3,21 @@
 from collections import defaultdict
 from contextlib import contextmanager
 from datetime import date
+from functools import reduce
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
+from martwright.operators.joins import lookup
+from martwright.operators.skew import FEW_MATCHES
+from martwright.operators.slices import MOST_BATCHES, Slices
+from martwright.plans.publishing import published_name, rebuild_and_publish
 from martwright.plans.rebuild import mart_tables, rebuild_marts
 from martwright.plans.refresh import run_hourly_cycle
 from martwright.sources.tables import Table
+from martwright.staging import Workspace
 from tests.builders import tuples
 
 AS_OF = date(2021, 2, 1)
@@ -52,6 +59,60 @@ def test_the_hourly_cycle_writes_the_same_rows_in_batches(spark, awkward, in_one
         assert tuples(table.read()) == expected[job], job
 
 
+def test_publishing_in_batches_replaces_each_name_by_the_same_rows(spark, awkward, in_one_piece):
+    output, expected = in_one_piece
+    with small_batches() as added:
+        rebuild_and_publish(spark, awkward, output, AS_OF, "batched", force=True)
+    for name in MARTS:
+        assert 0 < max(added[name]) < sum(added[name]), name
+    for job, table in mart_tables(spark, output).items():
+        named = spark.table(f"batched.{published_name(job)}").select(*table.schema.names)
+        assert tuples(named) == expected[job], job
+
+
+@pytest.fixture
+def work(spark):
+    with Workspace(spark) as workspace:
+        yield workspace
+
+
+@pytest.fixture
+def lines(spark, work, monkeypatch):
+    """Lines of four months and of none, with a file per month, for slices of 20 rows."""
+    monkeypatch.setattr("martwright.operators.slices.SLICE_ROWS", 20)
+    monkeypatch.setattr("martwright.operators.slices.BATCH_ROWS", 1)
+    rows = spark.range(500, numPartitions=5).selectExpr(
+        "string(id) AS order_line_id",
+        "if(id >= 450, 'huge', string(id DIV 2)) AS order_id",
+        "make_date(2020, nullif(int(id DIV 100), 0), 1) AS day",
+        "id % 7 AS kind",
+    )
+    return work.store(rows.selectExpr("*", "date_format(day, 'yyyy/MM') AS month"))
+
+
+@pytest.mark.parametrize("matches", [2, FEW_MATCHES + 1])
+def test_batches_hold_every_joined_row_once(spark, work, lines, matches):
+    table = spark.range(matches).selectExpr("1L AS kind", "id AS charge")
+    slices = Slices(lines, "day").in_batches(work, month="month")
+    batches = slices.batches(slices.fan_out(slices.arrange(lines), table, "kind"))
+    assert len(batches) == MOST_BATCHES
+    assert tuples(reduce(DataFrame.union, batches)) == tuples(lookup(lines, table, "kind"))
+
+
+def test_a_batch_filters_its_scans_and_needs_no_fetched_table(spark, work, lines, settings, capsys):
+    settings({"spark.sql.maxMetadataStringLength": "5000"})
+    table = work.store(spark.range(7).selectExpr("id AS kind", "id AS charge"))
+    files = [Path(urlparse(file).path) for file in table.inputFiles()]
+    slices = Slices(lines, "day").in_batches(work, month="month")
+    batches = slices.batches(slices.lookup(slices.arrange(lines), table, "kind"))
+    slices.release(table)
+    assert files and not any(file.exists() for file in files)
+    assert sum(batch.where("charge = kind").count() for batch in batches) == 500
+    batches[-1].explain()
+    _, line_scan, table_scan = capsys.readouterr().out.split("PushedFilters")
+    assert "GreaterThanOrEqual(month," in line_scan and "GreaterThanOrEqual(_slice," in table_scan
+
+
 def test_batches_appear_together_or_not_at_all(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     assert tuples(table.replace([spark.range(2), spark.range(2, 3)])) == [(0,), (1,), (2,)]
